@@ -1,0 +1,23 @@
+-- The 14-column transaction feature table, from card_txns and card_profiles.
+WITH keyed AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY cc_num, datetime ORDER BY tid) AS rn
+    FROM card_txns WHERE cc_num IS NOT NULL AND datetime IS NOT NULL) WHERE rn = 1
+), seq AS (
+  SELECT tid, datetime, cc_num, category, amount, latitude, longitude, city,
+         coalesce(country, 'US') AS country,
+         lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon, lag(datetime) OVER w AS pdt
+  FROM keyed WINDOW w AS (PARTITION BY cc_num ORDER BY datetime, tid)
+), hv AS (
+  SELECT *, pow(sin((radians(plat) - radians(latitude)) / 2), 2)
+            + cos(radians(latitude)) * cos(radians(plat)) * pow(sin((radians(plon) - radians(longitude)) / 2), 2) AS h
+  FROM seq
+)
+SELECT hv.tid, hv.datetime AT TIME ZONE 'UTC' AS datetime, hv.cc_num, hv.category, hv.amount,
+       hv.latitude, hv.longitude, hv.city, hv.country,
+       coalesce(2 * asin(sqrt(CASE WHEN h > 1 THEN 1 WHEN h < 0 THEN 0 ELSE h END)), 0) AS loc_delta_t_minus_1,
+       coalesce((epoch_us(hv.datetime) - epoch_us(pdt)) / 86400e6, 0) AS time_delta_t_minus_1,
+       strftime(hv.datetime AT TIME ZONE 'UTC', '%Y') || '-' || CAST(month(hv.datetime AT TIME ZONE 'UTC') AS VARCHAR) AS month,
+       (epoch_us(hv.datetime) - epoch_us(p.birthdate)) / 31556952e6 AS age_at_transaction,
+       (epoch_us(p.cc_expiration_date) - epoch_us(hv.datetime)) / 86400e6 AS days_until_card_expires
+FROM hv LEFT JOIN card_profiles p ON hv.cc_num = p.cc_num
