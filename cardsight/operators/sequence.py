@@ -21,12 +21,14 @@ TIME = "datetime"
 ORDER = ["datetime", "tid"]
 
 
-def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], *,
+def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Column] | list[dict[str, Column]]], *,
                    before: int = 1, after: int = 0, first_per_time: bool = True,
                    key: str = KEY, time_col: str = TIME, order: list[str] | None = None,
                    max_rows: int | None = None) -> DataFrame:
     """Add window columns computed by `columns(w)` along each key's sequence.
 
+    `columns(w)` returns a dict of new columns, or a list of dicts applied in turn
+    when later columns read earlier ones (same window, so no extra sort).
     `before`/`after` are how many neighbouring rows the columns look at. With
     `first_per_time`, only the first row by `order` of each (key, time) is kept, so
     'previous' means the previous kept row. Rows must have a key and a time.
@@ -39,7 +41,9 @@ def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Colu
     if first_per_time:
         x = (x.withColumn("_keep", F.coalesce(F.lag(time_col).over(w) != F.col(time_col), F.lit(True)))
              .where("_keep").drop("_keep"))
-    x = x.withColumns(columns(w))
+    stages = columns(w)
+    for stage in stages if isinstance(stages, list) else [stages]:
+        x = x.withColumns(stage)
     return x.where(~F.col(CTX)).drop(PART, CTX)
 
 
