@@ -53,10 +53,14 @@ def features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_labels(labels: DataFrame, require_label: bool = False) -> DataFrame:
-    """Label rows with a card and a time, one per (cc_num, datetime): the lowest tid.
-    A partial aggregate, so repeated copies collapse map-side."""
+    """Label rows with a card and a time, one per (cc_num, datetime): the lowest tid;
+    among rows of that tid, a present label before a missing one, and fraud before
+    no fraud, so that the choice never depends on input order. A partial aggregate,
+    so repeated copies collapse map-side."""
     keyed = labels.where(F.col("cc_num").isNotNull() & F.col("datetime").isNotNull())
     if require_label:
         keyed = keyed.where(F.col("fraud_label").isNotNull())
-    return (keyed.groupBy("cc_num", "datetime").agg(F.min(F.struct("tid", "fraud_label")).alias("_r"))
+    rank = F.struct("tid", F.col("fraud_label").isNull().alias("_missing"), (-F.col("fraud_label")).alias("_neg"),
+                    "fraud_label")
+    return (keyed.groupBy("cc_num", "datetime").agg(F.min(rank).alias("_r"))
             .select("_r.tid", "cc_num", "_r.fraud_label", "datetime"))

@@ -58,7 +58,8 @@ SELECT_TRANSACTION_FEATURES_SQL = (
     f" days_until_card_expires, age_at_transaction FROM {FEATURES}")
 
 LABEL_FEATURES_SQL = f"""SELECT tid, cc_num, fraud_label, datetime, {_month('datetime')} AS month FROM (
-  SELECT *, row_number() OVER (PARTITION BY cc_num, datetime ORDER BY tid) AS rn FROM {LABELS}
+  SELECT *, row_number() OVER (PARTITION BY cc_num, datetime ORDER BY tid, fraud_label IS NULL, fraud_label DESC) AS rn
+  FROM {LABELS}
   WHERE cc_num IS NOT NULL AND datetime IS NOT NULL) WHERE rn = 1"""
 
 PROFILE_FEATURES_SQL = (f"SELECT cc_num, cc_provider, cc_type, cc_expiration_date, birthdate, country_of_residence"
@@ -291,7 +292,7 @@ POINT_IN_TIME_JOIN_SQL = f"""SELECT l.tid, l.cc_num, l.datetime, l.fraud_label,
 FROM {LABELS} l ASOF LEFT JOIN {FEATURES} f ON l.cc_num = f.cc_num AND l.datetime >= f.datetime"""
 
 TRAINING_LABELS = f"""(SELECT tid, cc_num, fraud_label, datetime FROM (
-  SELECT *, row_number() OVER (PARTITION BY cc_num, datetime ORDER BY tid) AS rn FROM {LABELS}
+  SELECT *, row_number() OVER (PARTITION BY cc_num, datetime ORDER BY tid, fraud_label DESC) AS rn FROM {LABELS}
   WHERE cc_num IS NOT NULL AND datetime IS NOT NULL AND fraud_label IS NOT NULL) WHERE rn = 1)"""
 
 FEATURE_VIEW = f"""(SELECT l.cc_num, l.datetime, l.fraud_label, f.amount, f.country, f.loc_delta_t_minus_1,
