@@ -81,9 +81,9 @@ def validate(df: DataFrame, checks: list[Check]) -> DataFrame:
             if c.expectation == "values_not_null":
                 aggs.append(F.count_if(col.isNull()).alias(f"_m{i}"))
             elif c.expectation == "min_between":
-                aggs.append(F.min(col.cast("double")).alias(f"_m{i}"))
+                aggs.append(F.min(col.try_cast("double")).alias(f"_m{i}"))
             else:
-                aggs.append(F.avg(col.cast("double")).alias(f"_m{i}"))
+                aggs.append(F.avg(col.try_cast("double")).alias(f"_m{i}"))
         rows = []
         for i, c in enumerate(fused):
             m = F.col(f"_m{i}")

@@ -114,7 +114,7 @@ def test_hot_key_split_is_exact(spark, data_root, name):
 def test_time_shift_three(spark, data_root):
     d = f"{data_root}/sf0.001"
     rows = prepare_transactions(spark.read.schema(RAW_TRANSACTION).parquet(f"{d}/card_txns.parquet"))
-    got = sequence.time_shift(rows, 3, max_rows=5).select("tid", "cc_num", "datetime", "prev_datetime",
+    got = sequence.time_shift(rows, 3, max_rows=7).select("tid", "cc_num", "datetime", "prev_datetime",
                                                           "next_datetime").toPandas()
     sql = BY_QUERY["time_shift"].replace("lag(datetime, 1)", "lag(datetime, 3)").replace("lead(datetime, 1)",
                                                                                           "lead(datetime, 3)")
