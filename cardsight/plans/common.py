@@ -52,6 +52,21 @@ def features(spark: SparkSession, base_dir: str) -> DataFrame:
     return transaction_features(raw(spark, base_dir, "card_txns"), raw(spark, base_dir, "card_profiles"))
 
 
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame once and read it back: several later consumers (branches of
+    one plan, passes of a model fit) read the files instead of recomputing it, and
+    the lineage is cut."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staged_features(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """The transaction feature table, computed once and written to a run folder of
+    `job`, for jobs that read it more than once."""
+    from cardsight.session import run_folder
+    return stage(features(spark, base_dir), f"{run_folder(spark, job)}/features")
+
+
 def dedup_labels(labels: DataFrame, require_label: bool = False) -> DataFrame:
     """Label rows with a card and a time, one per (cc_num, datetime): the lowest tid;
     among rows of that tid, a present label before a missing one, and fraud before

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsight.operators import profiling, validation
-from cardsight.plans.common import TRANSACTIONS_TABLE, features, raw
+from cardsight.plans.common import TRANSACTIONS_TABLE, features, raw, staged_features
 from cardsight.schemas import NUMERIC_FEATURE_COLUMNS
 from cardsight.session import run_folder
 from cardsight.sources.feature_store import FeatureStore
@@ -18,7 +18,7 @@ SUITE_TABLES = {"transactions_suite": "features", "profile_suite": "card_profile
 def _suite_table(spark, base_dir, suite):
     kind = SUITE_TABLES.get(suite)
     if kind == "features":
-        return features(spark, base_dir)
+        return staged_features(spark, base_dir, "validate_suite")
     if kind is None:
         raise ValueError(f"no table is known for suite {suite!r}")
     return raw(spark, base_dir, kind)
@@ -42,7 +42,7 @@ def validate_suite(spark: SparkSession, base_dir: str) -> DataFrame:
 def _single_kind(spark, base_dir, expectation: str) -> DataFrame:
     checks = [c for c in validation.load_checks(raw(spark, base_dir, "check_specs"), "transactions_suite")
               if c.expectation == expectation]
-    report = validation.validate(features(spark, base_dir), checks)
+    report = validation.validate(staged_features(spark, base_dir, f"expect_{expectation}"), checks)
     bounds = spark.createDataFrame([(c.check_id, c.min_value, c.max_value) for c in checks],
                                    "check_id long, min_value double, max_value double")
     # The bounds table has one row per check of the suite.
@@ -69,7 +69,7 @@ def expect_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_to_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """A suite of checks that the transaction feature table itself passes."""
-    return validation.suggest_checks(features(spark, base_dir))
+    return validation.suggest_checks(staged_features(spark, base_dir, "profile_to_suite"))
 
 
 def validated_insert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def monthly_feature_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width bins for numeric features, value counts for category and country."""
-    return profiling.histograms(features(spark, base_dir), NUMERIC_FEATURE_COLUMNS, ["category", "country"], bins)
+    return profiling.histograms(staged_features(spark, base_dir, "feature_histograms"), NUMERIC_FEATURE_COLUMNS,
+                                ["category", "country"], bins)
 
 
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:

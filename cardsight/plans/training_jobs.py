@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsight.operators import asof, enrich, metrics, model, splits, transforms
-from cardsight.plans.common import dedup_labels, features, raw
+from cardsight.plans.common import dedup_labels, features, raw, stage, staged_features
 from cardsight.session import run_folder
 
 TRAINING_COLUMNS = ["cc_num", "datetime", "fraud_label", "amount", "country", "loc_delta_t_minus_1",
@@ -21,23 +21,30 @@ TIME_RANGES = [("train", "2024-06-01 00:00:00", "2024-10-01 00:00:00"),
                ("test", "2024-11-01 00:00:00", "2024-12-01 00:00:00")]
 
 
-def feature_view(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Point-in-time training rows without a split: each labelled event (lowest tid
-    per card and time, label present) with the newest transaction features of its
-    card at or before the label time, and the card's type from its profile."""
-    labels = dedup_labels(raw(spark, base_dir, "fraud_labels"), require_label=True)
-    feats = features(spark, base_dir).select("cc_num", "datetime", "tid", *VIEW_FEATURES)
-    rows = asof.point_in_time_join(labels, feats, VIEW_FEATURES)
+def training_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled events: lowest tid per card and time, label present."""
+    return dedup_labels(raw(spark, base_dir, "fraud_labels"), require_label=True)
+
+
+def feature_view(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
+    """Point-in-time training rows without a split: each labelled event with the
+    newest transaction features of its card at or before the label time, and the
+    card's type from its profile."""
+    feats = (feature_rows if feature_rows is not None else staged_features(spark, base_dir, "feature_view")).select(
+        "cc_num", "datetime", "tid", *VIEW_FEATURES)
+    rows = asof.point_in_time_join(training_labels(spark, base_dir), feats, VIEW_FEATURES)
     rows = enrich.join_profiles(rows, raw(spark, base_dir, "card_profiles"), ["cc_type"])
     return rows.select(*TRAINING_COLUMNS)
 
 
-def training_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def training_rows(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
     """Point-in-time training rows split 80/20 by event-time rank: labels dated
-    before the date of label floor(0.8 n) + 1 are 'train', the rest 'test'."""
-    rows = feature_view(spark, base_dir)
-    bounds = splits.split_boundaries(rows).first()  # four dates
-    return splits.rank_split(rows, bounds["test_start"])
+    before the date of label floor(0.8 n) + 1 are 'train', the rest 'test'.
+
+    The as-of join keeps one row per label, so the boundary is found on the labels
+    alone, without computing the features for it."""
+    bounds = splits.split_boundaries(training_labels(spark, base_dir)).first()  # four dates
+    return splits.rank_split(feature_view(spark, base_dir, feature_rows), bounds["test_start"])
 
 
 def training_dataset_export(spark: SparkSession, base_dir: str, version: int = 1) -> DataFrame:
@@ -58,7 +65,7 @@ def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every label row (repeats kept) with the newest feature row of its card at or
     before the label time, attached as a unit (tid as feature_tid)."""
     labels = raw(spark, base_dir, "fraud_labels")
-    feats = features(spark, base_dir).select(
+    feats = staged_features(spark, base_dir, "point_in_time_join").select(
         "cc_num", "datetime", "tid", F.col("tid").alias("feature_tid"),
         "amount", "loc_delta_t_minus_1", "time_delta_t_minus_1")
     return asof.point_in_time_join(labels, feats, ["feature_tid", "amount", "loc_delta_t_minus_1",
@@ -122,10 +129,11 @@ def split_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return splits.split_boundaries(raw(spark, base_dir, "fraud_labels"))
 
 
-def fit_and_save(spark: SparkSession, base_dir: str, folder: str) -> tuple[PipelineModel, DataFrame]:
+def fit_and_save(spark: SparkSession, base_dir: str, folder: str,
+                 feature_rows: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit the classifier on the train split, save it with its encoders under
-    `folder`, and return the reloaded model with the training rows."""
-    rows = training_rows(spark, base_dir)
+    `folder`, and return the reloaded model with the (staged) training rows."""
+    rows = stage(training_rows(spark, base_dir, feature_rows), f"{folder}/training_rows")
     fitted = model.fit(rows.where(F.col("split") == "train"))
     path = f"{folder}/fraud_model"
     fitted.write().overwrite().save(path)
@@ -146,27 +154,25 @@ def fraud_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return staged
 
 
-def _scoring_features(spark, base_dir) -> DataFrame:
-    """Transaction feature rows with the model's inputs (cc_type from profiles)."""
-    f = features(spark, base_dir)
-    return enrich.join_profiles(f, raw(spark, base_dir, "card_profiles"), ["cc_type"])
-
-
 def batch_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict every transaction feature row with the saved (reloaded) model and
-    write the predictions partitioned by month."""
+    write the predictions partitioned by month. The features are computed once and
+    serve both the training rows and the rows to predict."""
     folder = run_folder(spark, "batch_predict")
-    fitted, _ = fit_and_save(spark, base_dir, folder)
-    pred = model.predict(fitted, _scoring_features(spark, base_dir)).select(
+    feats = stage(features(spark, base_dir), f"{folder}/features")
+    fitted, _ = fit_and_save(spark, base_dir, folder, feats)
+    scoring = enrich.join_profiles(feats, raw(spark, base_dir, "card_profiles"), ["cc_type"])
+    pred = model.predict(fitted, scoring).select(
         "tid", "cc_num", "datetime", "month", "prediction", "probability")
     pred.write.mode("overwrite").partitionBy("month").parquet(f"{folder}/predictions")
     return spark.read.parquet(f"{folder}/predictions").select(
         "tid", "cc_num", "datetime", "prediction", "probability")
 
 
-def latest_card_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_card_features(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
     """Per card, its latest transaction feature row's model inputs and cc_type."""
-    latest = asof.latest_per_key(features(spark, base_dir).select(
+    f = feature_rows if feature_rows is not None else features(spark, base_dir)
+    latest = asof.latest_per_key(f.select(
         "cc_num", "datetime", "tid", "amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1"))
     return enrich.join_profiles(latest, raw(spark, base_dir, "card_profiles"), ["cc_type"]).drop("datetime", "tid")
 
@@ -185,8 +191,9 @@ def score_requests(requests: DataFrame, latest: DataFrame, fitted: PipelineModel
 def batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every request's card with the saved model; scores written with request_id."""
     folder = run_folder(spark, "batch_scoring")
-    fitted, _ = fit_and_save(spark, base_dir, folder)
-    out = score_requests(raw(spark, base_dir, "score_requests"), latest_card_features(spark, base_dir), fitted)
+    feats = stage(features(spark, base_dir), f"{folder}/features")
+    fitted, _ = fit_and_save(spark, base_dir, folder, feats)
+    out = score_requests(raw(spark, base_dir, "score_requests"), latest_card_features(spark, base_dir, feats), fitted)
     out.write.mode("overwrite").parquet(f"{folder}/scores")
     return spark.read.parquet(f"{folder}/scores")
 
@@ -194,9 +201,10 @@ def batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_vector_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current transformed feature vector per request: latest feature values and
     country / cc_type codes fitted on the train split."""
-    rows = training_rows(spark, base_dir)
+    feats = staged_features(spark, base_dir, "feature_vector_lookup")
+    rows = training_rows(spark, base_dir, feats)
     codes = transforms.fit_label_codes(rows.where(F.col("split") == "train"), ["country", "cc_type"])
-    latest = transforms.apply_label_codes(codes, latest_card_features(spark, base_dir), ["country", "cc_type"])
+    latest = transforms.apply_label_codes(codes, latest_card_features(spark, base_dir, feats), ["country", "cc_type"])
     req = raw(spark, base_dir, "score_requests").select("request_id", "cc_num")
     return req.join(latest, "cc_num", "left").select(
         "request_id", "cc_num", "amount", "loc_delta_t_minus_1", "time_delta_t_minus_1",
