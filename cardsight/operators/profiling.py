@@ -100,7 +100,9 @@ def histograms(df: DataFrame, numeric: list[str], text: list[str], bins: int = 1
                            F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
                            "value", "row_count"))
     if not out:
-        return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, value string, row_count long")
+        from cardsight.session import small_frame
+        return small_frame(spark, [], "column_name string, bin int, lower double, upper double, value string, "
+                                      "row_count long")
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

@@ -57,7 +57,7 @@ def _neighbour(c: str, w: WindowSpec, offset: int, direction: str) -> Column:
 
 def delta_columns(w: WindowSpec, offset: int = 1, direction: str = "previous",
                   loc_name: str | None = None, time_name: str | None = None,
-                  interval_arithmetic: bool = False) -> dict[str, Column]:
+                  interval_arithmetic: bool = False, radian_conversions: int = 1) -> dict[str, Column]:
     """Location delta (haversine central angle in radians, degrees converted once) and
     time delta (days) to the row `offset` places away; 0 where there is none or a
     coordinate is null. For 'previous' the time delta is current - previous, for
@@ -67,20 +67,31 @@ def delta_columns(w: WindowSpec, offset: int = 1, direction: str = "previous",
     lat = _neighbour("latitude", w, offset, direction)
     lon = _neighbour("longitude", w, offset, direction)
     t = _neighbour(TIME, w, offset, direction)
-    loc = haversine_angle(F.col("latitude"), F.col("longitude"), lat, lon)
+    loc = haversine_angle(F.col("latitude"), F.col("longitude"), lat, lon, radian_conversions)
     diff = interval_days if interval_arithmetic else days_between
     dt = diff(F.col(TIME), t) if direction == "previous" else diff(t, F.col(TIME))
     return {loc_name: F.coalesce(loc, F.lit(0.0)), time_name: F.coalesce(dt, F.lit(0.0))}
 
 
-def sequence_deltas(prepared: DataFrame, direction: str = "previous", max_rows: int | None = None) -> DataFrame:
+def sequence_deltas(prepared: DataFrame, direction: str = "previous", max_rows: int | None = None,
+                    restart: Column | None = None, radian_conversions: int = 1) -> DataFrame:
     """loc_delta_t_minus_1 and time_delta_t_minus_1 over deduplicated card sequences.
 
     `direction='previous'` is the default, leak-free definition. `'next'` measures to
-    the following row, reproducing a look-ahead variant for parity checks."""
+    the following row, reproducing a look-ahead variant for parity checks.
+    `restart` (e.g. the month label, or a week number) makes each card's sequence
+    start again in every value of that expression; `radian_conversions` see
+    `haversine_angle`."""
     before, after = (1, 0) if direction == "previous" else (0, 1)
-    return keyed_sequence(prepared, lambda w: delta_columns(w, 1, direction),
-                          before=before, after=after, first_per_time=True, max_rows=max_rows)
+
+    def cols(w):
+        return delta_columns(w, 1, direction, radian_conversions=radian_conversions)
+    if restart is None:
+        return keyed_sequence(prepared, cols, before=before, after=after, first_per_time=True, max_rows=max_rows)
+    keyed = prepared.withColumn("_seq_key", F.concat_ws("|", F.col(KEY).cast("string"), restart.cast("string")))
+    out = keyed_sequence(keyed, cols, before=before, after=after, first_per_time=True, max_rows=max_rows,
+                         key="_seq_key")
+    return out.drop("_seq_key")
 
 
 def time_shift(prepared: DataFrame, shift: int, max_rows: int | None = None) -> DataFrame:

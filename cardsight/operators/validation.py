@@ -102,9 +102,10 @@ def validate(df: DataFrame, checks: list[Check]) -> DataFrame:
         pieces.append(summary.select(F.inline(F.array(
             _report_row(c, F.col("_u") == 0, F.lit(None), F.col("_n"), F.col("_u"))))))
     if not pieces:
-        return spark.createDataFrame([], "check_id long, suite string, expectation string, column_name string, "
-                                         "success boolean, observed_value double, element_count long, "
-                                         "unexpected_count long")
+        from cardsight.session import small_frame
+        return small_frame(spark, [], "check_id long, suite string, expectation string, column_name string, "
+                                      "success boolean, observed_value double, element_count long, "
+                                      "unexpected_count long")
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p)

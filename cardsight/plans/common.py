@@ -10,8 +10,11 @@ from cardsight.session import ensure_utc
 from cardsight.sources.feature_store import TableSpec
 from cardsight.sources.tables import read_raw
 
+MONTH_OF_EVENT = "date_format(datetime, 'yyyy-M')"
+
 TRANSACTIONS_TABLE = TableSpec(
     name="transactions", version=1, primary_key=("cc_num",), event_time="datetime", partition_key="month",
+    partition_expr=MONTH_OF_EVENT,
     description="Card transactions with sequence, distance and profile features.",
     column_descriptions={
         "tid": "Transaction id.",
@@ -29,6 +32,7 @@ TRANSACTIONS_TABLE = TableSpec(
 
 LABELS_TABLE = TableSpec(
     name="fraud_labels", version=1, primary_key=("cc_num",), event_time="datetime", partition_key="month",
+    partition_expr=MONTH_OF_EVENT,
     description="Fraud labels per card and event time.",
     column_descriptions={"fraud_label": "1 for fraud, 0 otherwise."})
 

@@ -132,7 +132,7 @@ def rolling_activity_table(spark: SparkSession, base_dir: str, hours: int = 24)
     from cardsight.sources.feature_store import TableSpec
     out = _rolling(spark, base_dir, hours).withColumn("month", year_month("datetime")).select(*ROLLING_TABLE_COLUMNS)
     spec = TableSpec(name=f"transactions_rolling_{hours}h", version=1, primary_key=("cc_num",),
-                     event_time="datetime", partition_key="month",
+                     event_time="datetime", partition_key="month", partition_expr="date_format(datetime, 'yyyy-M')",
                      description=f"Trailing {hours}-hour activity per card.")
     store = FeatureStore(spark, run_folder(spark, "rolling_activity_table"))
     store.upsert(spec, out)
@@ -153,15 +153,11 @@ def rolling_activity_last_n(spark: SparkSession, base_dir: str, n: int = 5) -> D
 
 def prefixed_join(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = (1, 24, 168)) -> DataFrame:
     """Rolling features for several window lengths side by side, each set prefixed
-    w<L>h_. The deduplicated sequence with location deltas is computed once and
-    shared; the windowed sets join on (cc_num, datetime)."""
+    w<L>h_. All sets come from one window pass over the deduplicated sequence, so
+    they line up on (cc_num, datetime) without a join."""
     seq = sequence.sequence_deltas(_prepared(spark, base_dir), "previous")
-    out = None
-    for h in hours:
-        r = rolling.rolling_activity(seq, h * 3600).select(
-            "cc_num", "datetime", *[F.col(c).alias(f"w{h}h_{c}") for c in rolling.ROLLING_COLUMNS])
-        out = r if out is None else out.join(r, ["cc_num", "datetime"])
-    return out
+    out = rolling.rolling_activity_windows(seq, {f"w{h}h_": h * 3600 for h in hours})
+    return out.select("cc_num", "datetime", *[f"w{h}h_{c}" for h in hours for c in rolling.ROLLING_COLUMNS])
 
 
 def card_feature_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsight.operators import profiling, validation
 from cardsight.plans.common import TRANSACTIONS_TABLE, features, raw, staged_features
 from cardsight.schemas import NUMERIC_FEATURE_COLUMNS
-from cardsight.session import run_folder
+from cardsight.session import run_folder, small_frame
 from cardsight.sources.feature_store import FeatureStore
 from cardsight.sources.quality_store import validated_insert as _validated_insert
 
@@ -43,8 +43,8 @@ def _single_kind(spark, base_dir, expectation: str) -> DataFrame:
     checks = [c for c in validation.load_checks(raw(spark, base_dir, "check_specs"), "transactions_suite")
               if c.expectation == expectation]
     report = validation.validate(staged_features(spark, base_dir, f"expect_{expectation}"), checks)
-    bounds = spark.createDataFrame([(c.check_id, c.min_value, c.max_value) for c in checks],
-                                   "check_id long, min_value double, max_value double")
+    bounds = small_frame(spark, [(c.check_id, c.min_value, c.max_value) for c in checks],
+                         "check_id long, min_value double, max_value double")
     # The bounds table has one row per check of the suite.
     return report.join(F.broadcast(bounds), "check_id")
 

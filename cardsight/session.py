@@ -58,3 +58,15 @@ def store_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, so that runs never overwrite each other."""
     return f"{store_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str):
+    """A DataFrame of a few rows (specs, reports, bounds) built from literals, so no
+    Python worker is started for it. `schema` is a DDL string."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    fields = T._parse_datatype_string(schema).fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsight.session import small_frame
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -34,6 +36,11 @@ class TableSpec:
     partition_key: str | None = None
     description: str = ""
     column_descriptions: dict[str, str] = field(default_factory=dict)
+    # SQL expression giving a row's partition from its identity columns, when the
+    # partition is a function of the identity (e.g. the month of the event time).
+    # Then upserts and deletes read only the partitions of the incoming rows;
+    # otherwise the old partition of every key is looked up in the table.
+    partition_expr: str | None = None
 
     @property
     def identity(self) -> list[str]:
@@ -47,9 +54,9 @@ class TableNotFound(LookupError):
 def _partition_dir(col: str, value) -> str:
     if value is None:
         return f"{col}={NULL_PARTITION}"
-    text = str(value)
-    for ch in "%/\\:=#?*\"'[]{}^\n\r\t ":
-        text = text.replace(ch, "%{:02X}".format(ord(ch)))
+    # Characters Spark escapes in partition folder names: controls, " # % ' * / : = ? \ DEL { [ ] ^
+    special = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(1, 32)} | {chr(127)}
+    text = "".join("%{:02X}".format(ord(ch)) if ch in special else ch for ch in str(value))
     return f"{col}={text}"
 
 
@@ -93,15 +100,16 @@ class FeatureStore:
             raise TableNotFound(f"feature table {name} v{version} does not exist")
         doc = json.loads(rows[0][0])
         spec = TableSpec(doc["name"], doc["version"], tuple(doc["primary_key"]), doc.get("event_time"),
-                         doc.get("partition_key"), doc.get("description", ""), doc.get("column_descriptions", {}))
+                         doc.get("partition_key"), doc.get("description", ""), doc.get("column_descriptions", {}),
+                         doc.get("partition_expr"))
         return spec, T.StructType.fromJson(doc["schema"])
 
     def _write_spec(self, spec: TableSpec, schema: T.StructType) -> None:
         doc = {"name": spec.name, "version": spec.version, "primary_key": list(spec.primary_key),
                "event_time": spec.event_time, "partition_key": spec.partition_key,
                "description": spec.description, "column_descriptions": spec.column_descriptions,
-               "schema": schema.jsonValue()}
-        (self.spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1)
+               "partition_expr": spec.partition_expr, "schema": schema.jsonValue()}
+        (small_frame(self.spark, [(json.dumps(doc),)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.table_path(spec.name, spec.version)}/_spec"))
 
     def _describe(self, spec: TableSpec, df: DataFrame) -> DataFrame:
@@ -130,7 +138,7 @@ class FeatureStore:
         try:
             df = self.spark.read.schema(schema).parquet(path)
         except Exception:
-            df = self.spark.createDataFrame([], schema)
+            df = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         return df.select(*schema.fieldNames())
 
     def spec(self, name: str, version: int) -> TableSpec:
@@ -146,7 +154,7 @@ class FeatureStore:
         """Change one column's description in the table's spec."""
         _, schema = self._read_spec(spec.name, spec.version)
         new = TableSpec(spec.name, spec.version, spec.primary_key, spec.event_time, spec.partition_key,
-                        spec.description, {**spec.column_descriptions, column: text})
+                        spec.description, {**spec.column_descriptions, column: text}, spec.partition_expr)
         self._write_spec(new, schema)
         return new
 
@@ -190,7 +198,10 @@ class FeatureStore:
             merged.write.mode("overwrite").parquet(staging)
             self._write(spec, self.spark.read.schema(existing.schema).parquet(staging), path, "overwrite")
             return
-        hit = existing.join(removed, spec.identity, "left_semi").select(pk)
+        if spec.partition_expr:
+            hit = removed.select(F.expr(spec.partition_expr).alias(pk))
+        else:
+            hit = existing.join(removed, spec.identity, "left_semi").select(pk)
         if incoming is not None:
             hit = hit.unionByName(incoming.select(pk))
         touched = self._partition_values(hit, pk)
@@ -222,4 +233,5 @@ class FeatureStore:
         else:
             _, schema = self._read_spec(spec.name, spec.version)
             body = T.StructType([f for f in schema.fields if f.name != spec.partition_key])
-            self.spark.createDataFrame([], body).write.mode("overwrite").parquet(part)
+            self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in body.fields]) \
+                .write.mode("overwrite").parquet(part)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsight.operators.validation import Check, validate
+from cardsight.session import small_frame
 from cardsight.sources.feature_store import FeatureStore, TableSpec
 
 HISTORY_TABLE = TableSpec(
@@ -44,7 +45,7 @@ def validated_insert(store: FeatureStore, spec: TableSpec, batch: DataFrame, che
     seq = insert_seq if insert_seq is not None else int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1e6)
     label = insert_label if insert_label is not None else uuid.uuid4().hex[:12]
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    report = spark.createDataFrame(
+    report = small_frame(spark, 
         [(spec.name, spec.version, seq, label, now, r["check_id"], r["suite"], r["expectation"], r["column_name"],
           r["success"], r["observed_value"], r["element_count"], r["unexpected_count"], written) for r in rows],
         "table_name string, table_version int, insert_seq long, insert_label string, validated_at timestamp, "

@@ -14,3 +14,12 @@ def table_path(base_dir: str, name: str) -> str:
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A raw table read with its declared schema, so types never depend on the files."""
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(base_dir, name))
+
+
+def read_csv(spark: SparkSession, path: str, name: str, header: bool = True,
+             timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """A raw table delivered as CSV, read under its declared schema (never inferred).
+    Text is kept as written: leading and trailing spaces are not trimmed."""
+    return (spark.read.schema(RAW_TABLES[name]).option("header", str(header).lower())
+            .option("timestampFormat", timestamp_format).option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -119,3 +119,32 @@ def test_time_shift_three(spark, data_root):
     sql = BY_QUERY["time_shift"].replace("lag(datetime, 1)", "lag(datetime, 3)").replace("lead(datetime, 1)",
                                                                                           "lead(datetime, 3)")
     assert mismatches(got, duckdb_result(sql, d)) == []
+
+
+def test_restart_each_month_equals_grouped_reference(spark, data_root):
+    from cardsight.functions.timecols import year_month
+    d = f"{data_root}/sf0.001"
+    rows = prepare_transactions(spark.read.schema(RAW_TRANSACTION).parquet(f"{d}/card_txns.parquet"))
+    got = (sequence.sequence_deltas(rows, restart=year_month("datetime"), max_rows=5)
+           .withColumn("month", year_month("datetime"))
+           .select("tid", "cc_num", "datetime", "month", "loc_delta_t_minus_1", "time_delta_t_minus_1"))
+    assert mismatches(got.toPandas(), duckdb_result(BY_QUERY["grouped_feature_udf"], d), tol=1e-9) == []
+
+
+@pytest.mark.parametrize("conversions", [0, 2])
+def test_radian_conversion_variants(spark, data_root, conversions):
+    from cardsight.plans.reference_sql import _hav
+    d = f"{data_root}/sf0.001"
+    rows = prepare_transactions(spark.read.schema(RAW_TRANSACTION).parquet(f"{d}/card_txns.parquet"))
+    got = sequence.sequence_deltas(rows, radian_conversions=conversions).select(
+        "tid", "cc_num", "datetime", "loc_delta_t_minus_1").toPandas()
+    ref_hav = _hav("latitude", "longitude", "plat", "plon")
+    if conversions == 0:
+        ref_hav = ref_hav.replace("radians(", "(")
+    else:
+        ref_hav = _hav("radians(latitude)", "radians(longitude)", "radians(plat)", "radians(plon)")
+    from cardsight.plans.reference_sql import PREPARED
+    sql = f"""SELECT tid, cc_num, datetime, coalesce({ref_hav}, 0) AS loc_delta_t_minus_1 FROM (
+      SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon FROM {PREPARED}
+      WINDOW w AS (PARTITION BY cc_num ORDER BY datetime, tid))"""
+    assert mismatches(got, duckdb_result(sql, d), tol=1e-9) == []
