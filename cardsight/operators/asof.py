@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsight.operators.hotkeys import _hot_keys, max_rows_per_key
+from cardsight.operators.hotkeys import hot_keys, max_rows_per_key
 
 
 def point_in_time_join(labels: DataFrame, features: DataFrame, feature_cols: list[str], *,
@@ -49,7 +49,7 @@ def point_in_time_join(labels: DataFrame, features: DataFrame, feature_cols: lis
     both = left.unionByName(right)
 
     t_us = F.unix_micros(F.col("_t"))
-    hot = _hot_keys(both, "_k", t_us, max_rows).select(
+    hot = hot_keys(both, "_k", "_t", max_rows).select(
         "_k", "_t0", (F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(max_rows))) + 1).alias("_w"))
     both = (both.join(F.broadcast(hot), "_k", "left")
             .withColumn("_hot", F.col("_w").isNotNull())

@@ -7,10 +7,13 @@ map-side-combined aggregate over two columns) and treat keys above
 `max_rows_per_key` as hot. Hot keys are cut into pieces of bounded size; each piece
 gets copies of the neighbouring rows it needs as context, flagged `_ctx`, so that a
 window over `(key, _part)` gives exactly the result of a window over `key`.
+Context copies are emitted with `explode` in the same pass as the rows themselves.
 
 Cold keys keep `_part = 0` and cost nothing beyond the count. The hot-key table
 has at most `rows / max_rows_per_key` entries, a size bound that makes it safe to
-broadcast; the same bound holds for the per-piece offset table.
+broadcast; the same bound holds for the per-segment offset table. A pipeline that
+splits the same rows twice computes the hot-key table once (`hot_keys`) and passes
+it to both splits.
 """
 
 from __future__ import annotations
@@ -30,16 +33,31 @@ def max_rows_per_key(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_ROWS_CONF, str(DEFAULT_MAX_ROWS_PER_KEY)))
 
 
-def _hot_keys(df: DataFrame, key: str, t_us: Column, max_rows: int) -> DataFrame:
-    """Keys with more than max_rows rows, with their count and time span (micros)."""
+def hot_keys(df: DataFrame, key: str, time_col: str, max_rows: int) -> DataFrame:
+    """Keys with more than max_rows rows: key, row count `_n` and time span `_t0`,
+    `_t1` in epoch microseconds. At most rows / max_rows entries."""
+    t_us = F.unix_micros(F.col(time_col))
     return (df.groupBy(key)
             .agg(F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_t0"), F.max(t_us).alias("_t1"))
             .where((F.col("_n") > max_rows) & F.col(key).isNotNull()))
 
 
+def _with_copies(df: DataFrame, base: Column, copies: list[tuple[Column, int]]) -> DataFrame:
+    """Each row once with `_part = base`, plus a context copy at `base + shift` for
+    every (condition, shift) that holds: one explode, no union."""
+    kind = "array<struct<d:int,c:boolean>>"
+    arrays = [F.array(F.struct(F.lit(0).alias("d"), F.lit(False).alias("c")))]
+    for cond, shift in copies:
+        arrays.append(F.when(cond, F.array(F.struct(F.lit(shift).alias("d"), F.lit(True).alias("c"))))
+                      .otherwise(F.array().cast(kind)))
+    out = df.withColumn("_copy", F.explode(F.concat(*arrays)))
+    return (out.withColumn(PART, (base + F.col("_copy.d")).cast("long"))
+               .withColumn(CTX, F.col("_copy.c")).drop("_copy"))
+
+
 def split_by_position(df: DataFrame, key: str, order: list[str], time_col: str,
                       before: int, after: int, max_rows: int,
-                      first_per_time: bool = False) -> DataFrame:
+                      first_per_time: bool = False, hot: DataFrame | None = None) -> DataFrame:
     """Add `_part` and `_ctx` so that each row sees `before` predecessors and `after`
     successors of its key inside its own `(key, _part)` window.
 
@@ -55,18 +73,18 @@ def split_by_position(df: DataFrame, key: str, order: list[str], time_col: str,
     """
     if max_rows <= before + after:
         raise ValueError("max_rows must exceed the context size")
-    t_us = F.unix_micros(F.col(time_col))
-    hot = _hot_keys(df, key, t_us, max_rows)
+    hot = hot if hot is not None else hot_keys(df, key, time_col, max_rows)
     hot = hot.select(
         key, "_t0",
         (F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(max_rows))) + 1).alias("_w"))
-    x = df.join(F.broadcast(hot), key, "left")
-    cold = (x.where(F.col("_w").isNull()).drop("_t0", "_w")
+    x = df.join(F.broadcast(hot), key, "left").withColumn(
+        "_seg", F.floor((F.unix_micros(F.col(time_col)) - F.col("_t0")) / F.col("_w"))).drop("_t0")
+    cold = (x.where(F.col("_w").isNull()).drop("_w", "_seg")
             .withColumn(PART, F.lit(0).cast("long")).withColumn(CTX, F.lit(False)))
 
-    h = x.where(F.col("_w").isNotNull()).withColumn(
-        "_seg", F.floor((F.unix_micros(F.col(time_col)) - F.col("_t0")) / F.col("_w"))).drop("_t0", "_w")
+    hx = x.where(F.col("_w").isNotNull()).drop("_w")
     w_seg = Window.partitionBy(key, "_seg").orderBy(*order)
+    h = hx
     if first_per_time:
         h = (h.withColumn("_keep", F.coalesce(F.lag(time_col).over(w_seg) != F.col(time_col), F.lit(True)))
              .where("_keep").drop("_keep"))
@@ -76,10 +94,6 @@ def split_by_position(df: DataFrame, key: str, order: list[str], time_col: str,
     h = h.withColumn("_rn", F.row_number().over(w_seg))
 
     # Offsets of each segment inside its key: running sum over the segment-size table.
-    hx = x.where(F.col("_w").isNotNull()).withColumn(
-        "_seg", F.floor((F.unix_micros(F.col(time_col)) - F.col("_t0")) / F.col("_w")))
-    if first_per_time:
-        hx = hx.where(F.col(time_col).isNotNull())
     sizes = hx.groupBy(key, "_seg").agg(seg_rows.alias("_size"))
     offsets = sizes.select(key, "_seg", F.coalesce(F.sum("_size").over(
         Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)),
@@ -89,21 +103,17 @@ def split_by_position(df: DataFrame, key: str, order: list[str], time_col: str,
 
     piece = F.floor(F.col("_pos") / F.lit(max_rows))
     within = F.col("_pos") % F.lit(max_rows)
-    main = h.withColumn(PART, piece).withColumn(CTX, F.lit(False))
-    parts = [main]
+    copies = []
     if before > 0:
-        parts.append(h.where(within >= max_rows - before)
-                     .withColumn(PART, piece + 1).withColumn(CTX, F.lit(True)))
+        copies.append((within >= max_rows - before, 1))
     if after > 0:
-        parts.append(h.where((within < after) & (piece > 0))
-                     .withColumn(PART, piece - 1).withColumn(CTX, F.lit(True)))
-    hot_rows = parts[0]
-    for p in parts[1:]:
-        hot_rows = hot_rows.unionByName(p)
-    return cold.unionByName(hot_rows.drop("_pos"))
+        copies.append(((within < after) & (piece > 0), -1))
+    hot_rows = _with_copies(h, piece, copies).drop("_pos")
+    return cold.unionByName(hot_rows)
 
 
-def split_by_time(df: DataFrame, key: str, time_col: str, frame_us: int, max_rows: int) -> DataFrame:
+def split_by_time(df: DataFrame, key: str, time_col: str, frame_us: int, max_rows: int,
+                  hot: DataFrame | None = None) -> DataFrame:
     """Add `_part` and `_ctx` for trailing time frames `(t - frame, t]`.
 
     Hot keys are cut into time segments at least `frame_us` wide; rows in the last
@@ -111,15 +121,13 @@ def split_by_time(df: DataFrame, key: str, time_col: str, frame_us: int, max_row
     lies inside one `(key, _part)` window. Rows with a null time keep `_part = 0`.
     """
     t_us = F.unix_micros(F.col(time_col))
-    hot = _hot_keys(df, key, t_us, max_rows)
+    hot = hot if hot is not None else hot_keys(df, key, time_col, max_rows)
     width = F.greatest(
         F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(max_rows))) + 1,
         F.lit(int(frame_us)))
     hot = hot.select(key, "_t0", width.alias("_w"))
     x = df.join(F.broadcast(hot), key, "left")
-    seg = F.floor((t_us - F.col("_t0")) / F.col("_w"))
-    x = x.withColumn(PART, F.coalesce(seg, F.lit(0)).cast("long")).withColumn(CTX, F.lit(False))
-    seg_end = F.col("_t0") + (F.col(PART) + 1) * F.col("_w")
-    ctx = (x.where(F.col("_w").isNotNull() & (t_us > seg_end - F.lit(int(frame_us))))
-           .withColumn(PART, F.col(PART) + 1).withColumn(CTX, F.lit(True)))
-    return x.unionByName(ctx).drop("_t0", "_w")
+    seg = F.coalesce(F.floor((t_us - F.col("_t0")) / F.col("_w")), F.lit(0))
+    seg_end = F.col("_t0") + (seg + 1) * F.col("_w")
+    near_end = F.col("_w").isNotNull() & (t_us > seg_end - F.lit(int(frame_us)))
+    return _with_copies(x, seg, [(F.coalesce(near_end, F.lit(False)), 1)]).drop("_t0", "_w")

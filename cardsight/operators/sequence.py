@@ -24,7 +24,7 @@ ORDER = ["datetime", "tid"]
 def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Column] | list[dict[str, Column]]], *,
                    before: int = 1, after: int = 0, first_per_time: bool = True,
                    key: str = KEY, time_col: str = TIME, order: list[str] | None = None,
-                   max_rows: int | None = None) -> DataFrame:
+                   max_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Add window columns computed by `columns(w)` along each key's sequence.
 
     `columns(w)` returns a dict of new columns, or a list of dicts applied in turn
@@ -36,7 +36,7 @@ def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Colu
     order = order or ORDER
     if max_rows is None:
         max_rows = max_rows_per_key(df.sparkSession)
-    x = split_by_position(df, key, order, time_col, before, after, max_rows, first_per_time)
+    x = split_by_position(df, key, order, time_col, before, after, max_rows, first_per_time, hot)
     w = Window.partitionBy(key, PART).orderBy(*order)
     if first_per_time:
         x = (x.withColumn("_keep", F.coalesce(F.lag(time_col).over(w) != F.col(time_col), F.lit(True)))
@@ -74,7 +74,8 @@ def delta_columns(w: WindowSpec, offset: int = 1, direction: str = "previous",
 
 
 def sequence_deltas(prepared: DataFrame, direction: str = "previous", max_rows: int | None = None,
-                    restart: Column | None = None, radian_conversions: int = 1) -> DataFrame:
+                    restart: Column | None = None, radian_conversions: int = 1,
+                    hot: DataFrame | None = None) -> DataFrame:
     """loc_delta_t_minus_1 and time_delta_t_minus_1 over deduplicated card sequences.
 
     `direction='previous'` is the default, leak-free definition. `'next'` measures to
@@ -87,7 +88,8 @@ def sequence_deltas(prepared: DataFrame, direction: str = "previous", max_rows:
     def cols(w):
         return delta_columns(w, 1, direction, radian_conversions=radian_conversions)
     if restart is None:
-        return keyed_sequence(prepared, cols, before=before, after=after, first_per_time=True, max_rows=max_rows)
+        return keyed_sequence(prepared, cols, before=before, after=after, first_per_time=True, max_rows=max_rows,
+                              hot=hot)
     keyed = prepared.withColumn("_seq_key", F.concat_ws("|", F.col(KEY).cast("string"), restart.cast("string")))
     out = keyed_sequence(keyed, cols, before=before, after=after, first_per_time=True, max_rows=max_rows,
                          key="_seq_key")

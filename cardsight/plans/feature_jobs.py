@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsight.functions.timecols import year_month
 from cardsight.operators import asof, enrich, prepare, rolling, sequence, validation
+from cardsight.operators.hotkeys import hot_keys, max_rows_per_key
 from cardsight.plans.common import (
     LABELS_TABLE, PROFILE_TABLE, TRANSACTIONS_TABLE, dedup_labels, features, raw,
 )
@@ -117,9 +118,17 @@ def activity_level(spark: SparkSession, base_dir: str, n: int = 1) -> DataFrame:
                       f"loc_delta_t_minus_{n}", f"time_delta_t_minus_{n}")
 
 
+def _sequence_with_hot_keys(spark, base_dir):
+    """Deduplicated sequence with location deltas, and the hot-key table counted
+    once on the prepared rows and shared by the sequence and rolling splits."""
+    prepared = _prepared(spark, base_dir)
+    hot = hot_keys(prepared, "cc_num", "datetime", max_rows_per_key(spark))
+    return sequence.sequence_deltas(prepared, "previous", hot=hot), hot
+
+
 def _rolling(spark, base_dir, hours: int, literal: bool = False) -> DataFrame:
-    seq = sequence.sequence_deltas(_prepared(spark, base_dir), "previous")
-    return rolling.rolling_activity(seq, hours * 3600, literal=literal)
+    seq, hot = _sequence_with_hot_keys(spark, base_dir)
+    return rolling.rolling_activity(seq, hours * 3600, literal=literal, hot=hot)
 
 
 ROLLING_TABLE_COLUMNS = ["tid", "cc_num", "datetime", "month", "trans_volume_mavg", "trans_volume_mstd",
@@ -155,8 +164,8 @@ def prefixed_join(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = (
     """Rolling features for several window lengths side by side, each set prefixed
     w<L>h_. All sets come from one window pass over the deduplicated sequence, so
     they line up on (cc_num, datetime) without a join."""
-    seq = sequence.sequence_deltas(_prepared(spark, base_dir), "previous")
-    out = rolling.rolling_activity_windows(seq, {f"w{h}h_": h * 3600 for h in hours})
+    seq, hot = _sequence_with_hot_keys(spark, base_dir)
+    out = rolling.rolling_activity_windows(seq, {f"w{h}h_": h * 3600 for h in hours}, hot=hot)
     return out.select("cc_num", "datetime", *[f"w{h}h_{c}" for h in hours for c in rolling.ROLLING_COLUMNS])
 
 

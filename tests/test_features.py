@@ -148,3 +148,21 @@ def test_radian_conversion_variants(spark, data_root, conversions):
       SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon FROM {PREPARED}
       WINDOW w AS (PARTITION BY cc_num ORDER BY datetime, tid))"""
     assert mismatches(got, duckdb_result(sql, d), tol=1e-9) == []
+
+
+def test_activity_level_two_rows_back(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    got = feature_jobs.activity_level(spark, d, n=2).toPandas()
+    sql = (BY_QUERY["activity_level"].replace("lag(latitude)", "lag(latitude, 2)")
+           .replace("lag(longitude)", "lag(longitude, 2)").replace("lag(datetime)", "lag(datetime, 2)")
+           .replace("AS loc_delta_t_minus_1", "AS loc_delta_t_minus_2")
+           .replace("AS time_delta_t_minus_1", "AS time_delta_t_minus_2"))
+    assert mismatches(got, duckdb_result(sql, d), tol=1e-9) == []
+
+
+def test_positions_are_dense_and_ordered(spark):
+    from cardsight.operators.ordering import number_in_order
+    df = spark.range(5000).select(((F.col("id") * 7919) % 1000).alias("k"), F.col("id")).repartition(9)
+    out = number_in_order(df, [F.col("k"), F.col("id")]).orderBy("position").collect()
+    assert [r.position for r in out] == list(range(1, 5001))
+    assert [(r.k, r.id) for r in out] == sorted((r.k, r.id) for r in out)

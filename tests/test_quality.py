@@ -65,3 +65,20 @@ def test_split_boundaries_need_no_row_sort(spark):
     b = splits.split_boundaries(df).first()
     assert (str(b.train_start), str(b.train_end), str(b.test_start), str(b.test_end)) == \
         ("2024-01-01", "2024-01-03", "2024-01-05", "2024-01-05")
+
+
+def test_approximate_distinct_counts_within_bounds(spark, data_root):
+    import duckdb
+    from cardsight.plans import quality_jobs
+    d = f"{data_root}/sf0.01"
+    got = {r.column_name: r for r in quality_jobs.approx_feature_statistics(spark, d).collect()}
+    for c in ["tid", "cc_num", "category", "amount", "city", "country"]:
+        exact, nulls, n = duckdb.sql(
+            f"select count(distinct {c}), count(*) filter (where {c} is null), count(*) "
+            f"from '{d}/card_txns.parquet'").fetchall()[0]
+        r = got[c]
+        assert r.row_count == n and r.null_count == nulls
+        if exact <= 100:
+            assert r.approx_distinct_count == exact
+        else:
+            assert abs(r.approx_distinct_count - exact) <= 0.15 * exact
