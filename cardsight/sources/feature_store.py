@@ -169,15 +169,26 @@ class FeatureStore:
         # One value per partition touched: bounded by the table's partition count.
         return [r[0] for r in df.select(col).distinct().collect()]
 
-    def upsert(self, spec: TableSpec, df: DataFrame) -> None:
+    def upsert(self, spec: TableSpec, df: DataFrame, staged: bool = False) -> None:
         """Insert or replace rows by identity (primary key + event time); incoming rows
         win, and upserting the same rows again changes nothing. Only the partitions
-        holding incoming rows, or the old rows they replace, are rewritten."""
+        holding incoming rows, or the old rows they replace, are rewritten.
+
+        The incoming rows are evaluated once: a new table is written directly; for an
+        existing table they are staged first (skipped when `staged`, i.e. `df`
+        already reads written files)."""
+        path = self.table_path(spec.name, spec.version)
         if not self.exists(spec.name, spec.version):
             self.create(spec, df.schema)
-            self._record_partitions(spec, self._partition_values(df, spec.partition_key) if spec.partition_key else [])
-            self._write(spec, df, self.table_path(spec.name, spec.version), "overwrite")
+            self._write(spec, df, path, "overwrite")
+            if spec.partition_key:
+                written = self.spark.read.schema(df.schema).parquet(path)
+                self._record_partitions(spec, self._partition_values(written, spec.partition_key))
             return
+        if not staged:
+            folder = self._staging_path(spec.name) + "-incoming"
+            df.write.mode("overwrite").parquet(folder)
+            df = self.spark.read.schema(df.schema).parquet(folder)
         self._rewrite(spec, incoming=df, removed=df.select(*spec.identity))
 
     def delete(self, spec: TableSpec, identities: DataFrame) -> None:

@@ -41,7 +41,7 @@ def validated_insert(store: FeatureStore, spec: TableSpec, batch: DataFrame, che
     ok = all(r["success"] for r in rows)
     written = policy == "always" or ok
     if written:
-        store.upsert(spec, staged)
+        store.upsert(spec, staged, staged=True)
     seq = insert_seq if insert_seq is not None else int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1e6)
     label = insert_label if insert_label is not None else uuid.uuid4().hex[:12]
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
