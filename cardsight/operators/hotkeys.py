@@ -68,8 +68,9 @@ def split_by_position(df: DataFrame, key: str, order: list[str], time_col: str,
     piece and the first `after` rows into the previous one, as context.
 
     With `first_per_time`, only the first row by `order` of each (key, time) is kept;
-    time segments never split equal times, so this is exact. Cold keys are returned
-    untouched and must be deduplicated by the caller's window.
+    time segments never split equal times, so this is exact. Hot rows are first
+    collapsed to distinct rows by a map-side-combined aggregate. Cold keys are
+    returned untouched and must be deduplicated by the caller's window.
     """
     if max_rows <= before + after:
         raise ValueError("max_rows must exceed the context size")
@@ -83,6 +84,10 @@ def split_by_position(df: DataFrame, key: str, order: list[str], time_col: str,
             .withColumn(PART, F.lit(0).cast("long")).withColumn(CTX, F.lit(False)))
 
     hx = x.where(F.col("_w").isNotNull()).drop("_w")
+    if first_per_time:
+        # Exact copies collapse map-side before the segment shuffle, so even a flood
+        # of copies of one row never reaches a single task whole.
+        hx = hx.distinct()
     w_seg = Window.partitionBy(key, "_seg").orderBy(*order)
     h = hx
     if first_per_time:

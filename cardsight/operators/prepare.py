@@ -36,10 +36,13 @@ def fill_defaults(df: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
 
 
 def prepare_transactions(txns: DataFrame) -> DataFrame:
-    """Raw transactions ready for per-card sequencing: keyed rows, exact copies
-    collapsed, null country defaulted. Different rows sharing (cc_num, datetime)
-    remain; sequence operators keep the lowest tid of each."""
-    return fill_defaults(collapse_copies(keyed_events(txns.select(*RAW_TRANSACTION_COLUMNS))))
+    """Raw transactions ready for per-card sequencing: keyed rows, null country
+    defaulted. Repeated rows and different rows sharing (cc_num, datetime) remain;
+    sequence operators keep the lowest tid of each (cc_num, datetime), which also
+    drops exact copies. Copies are not collapsed here with a separate shuffle: a
+    flood of copies makes its card hot, and the hot-key path collapses them with a
+    map-side-combined aggregate before they are sorted."""
+    return fill_defaults(keyed_events(txns.select(*RAW_TRANSACTION_COLUMNS)))
 
 
 def select_profile_features(profiles: DataFrame) -> DataFrame:

@@ -166,3 +166,15 @@ def test_positions_are_dense_and_ordered(spark):
     out = number_in_order(df, [F.col("k"), F.col("id")]).orderBy("position").collect()
     assert [r.position for r in out] == list(range(1, 5001))
     assert [(r.k, r.id) for r in out] == sorted((r.k, r.id) for r in out)
+
+
+def test_flood_of_copies_on_one_card(spark, golden):
+    txns, profiles = golden
+    # Made-up flood: 600 exact copies of one transaction of card 1.
+    flood = txns.where("tid = 't2'")
+    for _ in range(6):
+        flood = flood.unionByName(flood)
+    many = txns.unionByName(flood.limit(600))
+    base = transaction_features(txns, profiles, max_rows=2_000_000).orderBy("tid").collect()
+    split = transaction_features(many, profiles, max_rows=20).orderBy("tid").collect()
+    assert base == split
