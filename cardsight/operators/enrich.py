@@ -19,14 +19,18 @@ def join_profiles(df: DataFrame, profiles: DataFrame, columns: list[str], key: s
     return df.join(profiles.select(key, *columns), key, "left")
 
 
+def age_and_expiry(joined: DataFrame, time_col: str = "datetime") -> DataFrame:
+    """From rows carrying birthdate and cc_expiration_date: age_at_transaction, years
+    of 365.2425 days from birth to the event, and days_until_card_expires, days from
+    the event to expiry, negative once expired. Null without a profile or date."""
+    return (joined.withColumn("age_at_transaction", years_between(F.col(time_col), F.col("birthdate")))
+                  .withColumn("days_until_card_expires", days_between(F.col("cc_expiration_date"), F.col(time_col)))
+                  .drop("birthdate", "cc_expiration_date"))
+
+
 def add_age_and_expiry(df: DataFrame, profiles: DataFrame, time_col: str = "datetime") -> DataFrame:
-    """age_at_transaction: years of 365.2425 days from birth to the event;
-    days_until_card_expires: days from the event to expiry, negative once expired.
-    Null without a profile or date."""
-    j = join_profiles(df, profiles, ["birthdate", "cc_expiration_date"])
-    return (j.withColumn("age_at_transaction", years_between(F.col(time_col), F.col("birthdate")))
-             .withColumn("days_until_card_expires", days_between(F.col("cc_expiration_date"), F.col(time_col)))
-             .drop("birthdate", "cc_expiration_date"))
+    """age_at_transaction and days_until_card_expires from the card's profile."""
+    return age_and_expiry(join_profiles(df, profiles, ["birthdate", "cc_expiration_date"]), time_col)
 
 
 def add_merchant_abroad(df: DataFrame, profiles: DataFrame, literal: bool = False) -> DataFrame:

@@ -136,3 +136,15 @@ def split_by_time(df: DataFrame, key: str, time_col: str, frame_us: int, max_row
     seg_end = F.col("_t0") + (seg + 1) * F.col("_w")
     near_end = F.col("_w").isNotNull() & (t_us > seg_end - F.lit(int(frame_us)))
     return _with_copies(x, seg, [(F.coalesce(near_end, F.lit(False)), 1)]).drop("_t0", "_w")
+
+
+def dimension_for_parts(dim: DataFrame, hot: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """A dimension keyed by `key`, repeated for every `_part` a position split can
+    give that key: `_part = 0` for cold keys, 0 .. floor((n - 1) / max_rows) + 1 for
+    hot ones (a bounded number of extra rows). Joining on (key, _part) then reuses
+    the fact side's partitioning from the split window, so only the dimension moves."""
+    last = F.floor((F.col("_n") - 1) / F.lit(max_rows)) + 1
+    parts = hot.select(key, F.sequence(F.lit(0).cast("long"), last.cast("long")).alias("_parts"))
+    return (dim.join(F.broadcast(parts), key, "left")
+            .withColumn(PART, F.explode(F.coalesce(F.col("_parts"), F.array(F.lit(0).cast("long")))))
+            .drop("_parts"))

@@ -24,7 +24,8 @@ ORDER = ["datetime", "tid"]
 def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Column] | list[dict[str, Column]]], *,
                    before: int = 1, after: int = 0, first_per_time: bool = True,
                    key: str = KEY, time_col: str = TIME, order: list[str] | None = None,
-                   max_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
+                   max_rows: int | None = None, hot: DataFrame | None = None,
+                   keep_part: bool = False) -> DataFrame:
     """Add window columns computed by `columns(w)` along each key's sequence.
 
     `columns(w)` returns a dict of new columns, or a list of dicts applied in turn
@@ -32,6 +33,8 @@ def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Colu
     `before`/`after` are how many neighbouring rows the columns look at. With
     `first_per_time`, only the first row by `order` of each (key, time) is kept, so
     'previous' means the previous kept row. Rows must have a key and a time.
+    `keep_part` keeps the `_part` column, so that a following join on (key, _part)
+    can reuse the window's partitioning.
     """
     order = order or ORDER
     if max_rows is None:
@@ -44,7 +47,8 @@ def keyed_sequence(df: DataFrame, columns: Callable[[WindowSpec], dict[str, Colu
     stages = columns(w)
     for stage in stages if isinstance(stages, list) else [stages]:
         x = x.withColumns(stage)
-    return x.where(~F.col(CTX)).drop(PART, CTX)
+    x = x.where(~F.col(CTX)).drop(CTX)
+    return x if keep_part else x.drop(PART)
 
 
 def _neighbour(c: str, w: WindowSpec, offset: int, direction: str) -> Column:
@@ -75,7 +79,7 @@ def delta_columns(w: WindowSpec, offset: int = 1, direction: str = "previous",
 
 def sequence_deltas(prepared: DataFrame, direction: str = "previous", max_rows: int | None = None,
                     restart: Column | None = None, radian_conversions: int = 1,
-                    hot: DataFrame | None = None) -> DataFrame:
+                    hot: DataFrame | None = None, keep_part: bool = False) -> DataFrame:
     """loc_delta_t_minus_1 and time_delta_t_minus_1 over deduplicated card sequences.
 
     `direction='previous'` is the default, leak-free definition. `'next'` measures to
@@ -89,7 +93,7 @@ def sequence_deltas(prepared: DataFrame, direction: str = "previous", max_rows:
         return delta_columns(w, 1, direction, radian_conversions=radian_conversions)
     if restart is None:
         return keyed_sequence(prepared, cols, before=before, after=after, first_per_time=True, max_rows=max_rows,
-                              hot=hot)
+                              hot=hot, keep_part=keep_part)
     keyed = prepared.withColumn("_seq_key", F.concat_ws("|", F.col(KEY).cast("string"), restart.cast("string")))
     out = keyed_sequence(keyed, cols, before=before, after=after, first_per_time=True, max_rows=max_rows,
                          key="_seq_key")

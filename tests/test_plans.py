@@ -12,3 +12,23 @@ def test_batch_features_have_no_python_and_prune_profiles(spark, data_root):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters: [IsNotNull(cc_num), IsNotNull(datetime)]" in plan
     assert "ReadSchema: struct<cc_num:bigint,birthdate:timestamp,cc_expiration_date:timestamp>" in plan
+
+
+def test_large_profiles_do_not_reshuffle_transactions(spark, data_root):
+    """With broadcasting off, the profile join reuses the window's (card, piece)
+    partitioning: nothing is exchanged between the join and the window below it."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        df = features(spark, f"{data_root}/sf0.001")
+        df.write.format("noop").mode("overwrite").save()
+        lines = _plan(df).splitlines()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    start = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    window = next(i for i in range(start, len(lines)) if "Window [" in lines[i])
+    assert not any("Exchange" in line for line in lines[start:window])
+    assert "_part" in lines[start]
