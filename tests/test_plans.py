@@ -27,7 +27,10 @@ def test_large_profiles_do_not_reshuffle_transactions(spark, data_root):
         lines = _plan(df).splitlines()
     finally:
         for k, v in old.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     start = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
     window = next(i for i in range(start, len(lines)) if "Window [" in lines[i])
     assert not any("Exchange" in line for line in lines[start:window])
