@@ -47,10 +47,15 @@ def training_rows(spark: SparkSession, base_dir: str, feature_rows: DataFrame |
     return splits.rank_split(feature_view(spark, base_dir, feature_rows), bounds["test_start"])
 
 
-def training_dataset_export(spark: SparkSession, base_dir: str, version: int = 1) -> DataFrame:
+def training_dataset_export(spark: SparkSession, base_dir: str, version: int = 1,
+                            files_per_split: int | None = None) -> DataFrame:
     """Write both splits as CSV under one versioned folder, partitioned by split,
-    with microsecond timestamps, and read the export back."""
+    with microsecond timestamps, and read the export back. `files_per_split`
+    optionally coalesces the write to that many tasks, hence at most that many files
+    per split (off by default: few files means few writing tasks)."""
     rows = training_rows(spark, base_dir)
+    if files_per_split:
+        rows = rows.coalesce(int(files_per_split))
     folder = f"{run_folder(spark, 'training_dataset_export')}/training_dataset_v{version}"
     csv_options = {"header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
