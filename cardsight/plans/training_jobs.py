@@ -47,6 +47,12 @@ def training_rows(spark: SparkSession, base_dir: str, feature_rows: DataFrame |
     return splits.rank_split(feature_view(spark, base_dir, feature_rows), bounds["test_start"])
 
 
+def staged_training_rows(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Training rows written once to a run folder of `job`, for jobs that fit on them
+    and then apply to them (two reads instead of two computations)."""
+    return stage(training_rows(spark, base_dir), f"{run_folder(spark, job)}/training_rows")
+
+
 def training_dataset_export(spark: SparkSession, base_dir: str, version: int = 1,
                             files_per_split: int | None = None) -> DataFrame:
     """Write both splits as CSV under one versioned folder, partitioned by split,
@@ -93,7 +99,7 @@ def model_input_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     """country and cc_type codes fitted on train rows, applied to every row."""
-    rows = training_rows(spark, base_dir)
+    rows = staged_training_rows(spark, base_dir, "label_encode")
     fitted = transforms.fit_label_codes(rows.where(F.col("split") == "train"), ["country", "cc_type"])
     return transforms.apply_label_codes(fitted, rows, ["country", "cc_type"]).select(
         "cc_num", "datetime", "split", "country", "country_code", "cc_type", "cc_type_code")
@@ -101,7 +107,7 @@ def label_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def min_max_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric features scaled by the train split's range, without clipping."""
-    rows = training_rows(spark, base_dir)
+    rows = staged_training_rows(spark, base_dir, "min_max_scale")
     cols = ["amount", "loc_delta_t_minus_1", "time_delta_t_minus_1"]
     ranges = transforms.fit_min_max(rows.where(F.col("split") == "train"), cols)
     names = {"amount": "amount_scaled", "loc_delta_t_minus_1": "loc_delta_scaled",
