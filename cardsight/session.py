@@ -42,8 +42,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (spark.checkpoint.dir)."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        jd = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = jd.get() if jd.isDefined() else None
+        try:
+            jd = spark.sparkContext._jsc.sc().getCheckpointDir()
+            d = jd.get() if jd.isDefined() else None
+        except Exception:  # no SparkContext in this client, e.g. Spark Connect
+            d = None
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder to write into")
     return d.rstrip("/")
