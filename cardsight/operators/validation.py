@@ -46,6 +46,14 @@ def load_checks(check_specs: DataFrame, suite: str | None = None) -> list[Check]
     return out
 
 
+def exact_mean(col: Column) -> Column:
+    """Mean of the non-null values summed as decimals, so that it does not depend on
+    the order in which partial sums meet (a double sum does, in its last bits): a
+    mean check pinned to an observed mean passes again on the same table. Values
+    beyond 10^27 in magnitude do not fit and are left out."""
+    return F.avg(col.try_cast("decimal(38,10)")).cast("double")
+
+
 def _lit_double(v) -> Column:
     return F.lit(v).cast("double")
 
@@ -83,7 +91,7 @@ def validate(df: DataFrame, checks: list[Check]) -> DataFrame:
             elif c.expectation == "min_between":
                 aggs.append(F.min(col.try_cast("double")).alias(f"_m{i}"))
             else:
-                aggs.append(F.avg(col.try_cast("double")).alias(f"_m{i}"))
+                aggs.append(exact_mean(col.try_cast("double")).alias(f"_m{i}"))
         rows = []
         for i, c in enumerate(fused):
             m = F.col(f"_m{i}")
@@ -132,7 +140,7 @@ def suggest_checks(df: DataFrame, suite: str = "suggested") -> DataFrame:
     for c in df.columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"nulls_{c}"))
     for c in doubles:
-        aggs += [F.min(c).alias(f"min_{c}"), F.avg(c).alias(f"mean_{c}")]
+        aggs += [F.min(c).alias(f"min_{c}"), exact_mean(F.col(c)).alias(f"mean_{c}")]
     stats = df.agg(*aggs)
     rows = []
     for c in df.columns:

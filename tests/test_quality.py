@@ -82,3 +82,12 @@ def test_approximate_distinct_counts_within_bounds(spark, data_root):
             assert r.approx_distinct_count == exact
         else:
             assert abs(r.approx_distinct_count - exact) <= 0.15 * exact
+
+
+def test_suggested_suite_passes_on_the_feature_table(spark, data_root):
+    from cardsight.plans.common import staged_features
+    f = staged_features(spark, f"{data_root}/sf0.01", "suite_law")
+    checks = validation.checks_from_suggestions(validation.suggest_checks(f))
+    assert {c.expectation for c in checks} == {"values_not_null", "values_unique", "min_between", "mean_between"}
+    failed = validation.validate(f, checks).where(~F.col("success")).collect()
+    assert failed == []
