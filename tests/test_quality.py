@@ -91,3 +91,16 @@ def test_suggested_suite_passes_on_the_feature_table(spark, data_root):
     assert {c.expectation for c in checks} == {"values_not_null", "values_unique", "min_between", "mean_between"}
     failed = validation.validate(f, checks).where(~F.col("success")).collect()
     assert failed == []
+
+
+def test_split_labels_round_trip(spark):
+    from cardsight.operators.prepare import split_labels
+    # Made-up labelled transactions, one without a label.
+    labelled = spark.createDataFrame(
+        [("a", 1, "2024-01-01 00:00:00", 5.0, 0), ("b", 1, "2024-01-02 00:00:00", 7.0, 1),
+         ("c", 2, "2024-01-03 00:00:00", 1.0, None)],
+        "tid string, cc_num long, datetime string, amount double, fraud_label long")
+    unlabelled, labels = split_labels(labelled)
+    assert "fraud_label" not in unlabelled.columns and labels.columns == ["tid", "cc_num", "fraud_label", "datetime"]
+    back = unlabelled.join(labels.drop("cc_num", "datetime"), "tid").select(*labelled.columns)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, labelled.collect()))
