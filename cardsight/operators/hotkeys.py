@@ -148,3 +148,46 @@ def dimension_for_parts(dim: DataFrame, hot: DataFrame, key: str, max_rows: int)
     return (dim.join(F.broadcast(parts), key, "left")
             .withColumn(PART, F.explode(F.coalesce(F.col("_parts"), F.array(F.lit(0).cast("long")))))
             .drop("_parts"))
+
+
+def split_by_time_with_history(df: DataFrame, key: str, time_col: str, tie_break: str, frame_us: int,
+                               max_rows: int, hot: DataFrame | None = None) -> DataFrame:
+    """Add `_part` and `_ctx` so that one window over `(key, _part)` can compute both
+    row lags of one and trailing time frames `(t - frame, t]`, keeping only the first
+    row by (time, tie_break) of each (key, time).
+
+    Hot keys are cut into time segments at least `frame_us` wide. A segment gets, as
+    context, all rows of the previous segment (which hold every frame's rows) and the
+    last kept row before that segment (the predecessor of its first row), taken from
+    a table of segment tails carried forward over segments. Hot rows are collapsed to
+    distinct rows map-side first. Cold keys pass through with `_part = 0`.
+    """
+    t_us = F.unix_micros(F.col(time_col))
+    hot = hot if hot is not None else hot_keys(df, key, time_col, max_rows)
+    width = F.greatest(
+        F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(max_rows))) + 1,
+        F.lit(int(frame_us)))
+    x = df.join(F.broadcast(hot.select(key, "_t0", width.alias("_w"))), key, "left")
+    cold = (x.where(F.col("_w").isNull()).drop("_t0", "_w")
+            .withColumn(PART, F.lit(0).cast("long")).withColumn(CTX, F.lit(False)))
+    h = (x.where(F.col("_w").isNotNull())
+         .withColumn("_seg", F.floor((t_us - F.col("_t0")) / F.col("_w")).cast("long"))
+         .drop("_t0", "_w").distinct())
+    cols = list(df.columns)
+    # Last kept row of each segment: greatest time, lowest tie-break at that time.
+    tails = (h.groupBy(key, "_seg")
+             .agg(F.min_by(F.struct(*[F.col(c) for c in cols if c != key]),
+                           F.struct((-t_us).alias("_nt"), F.col(tie_break).alias("_tb"))).alias("_tail")))
+    # Anchor of segment s: the tail of the latest segment at or before s - 2. One row
+    # per hot segment, bounded by rows / max_rows.
+    anchors = tails.select(key, (F.col("_seg") + 2).alias("_from"), "_tail")
+    segs = h.select(key, "_seg").distinct()
+    anchor_of = (segs.join(anchors.withColumnRenamed("_from", "_seg"), [key, "_seg"], "full")
+                 .select(key, "_seg", F.last("_tail", ignorenulls=True).over(
+                     Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, 0))
+                         .alias("_anchor"))
+                 .join(segs, [key, "_seg"], "left_semi")
+                 .where(F.col("_anchor").isNotNull()))
+    anchor_rows = anchor_of.select(key, "_anchor.*", F.col("_seg").alias(PART), F.lit(True).alias(CTX))
+    body = _with_copies(h, F.col("_seg"), [(F.lit(True), 1)]).drop("_seg")
+    return cold.unionByName(body.select(*cols, PART, CTX)).unionByName(anchor_rows.select(*cols, PART, CTX))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cardsight.functions.timecols import year_month
 from cardsight.operators import asof, enrich, prepare, rolling, sequence, validation
-from cardsight.operators.hotkeys import hot_keys, max_rows_per_key
 from cardsight.plans.common import (
     LABELS_TABLE, PROFILE_TABLE, TRANSACTIONS_TABLE, dedup_labels, features, raw,
 )
@@ -118,17 +117,9 @@ def activity_level(spark: SparkSession, base_dir: str, n: int = 1) -> DataFrame:
                       f"loc_delta_t_minus_{n}", f"time_delta_t_minus_{n}")
 
 
-def _sequence_with_hot_keys(spark, base_dir):
-    """Deduplicated sequence with location deltas, and the hot-key table counted
-    once on the prepared rows and shared by the sequence and rolling splits."""
-    prepared = _prepared(spark, base_dir)
-    hot = hot_keys(prepared, "cc_num", "datetime", max_rows_per_key(spark))
-    return sequence.sequence_deltas(prepared, "previous", hot=hot), hot
-
-
 def _rolling(spark, base_dir, hours: int, literal: bool = False) -> DataFrame:
-    seq, hot = _sequence_with_hot_keys(spark, base_dir)
-    return rolling.rolling_activity(seq, hours * 3600, literal=literal, hot=hot)
+    """Deduplicated sequence with deltas and one trailing window, in one pass."""
+    return rolling.sequence_rolling(_prepared(spark, base_dir), {"": hours * 3600}, literal=literal)
 
 
 ROLLING_TABLE_COLUMNS = ["tid", "cc_num", "datetime", "month", "trans_volume_mavg", "trans_volume_mstd",
@@ -162,20 +153,21 @@ def rolling_activity_last_n(spark: SparkSession, base_dir: str, n: int = 5) -> D
 
 def prefixed_join(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = (1, 24, 168)) -> DataFrame:
     """Rolling features for several window lengths side by side, each set prefixed
-    w<L>h_. All sets come from one window pass over the deduplicated sequence, so
-    they line up on (cc_num, datetime) without a join."""
-    seq, hot = _sequence_with_hot_keys(spark, base_dir)
-    out = rolling.rolling_activity_windows(seq, {f"w{h}h_": h * 3600 for h in hours}, hot=hot)
+    w<L>h_. Deltas and all sets come from one window pass, so they line up on
+    (cc_num, datetime) without a join."""
+    out = rolling.sequence_rolling(_prepared(spark, base_dir), {f"w{h}h_": h * 3600 for h in hours})
     return out.select("cc_num", "datetime", *[f"w{h}h_{c}" for h in hours for c in rolling.ROLLING_COLUMNS])
 
 
 def card_feature_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """The online view per card: latest feature row, trailing 24-hour activity at
-    that row, and profile attributes; the snapshot table is replaced as a whole."""
-    f = features(spark, base_dir).select(
-        "cc_num", "tid", "datetime", "amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1")
-    roll = rolling.rolling_activity(f, 24 * 3600)
-    snap = asof.latest_per_key(roll.drop("loc_delta_mavg"))
+    that row, and profile attributes; the snapshot table is replaced as a whole.
+    Deltas and activity come from one window pass; the latest row per card is a
+    partial aggregate; the profile join then only sees one row per card."""
+    roll = rolling.sequence_rolling(_prepared(spark, base_dir), {"": 24 * 3600}).select(
+        "cc_num", "tid", "datetime", "amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1",
+        "trans_volume_mavg", "trans_volume_mstd", "trans_freq")
+    snap = asof.latest_per_key(roll)
     snap = enrich.join_profiles(snap, raw(spark, base_dir, "card_profiles"), ["cc_provider", "cc_type"]).select(
         "cc_num", "tid", "datetime", "amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1",
         "trans_volume_mavg", "trans_volume_mstd", "trans_freq", "cc_provider", "cc_type")

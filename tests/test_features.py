@@ -88,22 +88,27 @@ def test_future_rows_never_change_past_features(spark, golden):
 
 
 HOT = ["batch_transaction_features", "time_shift", "activity_level", "rolling_activity_table",
-       "rolling_activity_last_n", "sequence_deltas_next_row", "point_in_time_join", "training_dataset_export"]
+       "rolling_activity_last_n", "sequence_deltas_next_row", "point_in_time_join", "training_dataset_export",
+       "prefixed_join", "rolling_aggregates_literal", "card_feature_snapshot"]
 HOT_JOBS = {"batch_transaction_features": feature_jobs.batch_transaction_features,
             "time_shift": feature_jobs.time_shift, "activity_level": feature_jobs.activity_level,
             "rolling_activity_table": feature_jobs.rolling_activity_table,
             "rolling_activity_last_n": feature_jobs.rolling_activity_last_n,
             "sequence_deltas_next_row": feature_jobs.sequence_deltas_next_row,
             "point_in_time_join": training_jobs.point_in_time_join,
-            "training_dataset_export": training_jobs.training_dataset_export}
+            "training_dataset_export": training_jobs.training_dataset_export,
+            "prefixed_join": feature_jobs.prefixed_join,
+            "rolling_aggregates_literal": feature_jobs.rolling_aggregates_literal,
+            "card_feature_snapshot": feature_jobs.card_feature_snapshot}
 
 
+@pytest.mark.parametrize("limit", ["7", "60"])
 @pytest.mark.parametrize("name", HOT)
-def test_hot_key_split_is_exact(spark, data_root, name):
+def test_hot_key_split_is_exact(spark, data_root, name, limit):
     """With a tiny per-key limit every busy card is split into many pieces; results
     must not change."""
     d = f"{data_root}/sf0.001"
-    spark.conf.set(MAX_ROWS_CONF, "7")
+    spark.conf.set(MAX_ROWS_CONF, limit)
     try:
         got = HOT_JOBS[name](spark, d).toPandas()
     finally:
