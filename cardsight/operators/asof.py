@@ -19,13 +19,18 @@ from cardsight.operators.hotkeys import hot_keys, max_rows_per_key
 
 def point_in_time_join(labels: DataFrame, features: DataFrame, feature_cols: list[str], *,
                        key: str = "cc_num", label_time: str = "datetime", feature_time: str = "datetime",
-                       tie_break: str = "tid", prefix: str = "", max_rows: int | None = None) -> DataFrame:
+                       tie_break: str = "tid", prefix: str = "", max_rows: int | None = None,
+                       dimension: DataFrame | None = None, dimension_cols: list[str] | None = None) -> DataFrame:
     """Attach to each label row the feature row of the same key with the greatest
     (feature_time, tie_break) not after the label time. Labels without a match, or
     with a null key or time, get null feature columns. One output row per label
     row; adding later feature rows never changes a result.
 
-    feature_cols are attached with `prefix` prepended to their names."""
+    feature_cols are attached with `prefix` prepended to their names. `dimension`
+    (one row per key, no event time) adds `dimension_cols` in the same pass: it is
+    joined on (key, segment), each hot key's row repeated per segment, so the
+    labels are not shuffled a second time when the dimension is too large to
+    broadcast."""
     spark = labels.sparkSession
     if max_rows is None:
         max_rows = max_rows_per_key(spark)
@@ -50,8 +55,9 @@ def point_in_time_join(labels: DataFrame, features: DataFrame, feature_cols: lis
 
     t_us = F.unix_micros(F.col("_t"))
     hot = hot_keys(both, "_k", "_t", max_rows).select(
-        "_k", "_t0", (F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(max_rows))) + 1).alias("_w"))
-    both = (both.join(F.broadcast(hot), "_k", "left")
+        "_k", "_t0", "_t1",
+        (F.floor((F.col("_t1") - F.col("_t0")) / F.ceil(F.col("_n") / F.lit(max_rows))) + 1).alias("_w"))
+    both = (both.join(F.broadcast(hot.drop("_t1")), "_k", "left")
             .withColumn("_hot", F.col("_w").isNotNull())
             .withColumn("_seg", F.coalesce(F.floor((t_us - F.col("_t0")) / F.col("_w")), F.lit(0)).cast("long"))
             .drop("_t0", "_w"))
@@ -69,11 +75,24 @@ def point_in_time_join(labels: DataFrame, features: DataFrame, feature_cols: lis
     prev = segs.select("_k", "_seg", F.last("_tail", ignorenulls=True).over(
         Window.partitionBy("_k").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
     carried = carried.join(F.broadcast(prev), ["_k", "_seg"], "left")
-    matched = carried.select("_label.*", F.coalesce("_match", "_prev").alias("_m")).select(
-        *lab_cols, *[F.col("_m")[c].alias(prefix + c) for c in fcols])
-
-    nulls = unkeyed.select(*lab_cols, *[F.lit(None).cast(features.schema[c].dataType).alias(prefix + c) for c in fcols])
-    return matched.unionByName(nulls).select(*lab_cols, *out_names)
+    dcols = []
+    if dimension is not None:
+        dcols = list(dimension_cols or [c for c in dimension.columns if c != key])
+        last_seg = F.floor((F.col("_t1") - F.col("_t0")) / F.col("_w")).cast("long")
+        segs_of_hot = hot.select("_k", F.sequence(F.lit(0).cast("long"), last_seg).alias("_segs"))
+        dim = (dimension.select(F.col(key).alias("_k"), F.struct(*[F.col(c) for c in dcols]).alias("_dim"))
+               .join(F.broadcast(segs_of_hot), "_k", "left")
+               .withColumn("_seg", F.explode(F.coalesce(F.col("_segs"), F.array(F.lit(0).cast("long")))))
+               .drop("_segs"))
+        carried = carried.join(dim, ["_k", "_seg"], "left")
+    else:
+        carried = carried.withColumn("_dim", F.lit(None))
+    matched = carried.select("_label.*", F.coalesce("_match", "_prev").alias("_m"), "_dim").select(
+        *lab_cols, *[F.col("_m")[c].alias(prefix + c) for c in fcols], *[F.col("_dim")[c].alias(c) for c in dcols])
+
+    nulls = unkeyed.select(*lab_cols, *[F.lit(None).cast(features.schema[c].dataType).alias(prefix + c) for c in fcols],
+                           *[F.lit(None).cast(dimension.schema[c].dataType).alias(c) for c in dcols])
+    return matched.unionByName(nulls).select(*lab_cols, *out_names, *dcols)
 
 
 def payload_type(features: DataFrame, cols: list[str]):

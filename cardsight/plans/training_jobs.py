@@ -32,8 +32,8 @@ def feature_view(spark: SparkSession, base_dir: str, feature_rows: DataFrame | N
     card's type from its profile."""
     feats = (feature_rows if feature_rows is not None else staged_features(spark, base_dir, "feature_view")).select(
         "cc_num", "datetime", "tid", *VIEW_FEATURES)
-    rows = asof.point_in_time_join(training_labels(spark, base_dir), feats, VIEW_FEATURES)
-    rows = enrich.join_profiles(rows, raw(spark, base_dir, "card_profiles"), ["cc_type"])
+    rows = asof.point_in_time_join(training_labels(spark, base_dir), feats, VIEW_FEATURES,
+                                   dimension=raw(spark, base_dir, "card_profiles"), dimension_cols=["cc_type"])
     return rows.select(*TRAINING_COLUMNS)
 
 
