@@ -4,7 +4,6 @@ and rolling-activity tables, and the derived per-transaction feature views."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsight.functions.timecols import year_month
 from cardsight.operators import asof, enrich, prepare, rolling, sequence, validation
