@@ -19,7 +19,7 @@ def haversine_angle(lat1, lon1, lat2, lon2, radian_conversions: int = 1) -> Colu
     once. h is clamped to [0, 1] with `when` rather than `least`/`greatest`, which
     would turn a null h into a bound. Null when any coordinate is null.
 
-    `radian_conversions` reproduces variants for parity checks: 0 feeds the degree
+    `radian_conversions` selects variants kept for comparisons: 0 feeds the degree
     values to the formula unconverted, 2 converts them twice.
     """
     if radian_conversions not in (0, 1, 2):

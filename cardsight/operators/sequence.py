@@ -83,7 +83,7 @@ def sequence_deltas(prepared: DataFrame, direction: str = "previous", max_rows:
     """loc_delta_t_minus_1 and time_delta_t_minus_1 over deduplicated card sequences.
 
     `direction='previous'` is the default, leak-free definition. `'next'` measures to
-    the following row, reproducing a look-ahead variant for parity checks.
+    the following row, a look-ahead variant kept for comparisons.
     `restart` (e.g. the month label, or a week number) makes each card's sequence
     start again in every value of that expression; `radian_conversions` see
     `haversine_angle`."""

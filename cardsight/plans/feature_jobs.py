@@ -70,7 +70,8 @@ def is_merchant_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merchant_abroad_literal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The inverted abroad flag (true when the countries are equal), for parity checks."""
+    """The inverted abroad flag: true when the countries are equal, false otherwise,
+    unknown countries included; kept for comparison with systems that flag it so."""
     rows = _first_per_time(_prepared(spark, base_dir))
     out = enrich.add_merchant_abroad(rows, raw(spark, base_dir, "card_profiles"), literal=True)
     return out.select("tid", "cc_num", "datetime", "is_merchant_abroad")
@@ -101,7 +102,8 @@ def time_shift(spark: SparkSession, base_dir: str, shift: int = 1) -> DataFrame:
 
 
 def sequence_deltas_next_row(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deltas measured to the card's next row (a look-ahead variant for parity)."""
+    """Deltas measured to the card's next row: a look-ahead variant, kept for
+    comparison with systems that compute it so; it must not feed training."""
     return sequence.sequence_deltas(_prepared(spark, base_dir), "next").select(
         "tid", "cc_num", "datetime", "loc_delta_t_minus_1", "time_delta_t_minus_1")
 
