@@ -33,15 +33,18 @@ def add_age_and_expiry(df: DataFrame, profiles: DataFrame, time_col: str = "date
     return age_and_expiry(join_profiles(df, profiles, ["birthdate", "cc_expiration_date"]), time_col)
 
 
-def add_merchant_abroad(df: DataFrame, profiles: DataFrame, literal: bool = False) -> DataFrame:
-    """is_merchant_abroad: merchant country differs from the holder's country of
-    residence; exact text comparison; null when either country is unknown.
+def merchant_abroad_flag(literal: bool = False) -> F.Column:
+    """is_merchant_abroad from `country` and `country_of_residence`: the countries
+    differ; exact text comparison; null when either is unknown.
 
     `literal=True` gives the inverted variant: true exactly when the two countries
     are equal, false in every other case, including unknown ones."""
-    j = join_profiles(df, profiles, ["country_of_residence"])
     if literal:
-        flag = F.coalesce(F.col("country") == F.col("country_of_residence"), F.lit(False))
-    else:
-        flag = F.col("country") != F.col("country_of_residence")
-    return j.withColumn("is_merchant_abroad", flag)
+        return F.coalesce(F.col("country") == F.col("country_of_residence"), F.lit(False))
+    return F.col("country") != F.col("country_of_residence")
+
+
+def add_merchant_abroad(df: DataFrame, profiles: DataFrame, literal: bool = False) -> DataFrame:
+    """is_merchant_abroad after joining the holder's country of residence."""
+    j = join_profiles(df, profiles, ["country_of_residence"])
+    return j.withColumn("is_merchant_abroad", merchant_abroad_flag(literal))

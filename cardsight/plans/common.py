@@ -51,9 +51,11 @@ def raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_raw(spark, base_dir, name)
 
 
-def features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The transaction feature table computed from the raw tables in base_dir."""
-    return transaction_features(raw(spark, base_dir, "card_txns"), raw(spark, base_dir, "card_profiles"))
+def features(spark: SparkSession, base_dir: str, profile_cols: tuple[str, ...] = ()) -> DataFrame:
+    """The transaction feature table computed from the raw tables in base_dir, with
+    `profile_cols` of the card's profile after the 14 feature columns."""
+    return transaction_features(raw(spark, base_dir, "card_txns"), raw(spark, base_dir, "card_profiles"),
+                                profile_cols=profile_cols)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

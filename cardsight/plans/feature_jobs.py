@@ -57,32 +57,26 @@ def _prepared(spark, base_dir):
     return prepare.prepare_transactions(raw(spark, base_dir, "card_txns"))
 
 
-def _first_per_time(prepared: DataFrame) -> DataFrame:
-    """Prepared rows reduced to the lowest tid per (cc_num, datetime)."""
-    return sequence.keyed_sequence(prepared, lambda w: {}, before=0, after=0, first_per_time=True)
-
-
 def is_merchant_abroad(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Flag transactions whose merchant country differs from the holder's residence."""
-    rows = _first_per_time(_prepared(spark, base_dir))
-    out = enrich.add_merchant_abroad(rows, raw(spark, base_dir, "card_profiles"))
+    """Flag transactions whose merchant country differs from the holder's residence.
+    The residence country comes from the feature pass's own profile join."""
+    rows = features(spark, base_dir, profile_cols=("country_of_residence",))
+    out = rows.withColumn("is_merchant_abroad", enrich.merchant_abroad_flag())
     return out.select("tid", "cc_num", "datetime", "country", "country_of_residence", "is_merchant_abroad")
 
 
 def merchant_abroad_literal(spark: SparkSession, base_dir: str) -> DataFrame:
     """The inverted abroad flag: true when the countries are equal, false otherwise,
     unknown countries included; kept for comparison with systems that flag it so."""
-    rows = _first_per_time(_prepared(spark, base_dir))
-    out = enrich.add_merchant_abroad(rows, raw(spark, base_dir, "card_profiles"), literal=True)
+    rows = features(spark, base_dir, profile_cols=("country_of_residence",))
+    out = rows.withColumn("is_merchant_abroad", enrich.merchant_abroad_flag(literal=True))
     return out.select("tid", "cc_num", "datetime", "is_merchant_abroad")
 
 
 def dimension_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile attributes (no event time) added to every feature row by card."""
-    f = features(spark, base_dir).select("tid", "cc_num", "datetime", "amount")
-    return enrich.join_profiles(f, raw(spark, base_dir, "card_profiles"),
-                                ["cc_provider", "cc_type", "country_of_residence"]).select(
-        "tid", "cc_num", "datetime", "amount", "cc_provider", "cc_type", "country_of_residence")
+    f = features(spark, base_dir, profile_cols=("cc_provider", "cc_type", "country_of_residence"))
+    return f.select("tid", "cc_num", "datetime", "amount", "cc_provider", "cc_type", "country_of_residence")
 
 
 def latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:

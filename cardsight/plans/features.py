@@ -12,7 +12,8 @@ from cardsight.operators.sequence import sequence_deltas
 from cardsight.schemas import TRANSACTION_FEATURE_COLUMNS
 
 
-def transaction_features(txns: DataFrame, profiles: DataFrame, max_rows: int | None = None) -> DataFrame:
+def transaction_features(txns: DataFrame, profiles: DataFrame, max_rows: int | None = None,
+                         profile_cols: tuple[str, ...] = ()) -> DataFrame:
     """The 14-column transaction feature table.
 
     Raw transactions with a card and a time; per (cc_num, datetime) the lowest tid;
@@ -24,7 +25,8 @@ def transaction_features(txns: DataFrame, profiles: DataFrame, max_rows: int | N
     into pieces by position, carries dedup and both deltas in one sorted window
     pass. The profile dates join on the same (card, piece), each hot card's profile
     repeated per piece, so a large profile table moves and the transactions do not;
-    a small one is broadcast.
+    a small one is broadcast. `profile_cols` are further profile columns returned
+    after the 14 feature columns, from the same join.
     """
     prepared = prepare_transactions(txns)
     if max_rows is None:
@@ -32,6 +34,8 @@ def transaction_features(txns: DataFrame, profiles: DataFrame, max_rows: int | N
     hot = hot_keys(prepared, "cc_num", "datetime", max_rows)
     seq = (sequence_deltas(prepared, "previous", max_rows=max_rows, hot=hot, keep_part=True)
            .withColumn("month", year_month("datetime")))
-    dates = dimension_for_parts(profiles.select("cc_num", "birthdate", "cc_expiration_date"), hot, "cc_num", max_rows)
+    extra = [c for c in profile_cols if c not in ("birthdate", "cc_expiration_date")]
+    dates = dimension_for_parts(profiles.select("cc_num", "birthdate", "cc_expiration_date", *extra),
+                                hot, "cc_num", max_rows)
     joined = seq.join(dates, ["cc_num", PART], "left").drop(PART)
-    return age_and_expiry(joined).select(*TRANSACTION_FEATURE_COLUMNS)
+    return age_and_expiry(joined).select(*TRANSACTION_FEATURE_COLUMNS, *extra)

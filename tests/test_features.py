@@ -89,7 +89,8 @@ def test_future_rows_never_change_past_features(spark, golden):
 
 HOT = ["batch_transaction_features", "time_shift", "activity_level", "rolling_activity_table",
        "rolling_activity_last_n", "sequence_deltas_next_row", "point_in_time_join", "training_dataset_export",
-       "prefixed_join", "rolling_aggregates_literal", "card_feature_snapshot"]
+       "prefixed_join", "rolling_aggregates_literal", "card_feature_snapshot", "is_merchant_abroad",
+       "dimension_join"]
 HOT_JOBS = {"batch_transaction_features": feature_jobs.batch_transaction_features,
             "time_shift": feature_jobs.time_shift, "activity_level": feature_jobs.activity_level,
             "rolling_activity_table": feature_jobs.rolling_activity_table,
@@ -99,7 +100,9 @@ HOT_JOBS = {"batch_transaction_features": feature_jobs.batch_transaction_feature
             "training_dataset_export": training_jobs.training_dataset_export,
             "prefixed_join": feature_jobs.prefixed_join,
             "rolling_aggregates_literal": feature_jobs.rolling_aggregates_literal,
-            "card_feature_snapshot": feature_jobs.card_feature_snapshot}
+            "card_feature_snapshot": feature_jobs.card_feature_snapshot,
+            "is_merchant_abroad": feature_jobs.is_merchant_abroad,
+            "dimension_join": feature_jobs.dimension_join}
 
 
 @pytest.mark.parametrize("limit", ["7", "60"])
