@@ -71,3 +71,19 @@ def test_descriptions_travel_with_the_data(spark, scratch):
     assert store.spec("t", 1).description == "demo"
     back = spark.read.parquet(store.table_path("t", 1))
     assert back.schema["v"].metadata.get("comment") == "a value"
+
+
+def test_partition_derived_from_identity(spark, scratch):
+    """With the partition a function of the identity, upserts and deletes touch
+    only the partitions of the incoming identities; results are the same."""
+    spec = TableSpec(name="t", version=1, primary_key=("cc_num",), event_time="datetime", partition_key="part",
+                     partition_expr="date_format(datetime, 'yyyy-M')")
+    store = FeatureStore(spark, scratch)
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    store.upsert(spec, rows(spark, [(1, jan, 1.0, "2024-1"), (1, feb, 2.0, "2024-2"), (2, feb, 3.0, "2024-2")]))
+    store.upsert(spec, rows(spark, [(1, feb, 20.0, "2024-2")]))
+    store.upsert(spec, rows(spark, [(1, feb, 20.0, "2024-2")]))
+    ids = spark.createDataFrame([(1, jan)], "cc_num long, datetime timestamp")
+    store.delete(spec, ids)
+    store.delete(spec, ids)
+    assert content(store) == [(1, feb, 20.0, "2024-2"), (2, feb, 3.0, "2024-2")]
