@@ -3,7 +3,7 @@
     python -m cardsight <job> <base_dir> [--master local[8]] [--store <folder>] [--show 20]
 
 <job> is a job function of cardsight.plans or cardsight.streaming.jobs, e.g.
-batch_transaction_features, training_pipeline or stream_transaction_features;
+batch_transaction_features, training_report or stream_transaction_features;
 <base_dir> holds the raw tables as <name>.parquet. Tables are written under the
 store folder (default: a folder in spark.checkpoint.dir).
 """
@@ -15,7 +15,7 @@ import importlib
 
 JOB_MODULES = ["cardsight.plans.feature_jobs", "cardsight.plans.quality_jobs", "cardsight.plans.raw_jobs",
                "cardsight.plans.store_jobs", "cardsight.plans.training_jobs", "cardsight.plans.udf_jobs",
-               "cardsight.plans.pipelines", "cardsight.streaming.jobs"]
+               "cardsight.plans.end_to_end", "cardsight.streaming.jobs"]
 
 
 def find_job(name: str):
@@ -39,7 +39,7 @@ def main() -> None:
     builder = SparkSession.builder.appName(f"cardsight-{args.job}")
     if args.master:
         builder = builder.master(args.master)
-    for k, v in JOB_CONF.items():
+    for k, v in {**JOB_CONF, "spark.ui.enabled": "false"}.items():
         builder = builder.config(k, v)
     if args.store:
         builder = builder.config(STORE_ROOT_CONF, args.store)

@@ -1,5 +1,5 @@
-"""The end-to-end batch pipelines: raw feeds to the three feature tables, and
-feature tables to a fitted, evaluated model."""
+"""End-to-end batch jobs: raw feeds to the three feature tables, and feature
+tables to a fitted, evaluated model."""
 
 from __future__ import annotations
 
@@ -15,12 +15,12 @@ from cardsight.sources.feature_store import FeatureStore
 from cardsight.sources.quality_store import validated_insert
 
 
-def batch_feature_pipeline(spark: SparkSession, base_dir: str, store: FeatureStore | None = None,
+def batch_feature_tables(spark: SparkSession, base_dir: str, store: FeatureStore | None = None,
                            policy: str = "always") -> DataFrame:
     """Raw transactions, labels and profiles into the transaction (validated on
     insert), label and profile feature tables of one store. Returns one row per
     table with its name, version and row count."""
-    store = store or FeatureStore(spark, run_folder(spark, "batch_feature_pipeline"))
+    store = store or FeatureStore(spark, run_folder(spark, "batch_feature_tables"))
     checks = validation.load_checks(raw(spark, base_dir, "check_specs"), "transactions_suite")
     validated_insert(store, TRANSACTIONS_TABLE, features(spark, base_dir), checks, policy=policy)
     store.upsert(LABELS_TABLE, label_features(raw(spark, base_dir, "fraud_labels")))
@@ -35,11 +35,11 @@ def batch_feature_pipeline(spark: SparkSession, base_dir: str, store: FeatureSto
     return out
 
 
-def training_pipeline(spark: SparkSession, base_dir: str) -> DataFrame:
+def training_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature tables to a fitted model: point-in-time training rows, 80/20 split by
     event time, encoders and boosted trees fitted on train and saved, and the
     test-split confusion matrix and F1 scores. Returns one row of metrics."""
-    folder = run_folder(spark, "training_pipeline")
+    folder = run_folder(spark, "training_report")
     fitted, rows = fit_and_save(spark, base_dir, folder)
     pred = model.predict(fitted, rows.where(F.col("split") == "test"))
     pred.select("cc_num", "datetime", "fraud_label", "prediction").write.mode("overwrite").parquet(
