@@ -140,6 +140,16 @@ def split_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return splits.split_boundaries(raw(spark, base_dir, "fraud_labels"))
 
 
+def saved_model(spark: SparkSession, base_dir: str, folder: str, model_path: str | None = None,
+                feature_rows: DataFrame | None = None) -> PipelineModel:
+    """The model to score with: the one saved at `model_path` (e.g. by
+    fraud_model_training, under its run folder as fraud_model), else one fitted
+    and saved now under `folder`."""
+    if model_path:
+        return PipelineModel.load(model_path)
+    return fit_and_save(spark, base_dir, folder, feature_rows)[0]
+
+
 def fit_and_save(spark: SparkSession, base_dir: str, folder: str,
                  feature_rows: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit the classifier on the train split, save it with its encoders under
@@ -165,13 +175,13 @@ def fraud_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return staged
 
 
-def batch_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+def batch_predict(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Predict every transaction feature row with the saved (reloaded) model and
     write the predictions partitioned by month. The features are computed once and
     serve both the training rows and the rows to predict."""
     folder = run_folder(spark, "batch_predict")
     feats = stage(features(spark, base_dir), f"{folder}/features")
-    fitted, _ = fit_and_save(spark, base_dir, folder, feats)
+    fitted = saved_model(spark, base_dir, folder, model_path, feats)
     scoring = enrich.join_profiles(feats, raw(spark, base_dir, "card_profiles"), ["cc_type"])
     pred = model.predict(fitted, scoring).select(
         "tid", "cc_num", "datetime", "month", "prediction", "probability")
@@ -199,11 +209,11 @@ def score_requests(requests: DataFrame, latest: DataFrame, fitted: PipelineModel
         "cc_type", "prediction")
 
 
-def batch_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+def batch_scoring(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
     """Score every request's card with the saved model; scores written with request_id."""
     folder = run_folder(spark, "batch_scoring")
     feats = stage(features(spark, base_dir), f"{folder}/features")
-    fitted, _ = fit_and_save(spark, base_dir, folder, feats)
+    fitted = saved_model(spark, base_dir, folder, model_path, feats)
     out = score_requests(raw(spark, base_dir, "score_requests"), latest_card_features(spark, base_dir, feats), fitted)
     out.write.mode("overwrite").parquet(f"{folder}/scores")
     return spark.read.parquet(f"{folder}/scores")

@@ -31,3 +31,15 @@ def test_confusion_and_f1_on_made_up_predictions(spark):
     assert cm == {(0, 0): 3, (0, 1): 0, (1, 0): 1, (1, 1): 0}
     f = metrics.f1_scores(df).first()
     assert abs(f.f1_class0 - 6 / 7) < 1e-12 and f.f1_class1 == 0.0 and abs(f.macro_f1 - 3 / 7) < 1e-12
+
+
+def test_scoring_with_a_saved_model(spark, data_root, scratch):
+    from cardsight.plans.common import raw
+    d = f"{data_root}/sf0.01"
+    fitted, _ = training_jobs.fit_and_save(spark, d, scratch)
+    got = training_jobs.batch_scoring(spark, d, model_path=f"{scratch}/fraud_model").toPandas()
+    expected = training_jobs.score_requests(raw(spark, d, "score_requests"),
+                                            training_jobs.latest_card_features(spark, d), fitted).toPandas()
+    assert len(got) == len(expected) and got["request_id"].is_unique
+    merged = got.merge(expected, on="request_id", suffixes=("", "_e"))
+    assert (merged["prediction"].fillna(-1) == merged["prediction_e"].fillna(-1)).all()
