@@ -17,11 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsight.operators.transforms import class_weights
+from cardsight.operators.views import FeatureView
 
+# The fraud model's view: transaction features of the card at the label time and
+# the card type from its profile, used for training and scoring alike.
+FRAUD_VIEW = FeatureView(name="fraud_transactions", version=1,
+                         features=("amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1"),
+                         dimension_cols=("cc_type",))
 NUMERIC_INPUTS = ["amount", "loc_delta_t_minus_1", "time_delta_t_minus_1"]
 CATEGORICAL_INPUTS = ["country", "cc_type"]
-MODEL_INPUTS = ["amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1", "cc_type"]
-LABEL = "fraud_label"
+MODEL_INPUTS = FRAUD_VIEW.columns
+LABEL = FRAUD_VIEW.label
 
 
 def model_input(df: DataFrame, with_label: bool = True, extra: list[str] | None = None) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsight.operators import asof, enrich, metrics, model, splits, transforms
+from cardsight.operators.model import FRAUD_VIEW
 from cardsight.plans.common import dedup_labels, features, raw, stage, staged_features
 from cardsight.session import run_folder
 
-TRAINING_COLUMNS = ["cc_num", "datetime", "fraud_label", "amount", "country", "loc_delta_t_minus_1",
-                    "time_delta_t_minus_1", "cc_type"]
-VIEW_FEATURES = ["amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1"]
+TRAINING_COLUMNS = ["cc_num", "datetime", "fraud_label", *FRAUD_VIEW.columns]
 
 # Half-open UTC event-time ranges for the time-range split.
 TIME_RANGES = [("train", "2024-06-01 00:00:00", "2024-10-01 00:00:00"),
@@ -26,15 +25,14 @@ def training_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_labels(raw(spark, base_dir, "fraud_labels"), require_label=True)
 
 
-def feature_view(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
+def feature_view(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None,
+                 start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
     """Point-in-time training rows without a split: each labelled event with the
     newest transaction features of its card at or before the label time, and the
-    card's type from its profile."""
-    feats = (feature_rows if feature_rows is not None else staged_features(spark, base_dir, "feature_view")).select(
-        "cc_num", "datetime", "tid", *VIEW_FEATURES)
-    rows = asof.point_in_time_join(training_labels(spark, base_dir), feats, VIEW_FEATURES,
-                                   dimension=raw(spark, base_dir, "card_profiles"), dimension_cols=["cc_type"])
-    return rows.select(*TRAINING_COLUMNS)
+    card's type from its profile (the fraud view's training rows)."""
+    feats = feature_rows if feature_rows is not None else staged_features(spark, base_dir, "feature_view")
+    return FRAUD_VIEW.training_rows(training_labels(spark, base_dir), feats, raw(spark, base_dir, "card_profiles"),
+                                    start_ms, end_ms).select(*TRAINING_COLUMNS)
 
 
 def training_rows(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
@@ -87,9 +85,7 @@ def feature_view_filter(spark: SparkSession, base_dir: str, start_ms: int = 1722
                         end_ms: int = 1725148800000) -> DataFrame:
     """Training rows whose label time lies in [start, end) (Unix ms), filtered after
     the as-of join so features may come from before the range."""
-    rows = feature_view(spark, base_dir)
-    ms = F.unix_millis("datetime")
-    return rows.where((ms >= F.lit(int(start_ms))) & (ms < F.lit(int(end_ms))))
+    return feature_view(spark, base_dir, start_ms=start_ms, end_ms=end_ms)
 
 
 def model_input_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,11 +187,9 @@ def batch_predict(spark: SparkSession, base_dir: str, model_path: str | None = N
 
 
 def latest_card_features(spark: SparkSession, base_dir: str, feature_rows: DataFrame | None = None) -> DataFrame:
-    """Per card, its latest transaction feature row's model inputs and cc_type."""
+    """Per card, its current model inputs: the fraud view's serving rows."""
     f = feature_rows if feature_rows is not None else features(spark, base_dir)
-    latest = asof.latest_per_key(f.select(
-        "cc_num", "datetime", "tid", "amount", "country", "loc_delta_t_minus_1", "time_delta_t_minus_1"))
-    return enrich.join_profiles(latest, raw(spark, base_dir, "card_profiles"), ["cc_type"]).drop("datetime", "tid")
+    return FRAUD_VIEW.serving_rows(f, raw(spark, base_dir, "card_profiles"))
 
 
 def score_requests(requests: DataFrame, latest: DataFrame, fitted: PipelineModel) -> DataFrame:

@@ -43,3 +43,12 @@ def test_scoring_with_a_saved_model(spark, data_root, scratch):
     assert len(got) == len(expected) and got["request_id"].is_unique
     merged = got.merge(expected, on="request_id", suffixes=("", "_e"))
     assert (merged["prediction"].fillna(-1) == merged["prediction_e"].fillna(-1)).all()
+
+
+def test_training_and_serving_rows_share_the_view(spark, data_root):
+    from cardsight.operators.model import FRAUD_VIEW, MODEL_INPUTS
+    d = f"{data_root}/sf0.001"
+    train = model.model_input(training_jobs.training_rows(spark, d), with_label=False)
+    serve = model.model_input(training_jobs.latest_card_features(spark, d), with_label=False)
+    assert train.columns == serve.columns == MODEL_INPUTS == FRAUD_VIEW.columns
+    assert train.schema == serve.schema
