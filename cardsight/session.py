@@ -53,9 +53,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Root of the feature store: cardsight.store.root, else a folder in the checkpoint dir."""
+    """Root of the feature store: cardsight.store.root, else a folder in the shared
+    checkpoint folder, else one in the session's warehouse folder."""
     root = spark.conf.get(STORE_ROOT_CONF, None)
-    return (root or f"{checkpoint_dir(spark)}/cardsight-store").rstrip("/")
+    if root:
+        return root.rstrip("/")
+    try:
+        return f"{checkpoint_dir(spark)}/cardsight-store"
+    except RuntimeError:
+        return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cardsight-store"
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
