@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsight.schemas import (
-    RAW_TRANSACTION_COLUMNS, PROFILE_FEATURE_COLUMNS, TRANSACTION_FEATURE_COLUMNS,
-)
+from cardsight.schemas import PROFILE_FEATURE_COLUMNS, RAW_TRANSACTION_COLUMNS
 
 # Merchant country assumed when a transaction carries none.
 DEFAULT_COUNTRY = "US"
@@ -24,12 +22,6 @@ def keyed_events(df: DataFrame, key: str = "cc_num", time_col: str = "datetime")
     return df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
 
 
-def collapse_copies(df: DataFrame) -> DataFrame:
-    """Collapse exact repeated rows. A hash aggregate over all columns, combined
-    map-side, so even a huge group of copies never reaches one task whole."""
-    return df.distinct()
-
-
 def fill_defaults(df: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Missing merchant country becomes the default country; other text is kept as given."""
     return df.fillna({"country": country})
@@ -56,10 +48,6 @@ def select_transaction_features(features: DataFrame) -> DataFrame:
     return features.select(*SELECTED_TRANSACTION_FEATURES)
 
 
-def transaction_feature_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TRANSACTION_FEATURE_COLUMNS)
-
-
 def split_labels(labelled: DataFrame, label_col: str = "fraud_label") -> tuple[DataFrame, DataFrame]:
     """Split labelled transactions into unlabelled transactions and a
     (tid, cc_num, fraud_label, datetime) label table."""
@@ -67,10 +55,14 @@ def split_labels(labelled: DataFrame, label_col: str = "fraud_label") -> tuple[D
     return labelled.drop(label_col), labels
 
 
-def union_transactions(purchases: DataFrame, withdrawal_batches: DataFrame) -> DataFrame:
-    """Purchases plus one row per element of every nested withdrawal list, with the
-    batch's card number. Duplicates are all kept; null or empty lists add nothing."""
-    flat = (withdrawal_batches
-            .select("cc_num", F.inline("withdrawals"))
+def flatten_withdrawals(withdrawal_batches: DataFrame) -> DataFrame:
+    """One raw transaction row per element of every nested withdrawal list, with the
+    batch's card number; repeated elements are all kept, null or empty lists add
+    nothing. `inline` runs in the scan's task: no shuffle."""
+    return (withdrawal_batches.select("cc_num", F.inline("withdrawals"))
             .select(*RAW_TRANSACTION_COLUMNS))
-    return purchases.select(*RAW_TRANSACTION_COLUMNS).unionByName(flat)
+
+
+def union_transactions(purchases: DataFrame, withdrawal_batches: DataFrame) -> DataFrame:
+    """Purchases plus the flattened withdrawals, duplicates kept."""
+    return purchases.select(*RAW_TRANSACTION_COLUMNS).unionByName(flatten_withdrawals(withdrawal_batches))

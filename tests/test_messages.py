@@ -71,3 +71,14 @@ def test_card_issue_typing(spark):
     assert out[1][0] is None and out[1][2] is None and out[1][4]
     assert out[2] == (4100000000000002, "mastercard", dt.datetime(2027, 3, 1), None, False)
     assert out[3][4]
+
+
+def test_csv_ingest_reads_under_the_declared_schema(spark, data_root, scratch):
+    from cardsight.sources.tables import read_csv, read_raw
+    d = f"{data_root}/sf0.001"
+    txns = read_raw(spark, d, "card_txns")
+    (txns.write.option("header", "true").option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(f"{scratch}/csv"))
+    back = read_csv(spark, f"{scratch}/csv", "card_txns")
+    assert back.schema == txns.schema
+    assert back.exceptAll(txns).count() == 0 and txns.exceptAll(back).count() == 0
