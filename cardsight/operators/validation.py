@@ -138,32 +138,25 @@ def suggest_checks(df: DataFrame, suite: str = "suggested") -> DataFrame:
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
     aggs = [F.count(F.lit(1)).alias("_n")]
     for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"nulls_{c}"))
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"nulls_{c}"), F.count(c).alias(f"values_{c}"),
+                 F.count_distinct(c).alias(f"distinct_{c}")]
     for c in doubles:
         aggs += [F.min(c).alias(f"min_{c}"), exact_mean(F.col(c)).alias(f"mean_{c}")]
+    # One aggregate pass: a column is unique when its non-null values are all distinct.
     stats = df.agg(*aggs)
     rows = []
     for c in df.columns:
+        none = (_lit_double(None).alias("min_value"), _lit_double(None).alias("max_value"))
         rows.append(F.when(F.col(f"nulls_{c}") == 0, F.struct(
-            F.lit("values_not_null").alias("expectation"), F.lit(c).alias("column_name"),
-            _lit_double(None).alias("min_value"), _lit_double(None).alias("max_value"))))
+            F.lit("values_not_null").alias("expectation"), F.lit(c).alias("column_name"), *none)))
+        rows.append(F.when(F.col(f"values_{c}") == F.col(f"distinct_{c}"), F.struct(
+            F.lit("values_unique").alias("expectation"), F.lit(c).alias("column_name"), *none)))
     for c in doubles:
         for kind, m in (("min_between", f"min_{c}"), ("mean_between", f"mean_{c}")):
             rows.append(F.when(F.col(m).isNotNull(), F.struct(
                 F.lit(kind).alias("expectation"), F.lit(c).alias("column_name"),
                 F.col(m).alias("min_value"), F.col(m).alias("max_value"))))
-    fused = stats.select(F.explode(F.array(*rows)).alias("s")).where(F.col("s").isNotNull()).select("s.*")
-    uniques = []
-    for c in df.columns:
-        rep = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_c"))
-               .agg(F.coalesce(F.max("_c"), F.lit(0)).alias("_mx")))
-        uniques.append(rep.where(F.col("_mx") <= 1).select(
-            F.lit("values_unique").alias("expectation"), F.lit(c).alias("column_name"),
-            _lit_double(None).alias("min_value"), _lit_double(None).alias("max_value")))
-    out = fused
-    for u in uniques:
-        out = out.unionByName(u)
-    return out
+    return stats.select(F.explode(F.array(*rows)).alias("s")).where(F.col("s").isNotNull()).select("s.*")
 
 
 def checks_from_suggestions(suggestions: DataFrame, suite: str = "suggested") -> list[Check]:
