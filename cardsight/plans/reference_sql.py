@@ -165,8 +165,8 @@ HAVERSINE_DISTANCE_SQL = f"SELECT tid, {_hav('latitude', 'longitude', '39.0', '-
 
 COORDINATES_TO_RADIANS_SQL = "SELECT tid, radians(latitude) AS latitude_rad, radians(longitude) AS longitude_rad FROM card_txns"
 
-FROM_EPOCH_MILLIS_SQL = """SELECT msg_offset, epoch_ms(published_at) AS published_ms,
-  to_timestamp(floor(epoch_ms(published_at) / 1000)) AT TIME ZONE 'UTC' AS published_second FROM txn_messages"""
+FROM_EPOCH_MILLIS_SQL = """SELECT msg_offset, CAST(floor(epoch_us(published_at) / 1000) AS BIGINT) AS published_ms,
+  to_timestamp(floor(epoch_us(published_at) / 1000000)) AT TIME ZONE 'UTC' AS published_second FROM txn_messages"""
 
 TRANSACTION_ID_SQL = f"""SELECT tid, md5(strftime(datetime, '%Y-%m-%d %H:%M:%S') || CAST(cc_num AS VARCHAR)
   || printf('%.2f', amount)) AS computed_tid FROM {TXNS}"""

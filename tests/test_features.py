@@ -186,3 +186,13 @@ def test_flood_of_copies_on_one_card(spark, golden):
     base = transaction_features(txns, profiles, max_rows=2_000_000).orderBy("tid").collect()
     split = transaction_features(many, profiles, max_rows=20).orderBy("tid").collect()
     assert base == split
+
+
+def test_positions_dense_on_a_larger_table(spark, data_root):
+    """Enough rows for the sorted ranges to be grouped into tasks at run time."""
+    from cardsight.operators.ordering import number_in_order
+    t = spark.read.schema(RAW_TRANSACTION).parquet(f"{data_root}/sf0.1/card_txns.parquet")
+    out = number_in_order(t, [F.asc_nulls_last("datetime"), F.asc_nulls_last("cc_num"), F.asc_nulls_last("tid")])
+    stats = out.agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("lo"), F.max("position").alias("hi"),
+                    F.count_distinct("position").alias("d")).first()
+    assert stats.n == t.count() == stats.hi == stats.d and stats.lo == 1
