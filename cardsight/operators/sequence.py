@@ -110,9 +110,10 @@ def time_shift(prepared: DataFrame, shift: int, max_rows: int | None = None) ->
         before=shift, after=shift, first_per_time=True, max_rows=max_rows)
 
 
-def activity_level(rows: DataFrame, n: int, max_rows: int | None = None) -> DataFrame:
+def activity_level(rows: DataFrame, n: int, max_rows: int | None = None, hot: DataFrame | None = None,
+                   keep_part: bool = False) -> DataFrame:
     """Location and time deltas to the row `n` places earlier on rows that are not
     deduplicated (repeats kept), plus event time as epoch milliseconds."""
     out = keyed_sequence(rows, lambda w: delta_columns(w, n, "previous", interval_arithmetic=True),
-                         before=n, after=0, first_per_time=False, max_rows=max_rows)
+                         before=n, after=0, first_per_time=False, max_rows=max_rows, hot=hot, keep_part=keep_part)
     return out.withColumn("datetime_ms", to_epoch_millis(TIME))

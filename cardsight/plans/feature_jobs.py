@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsight.functions.timecols import year_month
 from cardsight.operators import asof, enrich, prepare, rolling, sequence, validation
+from cardsight.operators.hotkeys import PART, dimension_for_parts, hot_keys, max_rows_per_key
 from cardsight.plans.common import (
     LABELS_TABLE, PROFILE_TABLE, TRANSACTIONS_TABLE, dedup_labels, features, raw,
 )
@@ -105,8 +106,13 @@ def sequence_deltas_next_row(spark: SparkSession, base_dir: str) -> DataFrame:
 def activity_level(spark: SparkSession, base_dir: str, n: int = 1) -> DataFrame:
     """Deltas to the row n places earlier on non-deduplicated rows, with epoch ms."""
     rows = prepare.keyed_events(raw(spark, base_dir, "card_txns").select(*RAW_TRANSACTION_COLUMNS))
-    seq = sequence.activity_level(rows, n)
-    out = enrich.add_age_and_expiry(seq, raw(spark, base_dir, "card_profiles"))
+    max_rows = max_rows_per_key(spark)
+    hot = hot_keys(rows, "cc_num", "datetime", max_rows)
+    seq = sequence.activity_level(rows, n, max_rows=max_rows, hot=hot, keep_part=True)
+    # Profile dates join on (card, piece), reusing the window's partitioning.
+    dates = dimension_for_parts(raw(spark, base_dir, "card_profiles").select(
+        "cc_num", "birthdate", "cc_expiration_date"), hot, "cc_num", max_rows)
+    out = enrich.age_and_expiry(seq.join(dates, ["cc_num", PART], "left").drop(PART))
     return out.select("tid", "datetime_ms", "cc_num", "category", "amount", "country",
                       "age_at_transaction", "days_until_card_expires",
                       f"loc_delta_t_minus_{n}", f"time_delta_t_minus_{n}")
