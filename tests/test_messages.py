@@ -82,3 +82,15 @@ def test_csv_ingest_reads_under_the_declared_schema(spark, data_root, scratch):
     back = read_csv(spark, f"{scratch}/csv", "card_txns")
     assert back.schema == txns.schema
     assert back.exceptAll(txns).count() == 0 and txns.exceptAll(back).count() == 0
+
+
+def test_publish_as_text_topic_folder(spark, scratch):
+    from cardsight.sources.messages import publish_messages
+    # Made-up transaction.
+    txns = spark.createDataFrame([("t1", dt.datetime(2024, 6, 1, 1, 2, 3), 4100000000000001, "fuel", 1.5, 1.0,
+                                   2.0, "x", "US")], RAW_TRANSACTION)
+    publish_messages(encode_messages(txns), fmt="text", path=f"{scratch}/topic")
+    back = spark.read.text(f"{scratch}/topic").select(F.encode("value", "UTF-8").alias("value"),
+                                                      F.lit(7).cast("long").alias("msg_offset"))
+    row = decode_messages(back).first()
+    assert (row.tid, row.cc_num, row.amount, row.datetime) == ("t1", 4100000000000001, 1.5, dt.datetime(2024, 6, 1, 1, 2, 3))

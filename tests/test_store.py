@@ -87,3 +87,11 @@ def test_partition_derived_from_identity(spark, scratch):
     store.delete(spec, ids)
     store.delete(spec, ids)
     assert content(store) == [(1, feb, 20.0, "2024-2"), (2, feb, 3.0, "2024-2")]
+
+
+def test_update_description_keeps_the_rows(spark, scratch):
+    store = FeatureStore(spark, scratch)
+    store.upsert(SPEC, rows(spark, [(1, ts(1), 1.0, "a")]))
+    new = store.update_description(SPEC, "v", "a new meaning")
+    assert store.spec("t", 1).column_descriptions["v"] == "a new meaning" == new.column_descriptions["v"]
+    assert content(store) == [(1, ts(1), 1.0, "a")]
