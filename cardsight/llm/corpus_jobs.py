@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsight.llm import secret_scan
+from cardsight.llm import byte_bpe, hash_forest, secret_scan, source_mixing, token_shards, warc
 from cardsight.llm.tables import read_corpus
-
-
-def _spans_text(spans):
-    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+from cardsight.session import run_folder
 
 
 def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,3 +19,44 @@ def secret_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")),
         F.sha2(_spans_text(of("assign", "access", "hex")), 256).alias("base_sha256"),
         _spans_text(F.col("found")).alias("spans"))
+
+
+def _spans_text(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other vectors found for every vector whose id is divisible by 20."""
+    vectors = read_corpus(spark, base_dir, "embeddings")
+    return hash_forest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def token_shard_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token-id shards, read these back, and report each document's
+    place in the concatenated ids and a checksum of its own."""
+    path = f"{run_folder(spark, 'token_shards')}/shards"
+    token_shards.write_shards(read_corpus(spark, base_dir, "documents"), path, token_shards.default_tokenizer())
+    return token_shards.read_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archive_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read these back, and report each page's record."""
+    path = f"{run_folder(spark, 'warc')}/archives"
+    warc.write_archives(read_corpus(spark, base_dir, "pages"), path)
+    page = lambda urn: F.regexp_extract(urn, r"^urn:page:(-?\d+)$", 1).cast("long")
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document's text, decode the ids again, and report digests of both."""
+    docs = byte_bpe.encode_texts(read_corpus(spark, base_dir, "documents").select("doc_id", "text")).drop("text")
+    return docs.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(byte_bpe.decode_ids(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents mixed so that a source's share follows the square root of its size."""
+    return source_mixing.mix_sources(read_corpus(spark, base_dir, "documents"))
