@@ -1,9 +1,9 @@
 """Byte-level tokenizers that encode each distinct word once.
 
 Byte-level BPE never merges across the start of a run of white space that follows other
-text. Texts are therefore cut there into units - white space plus the text behind it - and
-the ids of each distinct unit are kept, so a tokenizer's slow path runs once per new word
-instead of once per occurrence. The result is that of encoding the whole text.
+text, nor between a letter and the punctuation behind it. Texts are therefore cut there into
+units, and the ids of each distinct unit are kept, so a tokenizer's slow path runs once per
+new word instead of once per occurrence. The result is that of encoding the whole text.
 """
 
 from __future__ import annotations
@@ -16,29 +16,35 @@ import numpy as np
 
 #: The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-_UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_UNIT = re.compile(f"[{WHITE_SPACE}]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[,.;:!?])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
 class UnitEncoder:
-    """Encodes texts to binary ids through `encode`, which turns units into their ids' bytes."""
+    """Encodes texts to binary ids through `encode`, which turns units into their ids' bytes.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = 500_000, longest: int = 64):
+    Units of up to `longest` characters are remembered while they keep coming: once
+    `remembered` of them are new, those not seen since the last such moment are forgotten."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], remembered: int = 300_000, longest: int = 64):
         self.encode, self.remembered, self.longest = encode, remembered, longest
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         texts_units = [_UNIT.findall(t) for t in texts]
-        units = set().union(*texts_units)
-        new = [u for u in units if u not in self.known]
-        if len(self.known) + len(new) > self.remembered:
-            self.known, new = {}, list(units)
-        known = self.known
+        units = set().union(*texts_units).difference(self.recent)
+        recent, older = self.recent, self.older
+        again = units.intersection(older)
+        recent.update(zip(again, map(older.__getitem__, again)))
+        new = list(units - again)
         for at in range(0, len(new), 10_000):
-            known.update(zip(new[at:at + 10_000], self.encode(new[at:at + 10_000])))
-        out = [b"".join(map(known.__getitem__, u)) for u in texts_units]
+            recent.update(zip(new[at:at + 10_000], self.encode(new[at:at + 10_000])))
+        out = [b"".join(map(recent.__getitem__, u)) for u in texts_units]
         for u in new:
             if len(u) > self.longest:
-                del known[u]
+                del recent[u]
+        if len(recent) > self.remembered:
+            self.recent, self.older = {}, recent
         return out
 
 
