@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsight.llm import byte_bpe, hash_forest, secret_scan, source_mixing, token_shards, warc
+from cardsight.llm import byte_bpe, hash_forest, secret_scan, shingle_join, source_mixing, token_shards, warc
 from cardsight.llm.tables import read_corpus
 from cardsight.session import run_folder
 
@@ -60,3 +60,8 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents mixed so that a source's share follows the square root of its size."""
     return source_mixing.mix_sources(read_corpus(spark, base_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of shingles and its group of near duplicates."""
+    return shingle_join.near_duplicates(read_corpus(spark, base_dir, "documents"))
