@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsight.llm import byte_bpe, hash_forest, secret_scan, shingle_join, source_mixing, token_shards, warc
+from cardsight.llm import byte_bpe, hash_forest, keyword_search, language_id, quality, secret_scan, shingle_join, source_mixing, token_shards, warc
 from cardsight.llm.tables import read_corpus
 from cardsight.session import run_folder
 
@@ -65,3 +65,39 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's number of shingles and its group of near duplicates."""
     return shingle_join.near_duplicates(read_corpus(spark, base_dir, "documents"))
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, told by their id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's predicted language, by a network that learned from three quarters of them."""
+    docs = read_corpus(spark, base_dir, "documents")
+    model = language_id.train(docs.where(~_held_out()))
+    return (docs.select("doc_id", _held_out().alias("held_out"), language_id.language(model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+#: Documents below this quality score are rejected.
+QUALITY_THRESHOLD = 0.7
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality score, by a model that learned from three quarters of the labels."""
+    docs, labels = read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels")
+    model = quality.train(docs, labels.where(~_held_out()))
+    return (docs.select("doc_id", _held_out().alias("held_out"), quality.quality_score(model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int")))
+
+
+def similar_by_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 best other documents by BM25 for every document whose id is divisible by 20,
+    asked by the most telling words of its whole text."""
+    docs = read_corpus(spark, base_dir, "documents")
+    path = f"{run_folder(spark, 'keyword_search')}/index"
+    keyword_search.write_index(docs, path)
+    index = keyword_search.Index.open(spark, path)
+    words = index.weigh(keyword_search.word_counts(docs.where("doc_id % 20 = 0")))
+    return index.search(keyword_search.distinctive(words), with_self=False)

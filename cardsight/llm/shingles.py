@@ -16,10 +16,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ h >> np.uint64(33)
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[str | None], letters: bytes = _LOWER) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of all texts, and for each text the index of its first word
-    (with one more at the end). A to Z count as a to z; words end at ASCII white space."""
-    data = [(t or "").encode("utf-8", "surrogatepass").translate(_LOWER) for t in texts]
+    (with one more at the end). Each byte is first replaced by `letters`, which by default
+    turns A to Z into a to z; words end at ASCII white space."""
+    data = [(t or "").encode("utf-8", "surrogatepass").translate(letters) for t in texts]
     joined = np.frombuffer(b" ".join(data), np.uint8)
     inside = np.flatnonzero((joined != 32) & ((joined < 9) | (joined > 13)))
     ends = np.cumsum([len(d) + 1 for d in data])
