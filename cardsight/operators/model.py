@@ -37,15 +37,18 @@ def model_input(df: DataFrame, with_label: bool = True, extra: list[str] | None
     return df.select(*cols)
 
 
-def build_pipeline(seed: int = 42) -> Pipeline:
+def build_pipeline(train: DataFrame, seed: int = 42) -> Pipeline:
+    """The stages, with the encoders fitted on `train` first: the trees need a bin for each
+    category, however many there are, and one for those not seen in training."""
     fill = SQLTransformer(statement="SELECT *, " + ", ".join(
         f"coalesce(CAST({c} AS DOUBLE), 0D) AS _f_{c}" for c in NUMERIC_INPUTS) + " FROM __THIS__")
     codes = StringIndexer(inputCols=CATEGORICAL_INPUTS, outputCols=[f"_c_{c}" for c in CATEGORICAL_INPUTS],
-                          stringOrderType="alphabetAsc", handleInvalid="keep")
+                          stringOrderType="alphabetAsc", handleInvalid="keep").fit(train)
+    bins = max(64, *(len(labels) + 1 for labels in codes.labelsArray))
     assemble = VectorAssembler(inputCols=[f"_f_{c}" for c in NUMERIC_INPUTS] + [f"_c_{c}" for c in CATEGORICAL_INPUTS],
                                outputCol="_features")
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
-                        predictionCol="_prediction", seed=seed, maxBins=64)
+                        predictionCol="_prediction", seed=seed, maxBins=bins)
     gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw")
     return Pipeline(stages=[fill, codes, assemble, gbt])
 
@@ -58,7 +61,7 @@ def fit(train: DataFrame, seed: int = 42) -> PipelineModel:
     weights = class_weights(rows, LABEL).select(LABEL, F.col("weight").alias("_weight"))
     data = (rows.join(F.broadcast(weights), LABEL)
             .withColumn("_label", F.col(LABEL).cast("double")))
-    return build_pipeline(seed).fit(data)
+    return build_pipeline(data, seed).fit(data)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ unexpected rows (rows holding a repeated non-null value; null rows).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsight.session import small_frame
+
 EXPECTATIONS = ("values_unique", "values_not_null", "min_between", "mean_between")
 
 REPORT_COLUMNS = ["check_id", "suite", "expectation", "column_name", "success",
@@ -46,12 +49,37 @@ def load_checks(check_specs: DataFrame, suite: str | None = None) -> list[Check]
     return out
 
 
-def exact_mean(col: Column) -> Column:
-    """Mean of the non-null values summed as decimals, so that it does not depend on
-    the order in which partial sums meet (a double sum does, in its last bits): a
-    mean check pinned to an observed mean passes again on the same table. Values
-    beyond 10^27 in magnitude do not fit and are left out."""
-    return F.avg(col.try_cast("decimal(38,10)")).cast("double")
+def aggregate_with_means(df: DataFrame, aggregates: list[Column], means: dict[str, Column]) -> DataFrame:
+    """One row with the aggregates and, under their names, the means of double columns.
+
+    Values are summed as decimals, so that a mean does not depend on the order in which
+    partial sums meet (a double sum does, in its last bits): a mean check pinned to an
+    observed mean passes again on the same table. NaN is left out; an infinite value makes
+    the mean what double arithmetic gives. The decimals hold columns whose largest magnitude
+    is ordinary; any other column is read again, scaled by a power of two that fits it."""
+    size = lambda x: F.max(F.when(~F.isnan(x), F.abs(x)))
+    mean = lambda x: F.avg(x.try_cast("decimal(28,18)")).cast("double")
+    row = df.agg(*aggregates, *(mean(x).alias(name) for name, x in means.items()),
+                 *(size(x).alias(f"_size_{name}") for name, x in means.items()))
+    first = row.first().asDict()
+    rescaled = {}
+    for name, x in means.items():
+        largest = first.pop(f"_size_{name}")
+        if largest is None or largest == 0 or 0.1 <= largest < 1e10:
+            continue
+        if math.isinf(largest):
+            rescaled[name] = F.avg(F.when(~F.isnan(x), x))
+        else:
+            # Within [-1, 1]; two steps, as the factor itself may exceed what a double holds.
+            half = math.frexp(largest)[1] // 2
+            rest = math.frexp(largest)[1] - half
+            scaled = x * F.lit(2.0 ** -half) * F.lit(2.0 ** -rest)
+            rescaled[name] = F.avg(scaled.try_cast("decimal(28,27)")).cast("double") * F.lit(2.0 ** half) * F.lit(2.0 ** rest)
+    if rescaled:
+        first |= df.agg(*(m.alias(name) for name, m in rescaled.items())).first().asDict()
+    kept = [f for f in row.schema.fields if f.name in first]
+    return small_frame(df.sparkSession, [tuple(first[f.name] for f in kept)],
+                       ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept))
 
 
 def _lit_double(v) -> Column:
@@ -83,7 +111,7 @@ def validate(df: DataFrame, checks: list[Check]) -> DataFrame:
     pieces: list[DataFrame] = []
     fused = [c for c in checks if c.expectation != "values_unique"]
     if fused:
-        aggs = [F.count(F.lit(1)).alias("_n")]
+        aggs, means = [F.count(F.lit(1)).alias("_n")], {}
         for i, c in enumerate(fused):
             col = F.col(c.column_name)
             if c.expectation == "values_not_null":
@@ -91,7 +119,7 @@ def validate(df: DataFrame, checks: list[Check]) -> DataFrame:
             elif c.expectation == "min_between":
                 aggs.append(F.min(col.try_cast("double")).alias(f"_m{i}"))
             else:
-                aggs.append(exact_mean(col.try_cast("double")).alias(f"_m{i}"))
+                means[f"_m{i}"] = col.try_cast("double")
         rows = []
         for i, c in enumerate(fused):
             m = F.col(f"_m{i}")
@@ -99,7 +127,7 @@ def validate(df: DataFrame, checks: list[Check]) -> DataFrame:
                 rows.append(_report_row(c, m == 0, F.lit(None), F.col("_n"), m))
             else:
                 rows.append(_report_row(c, _within(m, c.min_value, c.max_value), m, F.col("_n"), F.lit(None)))
-        pieces.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+        pieces.append(aggregate_with_means(df, aggs, means).select(F.inline(F.array(*rows))))
     for c in checks:
         if c.expectation != "values_unique":
             continue
@@ -110,7 +138,6 @@ def validate(df: DataFrame, checks: list[Check]) -> DataFrame:
         pieces.append(summary.select(F.inline(F.array(
             _report_row(c, F.col("_u") == 0, F.lit(None), F.col("_n"), F.col("_u"))))))
     if not pieces:
-        from cardsight.session import small_frame
         return small_frame(spark, [], "check_id long, suite string, expectation string, column_name string, "
                                       "success boolean, observed_value double, element_count long, "
                                       "unexpected_count long")
@@ -140,8 +167,8 @@ def suggest_checks(df: DataFrame, suite: str = "suggested") -> DataFrame:
     for c in df.columns:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"nulls_{c}"))
     for c in doubles:
-        aggs += [F.min(c).alias(f"min_{c}"), exact_mean(F.col(c)).alias(f"mean_{c}")]
-    stats = df.agg(*aggs)
+        aggs.append(F.min(c).alias(f"min_{c}"))
+    stats = aggregate_with_means(df, aggs, {f"mean_{c}": F.col(c) for c in doubles})
     rows = []
     for c in df.columns:
         rows.append(F.when(F.col(f"nulls_{c}") == 0, F.struct(

@@ -32,17 +32,17 @@ class FeatureView:
                       start_ms: int | None = None, end_ms: int | None = None) -> DataFrame:
         """Each label row with the newest feature row of its key at or before the
         label time (point in time, never a later row) and the dimension columns of
-        its key; optionally only labels with time in [start_ms, end_ms), filtered
-        after the join so features may come from before the range."""
+        its key; optionally only labels with time in [start_ms, end_ms), whose features
+        may come from before the range."""
         feats = feature_table.select(self.key, self.time, self.tie_break, *self.features)
+        if start_ms is not None:
+            labels = labels.where(F.unix_millis(self.time) >= F.lit(int(start_ms)))
+        if end_ms is not None:
+            labels = labels.where(F.unix_millis(self.time) < F.lit(int(end_ms)))
         rows = asof.point_in_time_join(
             labels, feats, list(self.features), key=self.key, label_time=self.time, feature_time=self.time,
             tie_break=self.tie_break, dimension=dimension if self.dimension_cols else None,
             dimension_cols=list(self.dimension_cols) or None)
-        if start_ms is not None:
-            rows = rows.where(F.unix_millis(self.time) >= F.lit(int(start_ms)))
-        if end_ms is not None:
-            rows = rows.where(F.unix_millis(self.time) < F.lit(int(end_ms)))
         return rows.select(self.key, self.time, self.label, *self.columns)
 
     def serving_rows(self, feature_table: DataFrame, dimension: DataFrame | None = None) -> DataFrame:

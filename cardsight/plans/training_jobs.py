@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import types as T
 from cardsight.operators import asof, enrich, metrics, model, splits, transforms
 from cardsight.operators.model import FRAUD_VIEW
 from cardsight.plans.common import dedup_labels, features, raw, stage, staged_features
-from cardsight.session import run_folder
+from cardsight.session import path_exists, run_folder, store_root
+from cardsight.sources.csv_export import read_exact_csv, write_exact_csv
 
 TRAINING_COLUMNS = ["cc_num", "datetime", "fraud_label", *FRAUD_VIEW.columns]
 
@@ -61,13 +64,9 @@ def training_dataset_export(spark: SparkSession, base_dir: str, version: int = 1
     if files_per_split:
         rows = rows.coalesce(int(files_per_split))
     folder = f"{run_folder(spark, 'training_dataset_export')}/training_dataset_v{version}"
-    csv_options = {"header": "true", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-                   "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                   "emptyValue": "\"\"", "nullValue": ""}
-    rows.write.mode("overwrite").options(**csv_options).partitionBy("split").csv(folder)
+    write_exact_csv(rows, folder, partition_by="split")
     schema = T.StructType([f for f in rows.schema.fields if f.name != "split"] + [T.StructField("split", T.StringType())])
-    back = (spark.read.schema(schema).options(**csv_options).option("emptyValue", "").csv(folder))
-    return back.select(*TRAINING_COLUMNS, "split")
+    return read_exact_csv(spark, folder, schema).select(*TRAINING_COLUMNS, "split")
 
 
 def point_in_time_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,23 +135,31 @@ def split_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return splits.split_boundaries(raw(spark, base_dir, "fraud_labels"))
 
 
+def fraud_model_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the fraud model trained on the tables in `base_dir` is saved, for every job that
+    scores with it."""
+    tables = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{store_root(spark)}/models/fraud/{tables}"
+
+
 def saved_model(spark: SparkSession, base_dir: str, folder: str, model_path: str | None = None,
                 feature_rows: DataFrame | None = None) -> PipelineModel:
-    """The model to score with: the one saved at `model_path` (e.g. by
-    fraud_model_training, under its run folder as fraud_model), else one fitted
-    and saved now under `folder`."""
-    if model_path:
-        return PipelineModel.load(model_path)
+    """The model to score with: the one at `model_path`, by default the one that
+    fraud_model_training saved for these tables. If none was trained yet, it is now."""
+    path = model_path or fraud_model_path(spark, base_dir)
+    if model_path or path_exists(spark, f"{path}/stages"):
+        return PipelineModel.load(path)
     return fit_and_save(spark, base_dir, folder, feature_rows)[0]
 
 
-def fit_and_save(spark: SparkSession, base_dir: str, folder: str,
-                 feature_rows: DataFrame | None = None) -> tuple[PipelineModel, DataFrame]:
-    """Fit the classifier on the train split, save it with its encoders under
-    `folder`, and return the reloaded model with the (staged) training rows."""
+def fit_and_save(spark: SparkSession, base_dir: str, folder: str, feature_rows: DataFrame | None = None,
+                 model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit the classifier on the train split, save it with its encoders at `model_path` (by
+    default where the scoring jobs look for it), and return the reloaded model with the
+    training rows, staged under `folder`."""
     rows = stage(training_rows(spark, base_dir, feature_rows), f"{folder}/training_rows")
     fitted = model.fit(rows.where(F.col("split") == "train"))
-    path = f"{folder}/fraud_model"
+    path = model_path or fraud_model_path(spark, base_dir)
     fitted.write().overwrite().save(path)
     return PipelineModel.load(path), rows
 

@@ -54,14 +54,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def store_root(spark: SparkSession) -> str:
     """Root of the feature store: cardsight.store.root, else a folder in the shared
-    checkpoint folder, else one in the session's warehouse folder."""
+    checkpoint folder. Without either the jobs stop: a folder of one machine would
+    scatter a table over the executors' disks."""
     root = spark.conf.get(STORE_ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    try:
-        return f"{checkpoint_dir(spark)}/cardsight-store"
-    except RuntimeError:
-        return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cardsight-store"
+    return root.rstrip("/") if root else f"{checkpoint_dir(spark)}/cardsight-store"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a storage error is raised, not taken for absence."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run under a name of its own."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -1,8 +1,9 @@
 """Named, versioned feature tables stored as partitioned Parquet.
 
 A table lives at `<root>/<name>/v<version>/`, partitioned by its partition key,
-with its spec (keys, event time, descriptions) as one JSON line under `_spec/`,
-which partition discovery ignores. Column descriptions also travel in the Parquet
+with its spec (keys, event time, descriptions) as one JSON line in a folder of its
+own, `<root>/_specs/<name>/v<version>/`, so that no write to the data can touch it.
+Column descriptions also travel in the Parquet
 schema metadata. Writes are Spark writes; no transaction log is kept, so one
 writer per table is assumed.
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsight.session import small_frame
+from cardsight.session import path_exists, remove_own_folder, small_frame
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -80,25 +81,19 @@ class FeatureStore:
     def table_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{int(version)}"
 
+    def _spec_path(self, name: str, version: int) -> str:
+        return f"{self.root}/_specs/{name}/v{int(version)}"
+
     def _staging_path(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
     def exists(self, name: str, version: int) -> bool:
-        try:
-            self._read_spec(name, version)
-            return True
-        except TableNotFound:
-            return False
+        return path_exists(self.spark, self._spec_path(name, version))
 
     def _read_spec(self, name: str, version: int) -> tuple[TableSpec, T.StructType]:
-        path = f"{self.table_path(name, version)}/_spec"
-        try:
-            rows = self.spark.read.text(path).collect()
-        except Exception as exc:  # missing folder
-            raise TableNotFound(f"feature table {name} v{version} does not exist") from exc
-        if not rows:
+        if not self.exists(name, version):
             raise TableNotFound(f"feature table {name} v{version} does not exist")
-        doc = json.loads(rows[0][0])
+        doc = json.loads(self.spark.read.text(self._spec_path(name, version)).first()[0])
         spec = TableSpec(doc["name"], doc["version"], tuple(doc["primary_key"]), doc.get("event_time"),
                          doc.get("partition_key"), doc.get("description", ""), doc.get("column_descriptions", {}),
                          doc.get("partition_expr"))
@@ -110,7 +105,7 @@ class FeatureStore:
                "description": spec.description, "column_descriptions": spec.column_descriptions,
                "partition_expr": spec.partition_expr, "schema": schema.jsonValue()}
         (small_frame(self.spark, [(json.dumps(doc),)], "value string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.table_path(spec.name, spec.version)}/_spec"))
+         .write.mode("overwrite").text(self._spec_path(spec.name, spec.version)))
 
     def _describe(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         for c, text in spec.column_descriptions.items():
@@ -124,6 +119,10 @@ class FeatureStore:
             self._made_here.update(f"{base}/{_partition_dir(spec.partition_key, v)}" for v in values)
 
     def _write(self, spec: TableSpec, df: DataFrame, path: str, mode: str) -> None:
+        if spec.partition_key:
+            # A partition's rows come together first, so a task does not leave a file in every
+            # partition; adaptive execution splits large partitions over several tasks.
+            df = df.hint("rebalance", F.col(spec.partition_key))
         w = self._describe(spec, df).write.mode(mode)
         if spec.partition_key:
             w = w.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_key)
@@ -132,12 +131,13 @@ class FeatureStore:
     # -- reads ------------------------------------------------------------------
     def scan(self, name: str, version: int) -> DataFrame:
         """The table's rows under its declared schema, partition column included.
-        A name or version that was never written raises TableNotFound."""
+        A name or version that was never created raises TableNotFound; a created table
+        without rows is empty."""
         spec, schema = self._read_spec(name, version)
         path = self.table_path(name, version)
-        try:
+        if path_exists(self.spark, path):
             df = self.spark.read.schema(schema).parquet(path)
-        except Exception:
+        else:
             df = self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
         return df.select(*schema.fieldNames())
 
@@ -185,11 +185,14 @@ class FeatureStore:
                 written = self.spark.read.schema(df.schema).parquet(path)
                 self._record_partitions(spec, self._partition_values(written, spec.partition_key))
             return
-        if not staged:
-            folder = self._staging_path(spec.name) + "-incoming"
-            df.write.mode("overwrite").parquet(folder)
-            df = self.spark.read.schema(df.schema).parquet(folder)
+        if staged:
+            self._rewrite(spec, incoming=df, removed=df.select(*spec.identity))
+            return
+        folder = self._staging_path(spec.name) + "-incoming"
+        df.write.parquet(folder)
+        df = self.spark.read.schema(df.schema).parquet(folder)
         self._rewrite(spec, incoming=df, removed=df.select(*spec.identity))
+        remove_own_folder(self.spark, folder)
 
     def delete(self, spec: TableSpec, identities: DataFrame) -> None:
         """Remove rows whose identity is among `identities`; null parts match nothing,
@@ -206,8 +209,9 @@ class FeatureStore:
             if incoming is not None:
                 merged = merged.unionByName(incoming.select(*existing.columns))
             staging = self._staging_path(spec.name)
-            merged.write.mode("overwrite").parquet(staging)
+            merged.write.parquet(staging)
             self._write(spec, self.spark.read.schema(existing.schema).parquet(staging), path, "overwrite")
+            remove_own_folder(self.spark, staging)
             return
         if spec.partition_expr:
             hit = removed.select(F.expr(spec.partition_expr).alias(pk))
@@ -222,7 +226,7 @@ class FeatureStore:
         if incoming is not None:
             merged = merged.unionByName(incoming.select(*existing.columns))
         staging = self._staging_path(spec.name)
-        merged.write.mode("overwrite").partitionBy(pk).parquet(staging)
+        merged.hint("rebalance", F.col(pk)).write.partitionBy(pk).parquet(staging)
         staged = self.spark.read.schema(existing.schema).parquet(staging)
         kept = set(self._partition_values(staged, pk))
         self._record_partitions(spec, list(kept))
@@ -231,15 +235,14 @@ class FeatureStore:
         for value in touched:
             if value not in kept:
                 self._clear_partition(spec, value)
+        remove_own_folder(self.spark, staging)
 
     def _clear_partition(self, spec: TableSpec, value) -> None:
         """Remove a partition left without rows. A partition folder this store made
         in this session is deleted; an older one is overwritten with no rows."""
         part = f"{self.table_path(spec.name, spec.version)}/{_partition_dir(spec.partition_key, value)}"
         if part in self._made_here:
-            jvm = self.spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(part)
-            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            remove_own_folder(self.spark, part)
             self._made_here.discard(part)
         else:
             _, schema = self._read_spec(spec.name, spec.version)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsight.operators.validation import Check, validate
-from cardsight.session import small_frame
+from cardsight.session import remove_own_folder, small_frame
 from cardsight.sources.feature_store import FeatureStore, TableSpec
 
 HISTORY_TABLE = TableSpec(
@@ -30,12 +30,13 @@ def validated_insert(store: FeatureStore, spec: TableSpec, batch: DataFrame, che
     check succeeds, so a rejected batch writes nothing. The batch is staged once in
     the store, which cuts its lineage: validation and the write read the staged rows
     instead of recomputing the batch. The report (one row per check, with `written`)
-    is appended to the validation history and returned."""
+    goes to the validation history and is returned; validating again under the same
+    `insert_seq`, as a replayed micro-batch does, replaces its report."""
     if policy not in ("always", "strict"):
         raise ValueError("policy must be 'always' or 'strict'")
     spark = batch.sparkSession
     staging = store._staging_path(spec.name)
-    batch.write.mode("overwrite").parquet(staging)
+    batch.write.parquet(staging)
     staged = spark.read.schema(batch.schema).parquet(staging)
     rows = validate(staged, checks).collect()  # one row per check
     ok = all(r["success"] for r in rows)
@@ -51,7 +52,8 @@ def validated_insert(store: FeatureStore, spec: TableSpec, batch: DataFrame, che
         "table_name string, table_version int, insert_seq long, insert_label string, validated_at timestamp, "
         "check_id long, suite string, expectation string, column_name string, success boolean, "
         "observed_value double, element_count long, unexpected_count long, written boolean")
-    store.insert(HISTORY_TABLE, report)
+    store.upsert(HISTORY_TABLE, report)
+    remove_own_folder(spark, staging)
     return report
 
 

@@ -94,3 +94,15 @@ def test_publish_as_text_topic_folder(spark, scratch):
                                                       F.lit(7).cast("long").alias("msg_offset"))
     row = decode_messages(back).first()
     assert (row.tid, row.cc_num, row.amount, row.datetime) == ("t1", 4100000000000001, 1.5, dt.datetime(2024, 6, 1, 1, 2, 3))
+
+
+def test_payload_must_be_one_whole_object_in_valid_utf8(spark):
+    # Made-up payloads: bytes that are not UTF-8, text behind the object, two objects, a number as id.
+    payloads = [b'{"tid": "\xff\xfe"}', b'{"tid": "a"} xyz', b'{"tid": "a"}, {"tid": "b"}', b'{"tid": "a"}]', b'{"tid": "a"}}',
+                b'{"tid": "a"}, "y": 1', b' {"tid": "a"}\n', b'{"tid": 5, "city": true, "country": "US", "amount": 2}', None]
+    df = spark.createDataFrame([(i, dt.datetime(2024, 6, 1), p) for i, p in enumerate(payloads)], "msg_offset long, published_at timestamp, value binary")
+    out = {r.msg_offset: r for r in decode_messages(df).collect()}
+    assert [out[i].malformed for i in range(9)] == [True] * 6 + [False, False, True]
+    assert out[6].tid == "a" and all(out[i].tid is None for i in range(6))
+    assert (out[7].tid, out[7].city, out[7].country, out[7].amount) == (None, None, "US", 2.0)
+    assert all(r.bad_fields == 0 and (r.tid is None) == (r.msg_offset not in (6, 7)) for r in normalize_message_types(df).collect())

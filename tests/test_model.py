@@ -9,7 +9,7 @@ from cardsight.plans import training_jobs
 
 def test_model_beats_majority_and_reloads_identically(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
-    fitted, rows = training_jobs.fit_and_save(spark, d, scratch)
+    fitted, rows = training_jobs.fit_and_save(spark, d, scratch, model_path=f"{scratch}/fraud_model")
     test = rows.where(F.col("split") == "test")
     pred = model.predict(fitted, test)
     f1 = metrics.f1_scores(pred).first()["macro_f1"]
@@ -36,7 +36,7 @@ def test_confusion_and_f1_on_made_up_predictions(spark):
 def test_scoring_with_a_saved_model(spark, data_root, scratch):
     from cardsight.plans.common import raw
     d = f"{data_root}/sf0.01"
-    fitted, _ = training_jobs.fit_and_save(spark, d, scratch)
+    fitted, _ = training_jobs.fit_and_save(spark, d, scratch, model_path=f"{scratch}/fraud_model")
     got = training_jobs.batch_scoring(spark, d, model_path=f"{scratch}/fraud_model").toPandas()
     expected = training_jobs.score_requests(raw(spark, d, "score_requests"),
                                             training_jobs.latest_card_features(spark, d), fitted).toPandas()
@@ -52,3 +52,11 @@ def test_training_and_serving_rows_share_the_view(spark, data_root):
     serve = model.model_input(training_jobs.latest_card_features(spark, d), with_label=False)
     assert train.columns == serve.columns == MODEL_INPUTS == FRAUD_VIEW.columns
     assert train.schema == serve.schema
+
+
+def test_training_with_many_countries(spark):
+    # Made-up training rows with 300 different countries.
+    rows = [(float(i % 7), f"c{i % 300}", 0.1, 0.2, "credit", i % 2) for i in range(900)]
+    train = spark.createDataFrame(rows, "amount double, country string, loc_delta_t_minus_1 double, time_delta_t_minus_1 double, "
+                                        "cc_type string, fraud_label long")
+    assert model.predict(model.fit(train), train).count() == 900

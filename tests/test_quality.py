@@ -104,3 +104,13 @@ def test_split_labels_round_trip(spark):
     assert "fraud_label" not in unlabelled.columns and labels.columns == ["tid", "cc_num", "fraud_label", "datetime"]
     back = unlabelled.join(labels.drop("cc_num", "datetime"), "tid").select(*labelled.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, labelled.collect()))
+
+
+def test_means_of_any_magnitude(spark):
+    from cardsight.operators.validation import aggregate_with_means
+    columns = {"huge": [1e30, 1.0], "tiny": [1e-12, 3e-12], "usual": [0.1, 0.2], "largest": [1.7e308, 1.7e308],
+               "least": [5e-324, 5e-324], "none": [None, None], "zero": [0.0, -0.0], "odd": [float("nan"), 2.0]}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    got = aggregate_with_means(df, [], {c: F.col(c) for c in columns}).first().asDict()
+    want = {"huge": 5e29, "tiny": 2e-12, "usual": 0.15, "largest": 1.7e308, "least": 5e-324, "none": None, "zero": 0.0, "odd": 2.0}
+    assert all(got[c] == want[c] or abs(got[c] - want[c]) <= 1e-15 * abs(want[c]) for c in columns), got

@@ -95,3 +95,35 @@ def test_update_description_keeps_the_rows(spark, scratch):
     new = store.update_description(SPEC, "v", "a new meaning")
     assert store.spec("t", 1).column_descriptions["v"] == "a new meaning" == new.column_descriptions["v"]
     assert content(store) == [(1, ts(1), 1.0, "a")]
+
+
+def test_unpartitioned_upsert_keeps_spec_and_rows(spark, scratch):
+    spec = TableSpec(name="t", version=1, primary_key=("cc_num",))
+    for first in (1, 2, 3):  # a new store object each time, as in separate runs
+        FeatureStore(spark, scratch).upsert(spec, spark.createDataFrame([(first, "x"), (first + 1, "y")], "cc_num long, v string"))
+    assert content(FeatureStore(spark, scratch)) == [(1, "x"), (2, "x"), (3, "x"), (4, "y")]
+
+
+def test_partition_emptied_by_a_later_run_has_no_rows(spark, scratch):
+    FeatureStore(spark, scratch).upsert(SPEC, rows(spark, [(1, ts(1), 1.0, "a"), (2, ts(1), 2.0, "b")]))
+    later = FeatureStore(spark, scratch)
+    later.delete(SPEC, spark.createDataFrame([(2, ts(1))], "cc_num long, datetime timestamp"))
+    assert content(later) == [(1, ts(1), 1.0, "a")]
+
+
+def test_unreadable_table_is_an_error_not_an_empty_one(spark, scratch):
+    store = FeatureStore(spark, scratch)
+    store.upsert(SPEC, rows(spark, [(1, ts(1), 1.0, "a")]))
+    file = next(p for p in __import__("pathlib").Path(scratch).glob("t/v1/part=a/*.parquet"))
+    file.write_bytes(b"corrupted for the test")
+    with pytest.raises(Exception):
+        store.upsert(SPEC, rows(spark, [(2, ts(1), 1.0, "a")]))
+    assert store.exists("t", 1) and file.exists()
+
+
+def test_csv_export_reads_back_unchanged(spark, scratch):
+    from cardsight.sources.csv_export import read_exact_csv, write_exact_csv
+    texts = [None, "", " ", "a,b", 'say "hi"', '"', "line\nbreak", "cr\r\nlf", "100%", "%0A", "%00", "\\", "\\n", "é", "null"]
+    df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "i int, t string, split string")
+    write_exact_csv(df, f"{scratch}/csv", partition_by="split")
+    assert [r.t for r in read_exact_csv(spark, f"{scratch}/csv", df.schema).orderBy("i").collect()] == texts
