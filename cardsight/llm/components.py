@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     step is a partial aggregate and a join, so a node with very many edges is no burden to
     one task; the number of rounds grows with the logarithm of the longest path."""
     a, b = edges.columns[:2]
-    stars = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct()
+    stars = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u != v").distinct().checkpoint()
     before = None
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
