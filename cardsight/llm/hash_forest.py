@@ -53,9 +53,10 @@ class HashForest:
             out[t] = bits @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
         return out
 
-    def candidates(self, queries: np.ndarray):
-        """For each query in turn, the positions of its candidates."""
-        strings, enough = self.strings(queries), REACH * self.order.shape[1]
+    def candidates(self, queries: np.ndarray, least: int):
+        """For each query in turn, the positions of its candidates: `least` per tree on average,
+        and more in a large shard."""
+        strings, enough = self.strings(queries), max(REACH * self.order.shape[1], TREES * least)
         first, end = np.zeros((2, TREES, len(queries)), np.int64)
         climbing = np.arange(len(queries))
         for shortened in range(BITS + 1):
@@ -100,7 +101,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         ids, v = own["id"].to_numpy(), own["v"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         queries = asking["v"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         forest, found = HashForest(v.astype(np.float32), seed + cell[0].as_py()), []
-        for query_id, q, near in zip(asking["id"].to_pylist(), queries, forest.candidates(queries.astype(np.float32))):
+        for query_id, q, near in zip(asking["id"].to_pylist(), queries, forest.candidates(queries.astype(np.float32), k + 1)):
             near = near[ids[near] != query_id]
             if len(near) > k:
                 rough = v[near] @ q

@@ -124,7 +124,7 @@ class Index:
         blocks = max(1, ceil(terms.select("query_id").distinct().count() / QUERY_BLOCK))
         terms = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
         # Each list goes once to each block of queries that needs it, each query to the shards that have its words.
-        lists = self.table.join(measured_side(terms.select("term", "block").distinct()), "term").drop("df", "total").checkpoint()
+        lists = self.table.join(measured_side(terms.select("term", "block").distinct(), 500_000), "term").drop("df", "total").checkpoint()
         asked = (terms.join(lists.select("shard", "term", "block"), ["term", "block"])
                  .select(F.col("shard").alias("to_shard"), F.col("block").alias("to_block"), "query_id", "term", "idf"))
         mean = max(self.mean_length, 1e-9)
