@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardsight.functions.timecols import year_month
 from cardsight.operators import asof, enrich, metrics, model, splits, transforms
 from cardsight.operators.model import FRAUD_VIEW
 from cardsight.plans.common import dedup_labels, features, raw, stage, staged_features
-from cardsight.session import path_exists, run_folder, store_root
+from cardsight.session import path_exists, run_folder, small_frame, store_root
 from cardsight.sources.csv_export import read_exact_csv, write_exact_csv
 
 TRAINING_COLUMNS = ["cc_num", "datetime", "fraud_label", *FRAUD_VIEW.columns]
@@ -231,3 +232,32 @@ def feature_vector_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.join(latest, "cc_num", "left").select(
         "request_id", "cc_num", "amount", "loc_delta_t_minus_1", "time_delta_t_minus_1",
         "country_code", "cc_type_code")
+
+
+def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly retraining on trial: for each month after the first, a model fitted on all
+    earlier months predicts the month's rows. One row per predicted month with its
+    counts and macro F1. The training rows are staged once; the months, a handful, are
+    fitted one after the other."""
+    rows = stage(feature_view(spark, base_dir).withColumn("month", year_month("datetime"))
+                 .withColumn("_month", F.trunc("datetime", "month")), f"{run_folder(spark, 'walk_forward_backtest')}/training_rows")
+    months = [r[0] for r in rows.select("_month").distinct().orderBy("_month").collect()]
+    reports = []
+    for month in months[1:]:
+        earlier, now = rows.where(F.col("_month") < F.lit(month)), rows.where(F.col("_month") == F.lit(month))
+        classes = [r[0] for r in earlier.select("fraud_label").distinct().collect()]
+        if len(classes) == 1:
+            predicted = now.withColumn("prediction", F.lit(classes[0]).cast("long"))
+        else:
+            predicted = model.predict(model.fit(earlier), now.drop("_month"))
+        counts = predicted.groupBy("month").agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("fraud_label") == 1).alias("fraud_count"),
+            F.count_if((F.col("prediction") == 1) & (F.col("fraud_label") == 1)).alias("true_positives"),
+            F.count_if((F.col("prediction") == 1) & (F.col("fraud_label") == 0)).alias("false_positives"))
+        reports.append(tuple(counts.first()))
+    report = small_frame(spark, reports, "month string, row_count long, fraud_count long, true_positives long, false_positives long")
+    # F1 = 2 TP / (2 TP + FP + FN) for each class; FP of one class are FN of the other.
+    wrong = F.col("false_positives") + F.col("fraud_count") - F.col("true_positives")
+    true_negatives = F.col("row_count") - F.col("true_positives") - wrong
+    f1 = lambda hits: F.when(2 * hits + wrong == 0, F.lit(0.0)).otherwise(2 * hits / (2 * hits + wrong))
+    return report.withColumn("macro_f1", (f1(F.col("true_positives")) + f1(true_negatives)) / 2)

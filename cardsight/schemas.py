@@ -52,6 +52,13 @@ TXN_MESSAGE = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+PRODUCER_MESSAGE = T.StructType([
+    T.StructField("message_id", T.LongType()),
+    T.StructField("producer", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 WITHDRAWAL_BATCH = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("cc_num", T.LongType()),
@@ -81,6 +88,7 @@ RAW_TABLES = {
     "profile_updates": PROFILE_UPDATE,
     "card_issues": CARD_ISSUE,
     "txn_messages": TXN_MESSAGE,
+    "producer_messages": PRODUCER_MESSAGE,
     "withdrawal_batches": WITHDRAWAL_BATCH,
     "score_requests": SCORE_REQUEST,
     "check_specs": CHECK_SPEC,
