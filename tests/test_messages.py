@@ -106,3 +106,15 @@ def test_payload_must_be_one_whole_object_in_valid_utf8(spark):
     assert out[6].tid == "a" and all(out[i].tid is None for i in range(6))
     assert (out[7].tid, out[7].city, out[7].country, out[7].amount) == (None, None, "US", 2.0)
     assert all(r.bad_fields == 0 and (r.tid is None) == (r.msg_offset not in (6, 7)) for r in normalize_message_types(df).collect())
+
+
+def test_field_kinds_of_made_up_payloads(spark):
+    from cardsight.sources.messages import field_kinds
+    payloads = ['{"tid": "a", "cc_num": "7", "amount": 1.5, "city": null, "country": {"x": 1}, "category": [1], "latitude": true, "extra": 1}',
+                '{"tid": "a", "tid": "b"}', '[{"tid": "a"}]', '{"tid": 12345678901234567890123}']
+    df = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "message_id long, value binary")
+    got = {(r.message_id, r.field): (r.kind, r.conforms) for r in field_kinds(df).collect()}
+    assert {f: got[0, f] for f in ("tid", "cc_num", "amount", "city", "country", "category", "latitude", "longitude", "datetime")} == {
+        "tid": ("text", True), "cc_num": ("text", False), "amount": ("number", True), "city": ("null", True), "country": ("object", False),
+        "category": ("list", False), "latitude": ("boolean", False), "longitude": ("missing", True), "datetime": ("missing", True)}
+    assert got[1, None] == got[2, None] == ("unreadable", False) and got[3, "tid"] == ("number", False)

@@ -60,3 +60,12 @@ def test_training_with_many_countries(spark):
     train = spark.createDataFrame(rows, "amount double, country string, loc_delta_t_minus_1 double, time_delta_t_minus_1 double, "
                                         "cc_type string, fraud_label long")
     assert model.predict(model.fit(train), train).count() == 900
+
+
+def test_walk_forward_months_add_up(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    months = training_jobs.feature_view(spark, d).groupBy(F.date_format("datetime", "yyyy-M").alias("month"), F.trunc("datetime", "month").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fraud_label").alias("frauds")).orderBy("t").collect()
+    got = training_jobs.walk_forward_backtest(spark, d).collect()
+    assert [(r.month, r.row_count, r.fraud_count) for r in got] == [(m.month, m.n, m.frauds) for m in months[1:]]
+    assert all(0 <= r.true_positives <= r.fraud_count and 0 <= r.macro_f1 <= 1 for r in got)
