@@ -30,7 +30,7 @@ from cardsight.llm.shingles import mix, shingle_sets
 from cardsight.llm.unit_encoder import slices
 
 #: Characters of text in a block.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 4_000_000
 #: Sets of one group that meet in a task, and about how many of them are in every block.
 BLOCK = 256
 COMMON = 16
