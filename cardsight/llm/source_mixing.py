@@ -55,7 +55,7 @@ def repetition_rates(docs: DataFrame, weights: dict[str | None, float] | None =
         share = share.otherwise(0.0)
     size = size.select("source", "chars", F.when(F.col("chars") > 0, share).alias("share"))
     total = size.agg(F.sum("chars").alias("all_chars"), F.sum("share").alias("all_shares"))
-    rate = F.when(F.col("chars") > 0, F.col("share") / F.col("all_shares") * F.col("all_chars") / F.col("chars")).otherwise(1.0)
+    rate = F.when(F.col("chars") > 0, F.coalesce(F.try_divide("share", "all_shares"), F.lit(0.0)) * F.col("all_chars") / F.col("chars")).otherwise(1.0)
     return size.join(F.broadcast(total)).select("source", "chars", rate.alias("rate"))
 
 
