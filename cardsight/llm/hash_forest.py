@@ -23,7 +23,7 @@ TREES = 64
 BITS = 24
 #: A query climbs until its trees together hold this many candidates per vector of the shard,
 #: repeats included. Neighbours that are hardly nearer than the rest need a wide search.
-REACH = 0.5
+REACH = 0.55
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
 
