@@ -94,10 +94,11 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_by_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10 best other documents by BM25 for every document whose id is divisible by 20,
-    asked by the most telling words of its whole text."""
+    asked by all words of its text."""
     docs = read_corpus(spark, base_dir, "documents")
     path = f"{run_folder(spark, 'keyword_search')}/index"
     keyword_search.write_index(docs, path)
     index = keyword_search.Index.open(spark, path)
     words = index.weigh(keyword_search.word_counts(docs.where("doc_id % 20 = 0")))
-    return index.search(keyword_search.distinctive(words), with_self=False)
+    # A word that no other document has finds nothing.
+    return index.search(words.where("df > 1"), with_self=False)

@@ -1,19 +1,17 @@
-"""Exact top-k search by BM25 over an inverted index, pruned by block maxima.
+"""Exact top-k search by BM25 over an inverted index.
 
-The index is a table: for each shard of the corpus and each of its words, the documents that
-have it, how often, and how long they are. Document frequencies and lengths are global, so
+The index is a table with a row per shard of the corpus: the shard's words, the documents that
+have them, how often, and how long they are. Document frequencies and lengths are global, so
 every shard scores alike and the shards' best k merge into the exact result.
 
-Within a shard a query walks its words' lists side by side in document order. With k results in
-hand, documents whose words could not beat the last of them even at their lists' maxima are
-passed over, and then whole blocks of postings by the maxima of the blocks.
+Queries may be whole texts of hundreds of words. The maxima of so many lists bound a document's
+score too loosely to pass any over, so a query adds up all its words' lists in the shard at once.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import heappush, heapreplace
 from math import ceil
 
 import numpy as np
@@ -21,22 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsight.llm.joins import measured_side
 from cardsight.llm.shingles import word_hashes
 from cardsight.llm.unit_encoder import slices
 
 K1, B = 1.2, 0.75
-BLOCK = 64
 SHARD_CHARS = 16_000_000
-#: Queries that meet a shard in one task.
-QUERY_BLOCK = 20_000
+#: Words of queries that meet a shard together.
+QUERY_WORDS = 250_000
 
 #: Words are runs of letters and digits, in lower case; other ASCII separates them.
 _LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
-INDEX_TYPE = "shard int, term long, df long, total long, docs binary, counts binary, lengths binary"
-_ARROW_INDEX = pa.schema([("shard", pa.int32()), ("term", pa.int64()), ("df", pa.int64()), ("total", pa.int64()),
-                          ("docs", pa.binary()), ("counts", pa.binary()), ("lengths", pa.binary())])
+#: `ids` and `lengths` are of the shard's documents, in order of id. `terms` ascend; the i-th one's
+#: places in `ids` and its counts there end at ends[i].
+INDEX_TYPE = "shard int, ids binary, lengths binary, terms binary, ends binary, docs binary, counts binary"
+_ARROW_INDEX = pa.schema([("shard", pa.int32()), *((c, pa.binary()) for c in ("ids", "lengths", "terms", "ends", "docs", "counts"))])
+_QUERIES_TYPE = "queries binary, query_ends binary, query_terms binary, idfs binary"
 _FOUND = pa.schema([("query_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -44,7 +42,7 @@ def write_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
     """Index column `text` into a new table at `path`, in shards of about `shard_chars` characters.
 
     Keys are integers and unique. Texts without words, null ones included, count as documents
-    of length 0. Each shard has one row without a term, with its documents and their words."""
+    of length 0."""
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     shards = max(1, ceil((docs.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_chars))
 
@@ -62,24 +60,14 @@ def write_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
         term, owner = term[order], owner[order]
         new = np.flatnonzero(np.append(True, (np.diff(term) != 0) | (np.diff(owner) != 0))[:len(term)])
         count, term, owner = np.diff(np.append(new, len(term))).astype(np.int32), term[new], owner[new]
-        first = np.flatnonzero(np.append(True, np.diff(term) != 0)[:len(term)])
-        binary = lambda values: _cut(values, np.append(first, len(term)))
-        df = np.diff(np.append(first, len(term)))
-        listed = pa.table([pa.array(np.full(len(first), group[0].as_py(), np.int32)), pa.array(term[first]), pa.array(df), pa.nulls(len(first), pa.int64()),
-                           binary(ids[owner]), binary(count), binary(length[owner])], schema=_ARROW_INDEX)
-        whole = pa.Table.from_pylist([{"shard": group[0].as_py(), "df": len(ids), "total": int(length.sum())}], _ARROW_INDEX)
-        return pa.concat_tables([whole, listed])
+        last = np.flatnonzero(np.append(np.diff(term) != 0, True)[:len(term)])
+        row = (ids, length, term[last], (last + 1).astype(np.int32), owner.astype(np.int32), count)
+        return pa.Table.from_arrays([pa.array([group[0].as_py()], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in row)], schema=_ARROW_INDEX)
 
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
     docs.select(shard, "id", "text").groupBy("shard").applyInArrow(index, INDEX_TYPE).write.parquet(path)
 
 
-def _cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The bytes of consecutive runs of values as binary values."""
-    offsets = (ends * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
-
-
 def word_counts(queries: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(query_id, term, count) for every distinct word of every query text."""
     def count(batches):
@@ -106,117 +94,98 @@ class Index:
     @staticmethod
     def open(spark: SparkSession, path: str) -> Index:
         table = spark.read.schema(INDEX_TYPE).parquet(path)
-        n, total = table.where("term is null").agg(F.sum("df"), F.sum("total")).first()
+        n, total = table.select("ids", "lengths").mapInArrow(_sizes, "n long, total long").agg(F.sum("n"), F.sum("total")).first()
         return Index(table, n or 0, (total or 0) / max(1, n or 0))
 
     def weigh(self, words: DataFrame) -> DataFrame:
         """`words` (query_id, term, count) with df, over all shards, and idf; unknown words go."""
-        df = self.table.where("term is not null").select("term", "df").groupBy("term").agg(F.sum("df").alias("df"))
+        df = self.table.select("terms", "ends").mapInArrow(_frequencies, "term long, df long").groupBy("term").agg(F.sum("df").alias("df"))
         return words.join(df, "term").withColumn("idf", F.log(1 + (self.n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5)))
 
     def search(self, terms: DataFrame, k: int = 10, with_self: bool = True) -> DataFrame:
         """The k best documents of each query: query_id, rank from 1, doc_id, score.
 
-        `terms` has query_id, term and idf, a row per distinct word. Only documents with one of
-        the words are results; ties go to the smaller id. Without `with_self` a query does not
-        find the document that has its own id."""
+        `terms` has query_id, term and the term's idf, a row per distinct word. Only documents with
+        one of the words are results; ties go to the smaller id. Without `with_self` a query does
+        not find the document that has its own id."""
         terms = terms.select("query_id", "term", "idf").checkpoint()
-        blocks = max(1, ceil(terms.select("query_id").distinct().count() / QUERY_BLOCK))
-        terms = terms.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-        # Each list goes once to each block of queries that needs it, each query to the shards that have its words.
-        lists = self.table.join(measured_side(terms.select("term", "block").distinct(), 500_000), "term").drop("df", "total").checkpoint()
-        asked = (terms.join(lists.select("shard", "term", "block"), ["term", "block"])
-                 .select(F.col("shard").alias("to_shard"), F.col("block").alias("to_block"), "query_id", "term", "idf"))
+        blocks = max(1, ceil(terms.count() / QUERY_WORDS))
+        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
+        queries = terms.select(block, "*").groupBy("block").applyInArrow(_pack, _QUERIES_TYPE).coalesce(blocks).checkpoint()
         mean = max(self.mean_length, 1e-9)
 
-        def best(postings: pa.Table, asking: pa.Table) -> pa.Table:
-            known = {}
-            for term, docs, counts, lengths in zip(*(postings[c].to_pylist() for c in ("term", "docs", "counts", "lengths"))):
-                tf = np.frombuffer(counts, np.int32)
-                known[term] = (np.frombuffer(docs, np.int64), tf * (K1 + 1) / (tf + K1 * (1 - B + B * np.frombuffer(lengths, np.int32) / mean)))
-            found, asking = [], asking.sort_by([("query_id", "ascending"), ("term", "ascending")])
-            queries, words, idfs = (asking[c].to_pylist() for c in ("query_id", "term", "idf"))
-            first = 0
-            for i in range(1, len(queries) + 1):
-                if i == len(queries) or queries[i] != queries[first]:
-                    lists = [PostingList(*known[t], idf) for t, idf in zip(words[first:i], idfs[first:i])]
-                    found += [(queries[first], d, s) for s, d in top_k(lists, k, None if with_self else queries[first])]
-                    first = i
-            return pa.table([pa.array(c, f.type) for c, f in zip(zip(*found) if found else ([], [], []), _FOUND)], schema=_FOUND)
-
-        found = lists.groupBy("shard", "block").cogroup(asked.groupBy("to_shard", "to_block")).applyInArrow(best, "query_id long, doc_id long, score double")
+        def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number, shard = None, None
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    row = {c: batch[c][i] for c in batch.schema.names}
+                    if row["shard"].as_py() != number:
+                        number, shard = row["shard"].as_py(), Shard(row, mean)
+                    yield shard.search(row, k, with_self)
+
+        # Every shard meets every block of queries; both are read where they lie, without a shuffle.
+        found = self.table.crossJoin(queries.hint("shuffle_replicate_nl")).mapInArrow(best, "query_id long, doc_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
-class PostingList:
-    """A word's documents in ascending order with their shares of the score, and a cursor."""
-
-    __slots__ = ("docs", "shares", "ends", "tops", "top", "at", "doc")
-
-    def __init__(self, docs: np.ndarray, shares: np.ndarray, idf: float):
-        shares = shares * idf
-        first = np.arange(0, len(docs), BLOCK)
-        self.docs, self.shares = docs.tolist(), shares.tolist()
-        self.ends = docs[np.minimum(first + BLOCK, len(docs)) - 1].tolist()
-        self.tops = np.maximum.reduceat(shares, first).tolist()
-        self.top, self.at, self.doc = max(self.tops), 0, self.docs[0]
-
-    def seek(self, doc: int) -> None:
-        """Move on to the first document from `doc` on; behind the last one, to None."""
-        self.at = bisect_left(self.docs, doc, self.at)
-        self.doc = self.docs[self.at] if self.at < len(self.docs) else None
-
-    def block(self, doc: int) -> tuple[float, int | None]:
-        """The greatest share in the block where `doc` would be, and the block's last document."""
-        b = bisect_left(self.ends, doc, min(self.at // BLOCK, len(self.ends)))
-        return (self.tops[b], self.ends[b]) if b < len(self.ends) else (0.0, None)
-
-
-def top_k(lists: list[PostingList], k: int, without: int | None = None) -> list[tuple[float, int]]:
-    """(score, document) of the k greatest sums of shares, ties to smaller documents, unordered."""
-    heap: list[tuple[float, int]] = []
-    in_order = lists
-    while lists := sorted((x for x in lists if x.doc is not None), key=lambda x: x.doc):
-        # Sums of the bounds may round below the score they bound.
-        least = heap[0][0] * (1 - 1e-12) if len(heap) == k else -1.0
-        bound, pivot = 0.0, None
-        for i, x in enumerate(lists):
-            bound += x.top
-            if bound > least:
-                pivot = i
-                break
-        if pivot is None:
-            break
-        doc = lists[pivot].doc
-        while pivot + 1 < len(lists) and lists[pivot + 1].doc == doc:
-            pivot += 1
-        blocks = [x.block(doc) for x in lists[:pivot + 1]]
-        if sum(top for top, _ in blocks) <= least:
-            # Nothing up to the end of the nearest block, or to the next list's document, can enter.
-            beyond = min([end + 1 for _, end in blocks if end is not None] + [x.doc for x in lists[pivot + 1:pivot + 2]])
-            for x in lists[:pivot + 1]:
-                x.seek(beyond)
-            continue
-        if lists[0].doc < doc:
-            for x in lists[:pivot]:
-                if x.doc < doc:
-                    x.seek(doc)
-            continue
-        if doc != without:
-            score = sum(x.shares[x.at] for x in in_order if x.doc == doc)
-            if len(heap) < k:
-                heappush(heap, (score, -doc))
-            elif score > heap[0][0]:
-                heapreplace(heap, (score, -doc))
-        for x in lists[:pivot + 1]:
-            x.seek(doc + 1)
-    return [(score, -doc) for score, doc in heap]
-
-
-def distinctive(words: DataFrame, most: int = 12) -> DataFrame:
-    """Of weighed words (`Index.weigh`) each query's `most` most telling ones that another
-    document has as well."""
-    telling = F.col("idf") * F.col("count") / (F.col("count") + K1)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(telling.desc(), "term"))
-    return words.where("df > 1").withColumn("_rank", rank).where(F.col("_rank") <= most).drop("_rank")
+def _numbers(value: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind)
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [{"n": len(_numbers(i, np.int64)), "total": int(_numbers(n, np.int32).sum())} for i, n in zip(batch["ids"], batch["lengths"])]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("n", pa.int64()), ("total", pa.int64())]))
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for terms, ends in zip(batch["terms"], batch["ends"]):
+            df = np.diff(_numbers(ends, np.int32).astype(np.int64), prepend=0)
+            yield pa.RecordBatch.from_arrays([pa.array(_numbers(terms, np.int64)), pa.array(df)], ["term", "df"])
+
+
+def _pack(asked: pa.Table) -> pa.Table:
+    """Queries as one row: their ids, where each one's words end, the words in order, and their idf."""
+    asked = asked.sort_by([("query_id", "ascending"), ("term", "ascending")])
+    query = asked["query_id"].to_numpy()
+    last = np.flatnonzero(np.append(np.diff(query) != 0, True))
+    row = (query[last], last + 1, asked["term"].to_numpy(), asked["idf"].to_numpy())
+    return pa.table([pa.array([x.tobytes()], pa.binary()) for x in row], ["queries", "query_ends", "query_terms", "idfs"])
+
+
+class Shard:
+    """A shard's lists in memory, each posting with its share of the score but for the idf."""
+
+    def __init__(self, row: dict[str, pa.Scalar], mean: float):
+        self.ids, self.terms = _numbers(row["ids"], np.int64), _numbers(row["terms"], np.int64)
+        self.ends = _numbers(row["ends"], np.int32).astype(np.int64)
+        self.docs = _numbers(row["docs"], np.int32).astype(np.int64)
+        tf = _numbers(row["counts"], np.int32)
+        self.shares = tf * (K1 + 1) / (tf + K1 * (1 - B + B * _numbers(row["lengths"], np.int32)[self.docs] / mean))
+
+    def search(self, row: dict[str, pa.Scalar], k: int, with_self: bool) -> pa.RecordBatch:
+        """The k best documents here of every query of a block."""
+        queries, ends, terms = (_numbers(row[c], np.int64) for c in ("queries", "query_ends", "query_terms"))
+        place = np.searchsorted(self.terms, terms)
+        known = np.flatnonzero(np.append(self.terms, 0)[place] == terms) if len(self.terms) else np.zeros(0, np.int64)
+        known = known[place[known] < len(self.terms)]
+        place, bounds = place[known], np.searchsorted(known, np.append(0, ends)).tolist()
+        idf = np.zeros(len(self.terms))
+        idf[place] = _numbers(row["idfs"], np.float64)[known]
+        shares = self.shares * np.repeat(idf, np.diff(self.ends, prepend=0))
+        lists = [slice(a, b) for a, b in zip(np.append(0, self.ends)[place].tolist(), self.ends[place].tolist())]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for query, a, b in zip(queries.tolist(), bounds, bounds[1:]):
+            if a == b:
+                continue
+            # Added in the order of the words, so documents with equal counts have equal sums.
+            score = np.bincount(np.concatenate([self.docs[x] for x in lists[a:b]]), np.concatenate([shares[x] for x in lists[a:b]]), len(self.ids))
+            if not with_self:
+                score[np.searchsorted(self.ids, query):np.searchsorted(self.ids, query, "right")] = 0
+            least = np.partition(score, -k)[-k] if len(score) > k else 0
+            top = np.flatnonzero((score >= least) & (score > 0))
+            top = top[np.argsort(-score[top], kind="stable")[:k]]
+            found.append((np.full(len(top), query), self.ids[top], score[top]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], schema=_FOUND)

@@ -8,10 +8,28 @@ from math import log
 import numpy as np
 
 from cardsight.llm import keyword_search as ks
+from cardsight.llm.corpus_jobs import similar_by_keywords
+
+
+def assert_best(got, rows, queries, k):
+    """`got` has for each query the k best other documents when every one is scored."""
+    bags = {i: Counter(re.findall(r"[a-z0-9]+", (t or "").lower())) for i, t in rows}
+    df, size = Counter(w for b in bags.values() for w in b), {i: sum(b.values()) for i, b in bags.items()}
+    mean = np.mean(list(size.values()))
+    for q in queries:
+        score = {}
+        for d, bag in bags.items():
+            if d != q and bags[q].keys() & bag.keys():
+                score[d] = sum(log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * bag[w] * 2.2 / (bag[w] + 1.2 * (0.25 + 0.75 * size[d] / mean))
+                               for w in bags[q] if w in bag)
+        want = sorted(score.items(), key=lambda x: (-round(x[1], 9), x[0]))[:k]
+        mine = [got.get(q, {})[r] for r in sorted(got.get(q, {}))]
+        assert [d for d, _ in mine] == [d for d, _ in want]
+        assert np.allclose([s for _, s in mine], [s for _, s in want])
 
 
 def test_search_equals_scoring_every_document(spark, scratch, monkeypatch):
-    monkeypatch.setattr(ks, "BLOCK", 4)
+    monkeypatch.setattr(ks, "QUERY_WORDS", 200)
     rng = random.Random(3)
     words = [f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(3000)]
     texts = [" ".join(rng.choices(words, k=rng.randrange(1, 60))) for _ in range(300)]
@@ -26,19 +44,18 @@ def test_search_equals_scoring_every_document(spark, scratch, monkeypatch):
     for r in index.search(index.weigh(ks.word_counts(queries)), k=5, with_self=False).collect():
         got.setdefault(r["query_id"], {})[r["rank"]] = (r["doc_id"], r["score"])
 
-    bags = {i: Counter(re.findall(r"[a-z0-9]+", (t or "").lower())) for i, t in rows}
-    df, size = Counter(w for b in bags.values() for w in b), {i: sum(b.values()) for i, b in bags.items()}
-    mean = np.mean(list(size.values()))
-    for q in [i for i in bags if i % 10 == 0 or i in (7, 13)]:
-        score = {}
-        for d, bag in bags.items():
-            if d != q and bags[q].keys() & bag.keys():
-                score[d] = sum(log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * bag[w] * 2.2 / (bag[w] + 1.2 * (0.25 + 0.75 * size[d] / mean))
-                               for w in bags[q] if w in bag)
-        want = sorted(score.items(), key=lambda x: (-round(x[1], 9), x[0]))[:5]
-        mine = [got.get(q, {})[r] for r in sorted(got.get(q, {}))]
-        assert [d for d, _ in mine] == [d for d, _ in want]
-        assert np.allclose([s for _, s in mine], [s for _, s in want])
+    assert_best(got, rows, [i for i, _ in rows if i % 10 == 0 or i in (7, 13)], 5)
+
+
+def test_job_asks_by_every_word_of_a_document(spark, scratch):
+    rng = random.Random(4)
+    words = [f"w{int(rng.paretovariate(0.5)) % 500}" for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randrange(40, 90)))) for i in range(200)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {}
+    for r in similar_by_keywords(spark, scratch).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = (r["doc_id"], r["score"])
+    assert_best(got, rows, range(0, 200, 20), 10)
 
 
 def test_empty_table(spark, scratch):
