@@ -39,7 +39,9 @@ RULES = (
          min_length=12, group=2),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", r"[0-9a-f]{8,}", min_length=16),  # a run is taken whole, so 8 only spares a look at short ones
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # Up to the END line; of a key that breaks off before it, the lines of base64 that are there.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        r"(?:[^\x00-]*(?:-{1,4}[^\x00-]+)*-----END [A-Z ]*PRIVATE KEY-----|(?:[\r\n]+[A-Za-z0-9+/=]+)*)"),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]+", min_length=40),
 )
 

@@ -19,7 +19,8 @@ def expected(text: str) -> list[tuple]:
 
 def test_spans_equal_regular_expressions_on_random_texts():
     pieces = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", "'", '"', " ", "  ", ":", "=", "AKIA", "A1B2C3D4E5F6G7",
-              "deadbeef", "0123456789abcdef", "x", "Z", "-", "_", ".", "é", "漢", "\n", "ghp_", "a" * 40, "-----BEGIN RSA PRIVATE KEY-----"]
+              "deadbeef", "0123456789abcdef", "x", "Z", "-", "_", ".", "é", "漢", "\n", "ghp_", "a" * 40, "-----BEGIN RSA PRIVATE KEY-----",
+              "-----BEGIN PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "--"]
     rng, scanner = random.Random(5), Scanner(RULES, *compile_rules(RULES))
     for _ in range(20000):
         text = "".join(rng.choices(pieces, k=rng.randrange(14)))
@@ -32,6 +33,15 @@ def test_short_match_uses_up_its_text():
     assert scanner.find("secret:abcdefghijklmnop") == [("assign", 0, 23)]
 
 
+def test_private_key_is_masked_with_its_body(spark):
+    # Made-up keys: one whole, one with header fields, one that breaks off.
+    body = "\n".join(["MIIEv+/Qx" * 7] * 20 + ["Zk9=="])
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----\n", "\n-----END RSA PRIVATE KEY-----"
+    texts = [f"é {begin}{body}{end} after", f"{begin}Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\n{body}{end}\nafter", f"a {begin}{body}", f"{begin[:-1]}, a header"]
+    masked = [r["text"] for r in mask_secrets(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()]
+    assert masked == ["é [secret] after", "[secret]\nafter", "a [secret]", "[secret], a header"]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "é token: abcdefghijkl"), (3, "é token: abcdefghijkl"), (4, "a" * 300_000)]
     df = spark.createDataFrame(rows, "spans int, text string")
