@@ -4,11 +4,11 @@ Writing: every task writes the records of its rows as one archive file through S
 text writer, so any file system Spark knows will do and a lost task's file never shows.
 Pages whose payload another page already has become `revisit` records without a body.
 
-Reading: a page may itself contain text that looks like the start of a record. Each archive
-is searched for everything that could be one; every candidate names the offset where its
-successor would begin, and pointer jumping from the start of the file keeps those that the
-chain of records reaches. Archives must stay below Spark's 2 GB limit for one binary value;
-the writer keeps to the size of its input splits.
+Reading: a page may itself contain text that looks like the start of a record. Tasks read
+ranges of the files, cut at everything that could be a start, and name for each the offset
+where its successor would begin. From these numbers alone, pointer jumping from the start of
+each file keeps the starts that the chain of records reaches. A second reading turns the parts
+into records, so an archive may have any size.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from cardsight.llm.joins import measured_side
 
 MAGIC = b"WARC/1.1\r\n"
+#: Files are read in the parts between these; every record but a file's first has one before it.
+CUT = b"\n" + MAGIC
 #: Shorter payloads are stored again each time: a revisit record would not be smaller.
 MIN_REVISIT_BYTES = 100
 
@@ -34,6 +36,16 @@ _ARROW_RECORD = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("reco
                            ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
 
+_LINK_TYPE = "file string, size long, range long, n long, bytes long, record_bytes long"
+_ARROW_LINK = pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("size", "range", "n", "bytes", "record_bytes"))])
+#: `first` is where a range's first part begins. The parts numbered `shared` are not a record each,
+#: but pieces of the records at the offsets `owners`.
+_RANGE_TYPE = "file string, range long, first long, shared array<long>, owners array<long>"
+_ARROW_RANGE = pa.schema([("file", pa.string()), ("range", pa.int64()), ("first", pa.int64()), ("shared", pa.list_(pa.int64())), ("owners", pa.list_(pa.int64()))])
+_PIECE_TYPE = "file string, owner long, at long, part binary"
+_ARROW_PIECE = pa.schema([("file", pa.string()), ("owner", pa.int64()), ("at", pa.int64()), ("part", pa.binary())])
+
+
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
                    date: str = "2024-01-01T00:00:00Z") -> None:
     """Write a record per page into new archive files in the folder `path`.
@@ -80,30 +92,62 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The payload is the body behind the HTTP header, null for a revisit; `payload_bytes` is
     the full payload's length also there. Fields a record lacks are null. A file that does
     not begin with a record, or breaks off within one, raises an error."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_records, RECORD_TYPE)
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    meta = lambda name: F.col(f"_metadata.{name}")
+    parts = spark.read.option("lineSep", CUT.decode()).text(path).select(
+        meta("file_path").alias("file"), meta("file_size").alias("size"), meta("file_block_start").alias("range"), F.col("value").cast("binary").alias("part"))
+    ranges = parts.mapInArrow(_links, _LINK_TYPE).groupBy("file").applyInArrow(_follow, _RANGE_TYPE).checkpoint()
+    # Broadcast, a row per range, so that the parts of a range stay in order.
+    placed = parts.join(F.broadcast(ranges), ["file", "range"])
+    records = placed.mapInArrow(_whole_records, RECORD_TYPE)
+    if ranges.where(F.size("shared") > 0).isEmpty():
+        return records
+    pieces = placed.where(F.size("shared") > 0).mapInArrow(_pieces, _PIECE_TYPE)
+    return records.unionByName(pieces.groupBy("file", "owner").applyInArrow(_joined_record, RECORD_TYPE))
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, int]]:
+    """Every part as its batch, its row there, and its number within its range of the file."""
+    last, n = None, 0
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            data = memoryview(content.as_buffer())
-            rows, size = [], 0
-            for at in record_offsets(data).tolist():
-                rows.append({"file": path.as_py(), "offset": at, **_record(data, at)})
-                size += len(rows[-1]["payload"] or b"")
-                if size > 1 << 24:
-                    yield pa.RecordBatch.from_pylist(rows, _ARROW_RECORD)
-                    rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, _ARROW_RECORD)
-
-
-def record_offsets(data: memoryview) -> np.ndarray:
-    """Where the records of an archive begin, by following candidates from its start."""
-    at = np.array([m.start() for m in re.finditer(re.escape(MAGIC), data)], np.int64)
-    if len(data) == 0:
-        return at
-    successor = np.array([_end(data, int(a)) for a in at], np.int64)
+        for i, of in enumerate(zip(batch["file"].to_pylist(), batch["range"].to_pylist())):
+            last, n = of, n + 1 if of == last else 0
+            yield batch, i, n
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each part's length, and that of the record that seems to begin with it, or -1."""
+    rows = []
+    for batch, i, n in _numbered(batches):
+        part, start = batch["part"][i].as_py(), batch["range"][i].as_py()
+        data = part if start == n == 0 else MAGIC + part
+        rows.append({"file": batch["file"][i].as_py(), "size": batch["size"][i].as_py(), "range": start, "n": n, "bytes": len(part),
+                     "record_bytes": _end(data + CUT[:1]) if data.startswith(MAGIC) else -1})
+        if len(rows) == 10_000:
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_LINK)
+            rows = []
+    yield pa.RecordBatch.from_pylist(rows, _ARROW_LINK)
+
+
+def _follow(links: pa.Table) -> pa.Table:
+    """The ranges of one file, with the parts in them that are not a record each."""
+    links = links.sort_by([("range", "ascending"), ("n", "ascending")])
+    file, size = links["file"][0].as_py(), links["size"][0].as_py()
+    start, length = links["range"].to_numpy(), links["record_bytes"].to_numpy()
+    begin = np.cumsum(links["bytes"].to_numpy() + len(CUT)) - links["bytes"].to_numpy() - len(CUT)
+    at = np.append(0, begin[1:] - len(MAGIC))
+    reached = reached_records(at, np.where(length < 0, -1, at + length), size)
+    record = np.cumsum(reached) - 1
+    shared, owner = np.bincount(record)[record] > 1, at[reached][record]
+    new = np.flatnonzero(np.append(True, np.diff(start) != 0))
+    rows = []
+    for a, b in zip(new, np.append(new[1:], len(at))):
+        n = np.flatnonzero(shared[a:b])
+        rows.append({"file": file, "range": int(start[a]), "first": int(begin[a]), "shared": n, "owners": owner[a:b][n]})
+    return pa.Table.from_pylist(rows, _ARROW_RANGE)
+
+
+def reached_records(at: np.ndarray, successor: np.ndarray, size: int) -> np.ndarray:
+    """Which of the ascending offsets `at` the chain of successors reaches from the file's start."""
     # Candidate i jumps to the candidate that begins where it ends; the end of the file (and,
     # for look-alikes, nowhere) is one more node, which leads to itself.
     n = len(at)
@@ -117,22 +161,63 @@ def record_offsets(data: memoryview) -> np.ndarray:
         if (further == reached).all() and (jump == n).all():
             break
         reached, jump = further, jump[jump]
-    kept = at[reached[:n]]
-    if n == 0 or at[0] != 0 or successor[reached[:n]][-1] != len(data):
+    if successor[reached[:n]][-1] != size:
         raise ValueError("an archive is damaged: its records do not lead from its start to its end")
-    return kept
+    return reached[:n]
+
+
+def _placed(batches: Iterator[pa.RecordBatch], shared: bool) -> Iterator[tuple[str, int, int | None, bytes]]:
+    """File, offset, owner and bytes of the parts that are shared, or of those that are a record."""
+    begin, owners = 0, {}
+    for batch, i, n in _numbered(batches):
+        if n == 0:
+            begin = batch["first"][i].as_py()
+            owners = dict(zip(batch["shared"][i].as_py(), batch["owners"][i].as_py()))
+        part = batch["part"][i].as_py()
+        if (n in owners) == shared:
+            whole = begin == 0
+            yield batch["file"][i].as_py(), 0 if whole else begin - len(MAGIC), owners.get(n), part if whole else MAGIC + part
+        begin += len(part) + len(CUT)
+
+
+def _batches(rows: Iterator[dict], content: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += 200 + len(row[content] or b"")
+        if size > 1 << 24:
+            yield pa.RecordBatch.from_pylist(some, schema)
+            some, size = [], 0
+    yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # The cut behind a part took the last byte of its record.
+    rows = ({"file": file, "offset": at, **_record(part + CUT[:1])} for file, at, _, part in _placed(batches, False))
+    return _batches(rows, "payload", _ARROW_RECORD)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ({"file": file, "owner": owner, "at": at, "part": part} for file, at, owner, part in _placed(batches, True))
+    return _batches(rows, "part", _ARROW_PIECE)
+
+
+def _joined_record(pieces: pa.Table) -> pa.Table:
+    pieces = pieces.sort_by("at")
+    data = CUT[:1].join(pieces["part"].to_pylist()) + CUT[:1]
+    return pa.Table.from_pylist([{"file": pieces["file"][0].as_py(), "offset": pieces["owner"][0].as_py(), **_record(data)}], _ARROW_RECORD)
 
 
-def _end(data: memoryview, at: int) -> int:
-    """The offset behind the record that seems to begin at `at`, or -1."""
-    head = re.compile(rb"(?:[^\r\n]+\r\n)+\r\n").match(data, at)
+def _end(data: bytes) -> int:
+    """The length of the record that seems to begin `data`, or -1."""
+    head = re.compile(rb"(?:[^\r\n]+\r\n)+\r\n").match(data)
     length = head and re.search(rb"\r\nContent-Length: *(\d{1,18})\r\n", head[0], re.I)
     return head.end() + int(length[1]) + 4 if length else -1
 
 
-def _record(data: memoryview, at: int) -> dict:
-    head, end = re.compile(rb"(?:[^\r\n]+\r\n)+\r\n").match(data, at), _end(data, at)
-    block = bytes(data[head.end():end - 4])
+def _record(data: bytes) -> dict:
+    head, end = re.compile(rb"(?:[^\r\n]+\r\n)+\r\n").match(data), _end(data)
+    block = data[head.end():end - 4]
     field = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in head[0].decode("utf-8", "replace").split("\r\n")[1:])}
     http, _, payload = block.partition(b"\r\n\r\n")
     full = re.search(rb"\r\nContent-Length: *(\d+)", http, re.I)

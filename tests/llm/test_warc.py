@@ -1,11 +1,11 @@
 """WARC archives: pages written and read back, with payloads that imitate records."""
 
 import hashlib
+from pathlib import Path
 
-import numpy as np
 import pytest
 
-from cardsight.llm.warc import read_archives, record_offsets, write_archives
+from cardsight.llm.warc import read_archives, write_archives
 
 # Made-up payloads that contain what looks like the start of a record.
 FAKE = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
@@ -31,9 +31,31 @@ def test_round_trip_with_repeats_and_imitations(spark, scratch):
     assert read_archives(spark, f"{scratch}/none").collect() == []
 
 
-def test_damaged_archive_is_an_error():
+def test_archive_beyond_the_size_of_one_value(spark, scratch):
+    rows = [(i, f"http://example.com/{i}", f"{i} é\r\n{FAKE * (i % 3)}" + "y" * (i * 37 % 400)) for i in range(60)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/warc")
+    small = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        got = {r.record_id: r for r in read_archives(spark, f"{scratch}/warc").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {k: r.payload.decode() for k, r in got.items()} == {f"urn:page:{i}": h for i, _, h in rows}
+    [file] = Path(f"{scratch}/warc").glob("part-*")
+    data = file.read_bytes()
+    assert all(data[r.offset:].startswith(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <" + k.encode()) for k, r in got.items())
+
+
+def test_damaged_archive_is_an_error(spark, scratch):
     record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
-    assert record_offsets(memoryview(record * 40)).tolist() == (np.arange(40) * len(record)).tolist()
-    for damaged in (record[:-1], b"x" + record, record + b"x", record.replace(b"3", b"4")):
-        with pytest.raises(ValueError):
-            record_offsets(memoryview(damaged))
+    file = Path(scratch, "whole")
+    file.write_bytes(record * 40)
+    assert sorted(r.offset for r in read_archives(spark, str(file)).collect()) == [i * len(record) for i in range(40)]
+    for i, damaged in enumerate((record[:-1], b"x" + record, record + b"x", record.replace(b"3", b"4"), record + b"WARC/1.1\r\n")):
+        file = Path(scratch, f"damaged{i}")
+        file.write_bytes(damaged)
+        with pytest.raises(Exception, match="an archive is damaged"):
+            read_archives(spark, str(file)).collect()
