@@ -77,6 +77,11 @@ class FactorisationMachine:
     mean: np.ndarray
     scale: np.ndarray
 
+    @property
+    def blank(self) -> bool:
+        """Whether there was nothing to learn from, so that every text scores one half."""
+        return not self.bias and not self.weight.any()
+
     def sums(self, f: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Per text the linear part and the weighted sum of factors and of their squares."""
         value = 1 / np.sqrt(np.maximum(f.counts, 1)).astype(np.float32)

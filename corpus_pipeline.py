@@ -18,8 +18,12 @@ from cardsight.session import run_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality model, fitted on the labelled ones, rejects."""
+    """Leave out documents that the quality model, fitted on the labelled ones, rejects.
+
+    Without any labelled document there is no ground to reject one, and all stay."""
     model = quality.train(docs, read_corpus(spark, sf_dir, "labels"))
+    if model.blank:
+        return docs
     return docs.where(quality.quality_score(model) >= QUALITY_THRESHOLD)
 
 

@@ -1,7 +1,7 @@
 """The preparation pipeline from documents to tokens."""
 
 import corpus_pipeline
-from cardsight.llm.tables import read_corpus
+from cardsight.llm.tables import SCHEMAS, read_corpus
 
 
 def test_stages_in_order(spark, data_root):
@@ -13,3 +13,9 @@ def test_stages_in_order(spark, data_root):
     tokens = corpus_pipeline.run(spark, folder)
     rows = tokens.select("doc_id", "n_tokens", "round_trip").collect()
     assert rows and all(r.round_trip for r in rows)
+
+
+def test_without_labels_every_document_stays(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i}", "en", "web", 6) for i in range(5)], SCHEMAS["documents"])
+    spark.createDataFrame([], SCHEMAS["labels"]).write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.keep_good_quality(spark, docs, scratch).count() == 5
