@@ -81,6 +81,28 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "n_tokens", "ids"))
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """Only the documents `doc_ids` of the shards in `path`: doc_id, n_tokens and ids as
+    `read_shards` has them, found in their shards without decoding the other documents."""
+    wanted = set(doc_ids)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch[c][i].as_py() for c in batch.schema.names if c != "ids"}
+                ids = np.frombuffer(batch["ids"][i].as_buffer(), f"<u{row['id_bytes']}")
+                ends = EliasFano(len(row["doc_ids"]), row["ends_width"], row["ends_low"], row["ends_high"], row["ends_hints"])
+                found = []
+                for at, key in enumerate(row["doc_ids"]):
+                    if key in wanted:
+                        start, end = ends.select(at - 1) if at else 0, ends.select(at)
+                        found.append({"doc_id": key, "n_tokens": end - start, "ids": ids[start:end].astype("<u4").tobytes()})
+                yield pa.RecordBatch.from_pylist(found, pa.schema([_ARROW_DOC.field(c) for c in ("doc_id", "n_tokens", "ids")]))
+
+    shards = spark.read.schema(SHARD_TYPE).parquet(path).where(F.exists("doc_ids", lambda key: key.isin(*wanted)))
+    return shards.mapInArrow(pick, "doc_id long, n_tokens long, ids binary")
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():

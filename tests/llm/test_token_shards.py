@@ -3,7 +3,7 @@
 import numpy as np
 
 from cardsight.llm.elias_fano import EliasFano
-from cardsight.llm.token_shards import default_tokenizer, read_shards, write_shards
+from cardsight.llm.token_shards import default_tokenizer, read_documents, read_shards, write_shards
 
 
 def test_elias_fano_gives_back_every_number():
@@ -31,3 +31,12 @@ def test_shards_hold_the_tokenizers_ids_in_order(spark, scratch):
         start += n
     write_shards(df.limit(0), f"{scratch}/none", default_tokenizer())
     assert read_shards(spark, f"{scratch}/none").collect() == []
+
+
+def test_single_documents_are_read_as_from_whole_shards(spark, scratch):
+    rows = [(i // 2 if i < 4 else i, f"text {i} " * (i % 7)) for i in range(700)]
+    write_shards(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/shards", default_tokenizer(), shard_tokens=3000)
+    every = [(r.doc_id, r.n_tokens, r.ids) for r in read_shards(spark, f"{scratch}/shards").collect()]
+    for wanted in ([0, 1, 300, 699, 5000], []):
+        got = read_documents(spark, f"{scratch}/shards", wanted).collect()
+        assert sorted(map(tuple, got)) == sorted(r for r in every if r[0] in wanted)
