@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsight.llm import byte_bpe, hash_forest, keyword_search, language_id, quality, secret_scan, shingle_join, source_mixing, token_shards, warc
+from cardsight.llm import byte_bpe, hash_forest, hilbert_shards, keyword_search, language_id, quality, secret_scan, shingle_join, source_mixing, token_shards, warc
 from cardsight.llm.tables import read_corpus
 from cardsight.session import run_folder
 
@@ -102,3 +102,13 @@ def similar_by_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     words = index.weigh(keyword_search.word_counts(docs.where("doc_id % 20 = 0")))
     # A word that no other document has finds nothing.
     return index.search(words.where("df > 1"), with_self=False)
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, near each other in source, language and
+    size. Only each text's size and checksum are sorted, not the text."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = read_corpus(spark, base_dir, "documents").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return hilbert_shards.assign_shards(docs, 16, ["source", "lang"], ["size"], ["text_crc32", "doc_id"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
