@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsight.llm import byte_bpe, hash_forest, hilbert_shards, keyword_search, language_id, quality, secret_scan, shingle_join, source_mixing, token_shards, warc
+from cardsight.llm import byte_bpe, hash_forest, hilbert_shards, keyword_search, language_id, part_codes, quality, secret_scan, shingle_join, source_mixing, token_shards, warc
+from cardsight.llm.joins import measured_side
 from cardsight.llm.tables import read_corpus
 from cardsight.session import run_folder
 
@@ -112,3 +113,13 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return hilbert_shards.assign_shards(docs, 16, ["source", "lang"], ["size"], ["text_crc32", "doc_id"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's code by parts, its error, and the error of all vectors with its label."""
+    found = part_codes.compress(read_corpus(spark, base_dir, "embeddings"))
+    rows = found.rows.withColumn("error", F.aggregate("distances", F.lit(0).cast("long"), lambda a, d: a + d))
+    labels = measured_side(rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c.cast("long")), 2, "0")), ""))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
