@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsight.llm import byte_bpe, hash_forest, hilbert_shards, keyword_search, language_id, part_codes, quality, secret_scan, shingle_join, source_mixing, token_shards, warc
+from cardsight.llm import byte_bpe, hash_forest, hilbert_shards, keyword_search, language_id, part_codes, quality, secret_scan, shingle_join, source_mixing, token_alignment, token_shards, warc
 from cardsight.llm.joins import measured_side
 from cardsight.llm.tables import read_corpus
 from cardsight.session import run_folder
@@ -123,3 +123,13 @@ def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c.cast("long")), 2, "0")), ""))
     return rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
         "vec_id", code.alias("code"), "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's tokens under two tokenizers, aligned, and how usual its links are."""
+    found = token_alignment.align(read_corpus(spark, base_dir, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    path = f"{run_folder(spark, 'token_alignment')}/aligned"
+    found.withColumn("groups_sha256", digest).drop("groups").write.parquet(path)
+    return token_alignment.weigh_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -16,7 +16,10 @@ import numpy as np
 
 #: The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-_UNIT = re.compile(f"[{WHITE_SPACE}]*[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[,.;:!?])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_WORD = f"[{_LETTERS}]++(?:(?=[,.;:!?])|[^{WHITE_SPACE}]*+)"
+# The usual word after one space is tried first.
+_UNIT = re.compile(f" ?{_WORD}|[{WHITE_SPACE}]*+(?:{_WORD}|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++")
 
 
 class UnitEncoder:
