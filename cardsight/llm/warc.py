@@ -5,10 +5,11 @@ text writer, so any file system Spark knows will do and a lost task's file never
 Pages whose payload another page already has become `revisit` records without a body.
 
 Reading: a page may itself contain text that looks like the start of a record. Tasks read
-ranges of the files, cut at everything that could be a start, and name for each the offset
+ranges of the files, cut at everything that could be a start, and name for each part the offset
 where its successor would begin. From these numbers alone, pointer jumping from the start of
-each file keeps the starts that the chain of records reaches. A second reading turns the parts
-into records, so an archive may have any size.
+each file keeps the starts that the chain of records reaches. The parts are written once under
+their place in the file, so an archive may have any size, and it does not matter how Spark would
+cut the files on another reading.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsight.llm.joins import measured_side
+from cardsight.session import run_folder
 
 MAGIC = b"WARC/1.1\r\n"
 #: Files are read in the parts between these; every record but a file's first has one before it.
@@ -36,14 +38,13 @@ _ARROW_RECORD = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("reco
                            ("payload_bytes", pa.int64()), ("payload", pa.binary())])
 
 
-_LINK_TYPE = "file string, size long, range long, n long, bytes long, record_bytes long"
-_ARROW_LINK = pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("size", "range", "n", "bytes", "record_bytes"))])
-#: `first` is where a range's first part begins. The parts numbered `shared` are not a record each,
-#: but pieces of the records at the offsets `owners`.
-_RANGE_TYPE = "file string, range long, first long, shared array<long>, owners array<long>"
-_ARROW_RANGE = pa.schema([("file", pa.string()), ("range", pa.int64()), ("first", pa.int64()), ("shared", pa.list_(pa.int64())), ("owners", pa.list_(pa.int64()))])
-_PIECE_TYPE = "file string, owner long, at long, part binary"
-_ARROW_PIECE = pa.schema([("file", pa.string()), ("owner", pa.int64()), ("at", pa.int64()), ("part", pa.binary())])
+#: The parts of a range of a file in order: how many bytes of the range lie before one, and the
+#: length of the record that seems to begin with it, or -1.
+_PART_TYPE = "file string, size long, range long, n long, before long, bytes long, record_bytes long, part binary"
+_ARROW_PART = pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("size", "range", "n", "before", "bytes", "record_bytes")), ("part", pa.binary())])
+#: With n = -1 the offset of a range's first part; else a part that is no record by itself, and the offset of the record it belongs to.
+_PLACE_TYPE = "file string, range long, n long, offset long"
+_ARROW_PLACE = pa.schema([("file", pa.string()), *((c, pa.int64()) for c in ("range", "n", "offset"))])
 
 
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html",
@@ -93,57 +94,56 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     the full payload's length also there. Fields a record lacks are null. A file that does
     not begin with a record, or breaks off within one, raises an error."""
     meta = lambda name: F.col(f"_metadata.{name}")
-    parts = spark.read.option("lineSep", CUT.decode()).text(path).select(
-        meta("file_path").alias("file"), meta("file_size").alias("size"), meta("file_block_start").alias("range"), F.col("value").cast("binary").alias("part"))
-    ranges = parts.mapInArrow(_links, _LINK_TYPE).groupBy("file").applyInArrow(_follow, _RANGE_TYPE).checkpoint()
-    # Broadcast, a row per range, so that the parts of a range stay in order.
-    placed = parts.join(F.broadcast(ranges), ["file", "range"])
-    records = placed.mapInArrow(_whole_records, RECORD_TYPE)
-    if ranges.where(F.size("shared") > 0).isEmpty():
+    folder = f"{run_folder(spark, 'warc_parts')}/parts"
+    (spark.read.option("lineSep", CUT.decode()).text(path)
+     .select(meta("file_path").alias("file"), meta("file_size").alias("size"), meta("file_block_start").alias("range"), F.col("value").cast("binary").alias("part"))
+     .mapInArrow(_measured_parts, _PART_TYPE).write.parquet(folder))
+    parts = spark.read.schema(_PART_TYPE).parquet(folder)
+    places = parts.drop("part").groupBy("file").applyInArrow(_follow, _PLACE_TYPE).checkpoint()
+    first = places.where("n < 0").select("file", "range", F.col("offset").alias("first"))
+    owned = places.where("n >= 0").withColumnRenamed("offset", "owner")
+    placed = parts.join(measured_side(first), ["file", "range"]).join(measured_side(owned), ["file", "range", "n"], "left").select(
+        "file", "owner", (F.col("first") + F.col("before")).alias("at"), "part")
+    records = placed.where("owner is null").mapInArrow(_whole_records, RECORD_TYPE)
+    if owned.isEmpty():
         return records
-    pieces = placed.where(F.size("shared") > 0).mapInArrow(_pieces, _PIECE_TYPE)
+    pieces = placed.where("owner is not null")
     return records.unionByName(pieces.groupBy("file", "owner").applyInArrow(_joined_record, RECORD_TYPE))
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, int]]:
-    """Every part as its batch, its row there, and its number within its range of the file."""
-    last, n = None, 0
-    for batch in batches:
-        for i, of in enumerate(zip(batch["file"].to_pylist(), batch["range"].to_pylist())):
-            last, n = of, n + 1 if of == last else 0
-            yield batch, i, n
-
-
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each part's length, and that of the record that seems to begin with it, or -1."""
-    rows = []
-    for batch, i, n in _numbered(batches):
-        part, start = batch["part"][i].as_py(), batch["range"][i].as_py()
-        data = part if start == n == 0 else MAGIC + part
-        rows.append({"file": batch["file"][i].as_py(), "size": batch["size"][i].as_py(), "range": start, "n": n, "bytes": len(part),
-                     "record_bytes": _end(data + CUT[:1]) if data.startswith(MAGIC) else -1})
-        if len(rows) == 10_000:
-            yield pa.RecordBatch.from_pylist(rows, _ARROW_LINK)
-            rows = []
-    yield pa.RecordBatch.from_pylist(rows, _ARROW_LINK)
+def _measured_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every part with its number and place in its range, as the text reader gives them in order."""
+    def rows() -> Iterator[dict]:
+        last, n, before = None, 0, 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                this = row["file"], row["range"]
+                if this != last:
+                    last, n, before = this, 0, 0
+                begin = b"" if row["range"] == n == 0 else MAGIC
+                # Bytes count from the magic, which the cut took, except in a file's first part.
+                row |= {"n": n, "before": before - (len(MAGIC) if row["range"] == 0 < n else 0), "bytes": len(row["part"])}
+                row["part"] = begin + row["part"]
+                # The cut behind a part took the last byte of its record.
+                row["record_bytes"] = _end(row["part"] + CUT[:1]) if row["part"].startswith(MAGIC) else -1
+                yield row
+                n, before = n + 1, before + row["bytes"] + len(CUT)
+    return _batches(rows(), "part", _ARROW_PART)
 
 
 def _follow(links: pa.Table) -> pa.Table:
-    """The ranges of one file, with the parts in them that are not a record each."""
+    """Where the ranges of one file begin, and which parts in them are not a record each."""
     links = links.sort_by([("range", "ascending"), ("n", "ascending")])
-    file, size = links["file"][0].as_py(), links["size"][0].as_py()
-    start, length = links["range"].to_numpy(), links["record_bytes"].to_numpy()
+    size, start, length = links["size"][0].as_py(), links["range"].to_numpy(), links["record_bytes"].to_numpy()
     begin = np.cumsum(links["bytes"].to_numpy() + len(CUT)) - links["bytes"].to_numpy() - len(CUT)
     at = np.append(0, begin[1:] - len(MAGIC))
     reached = reached_records(at, np.where(length < 0, -1, at + length), size)
     record = np.cumsum(reached) - 1
-    shared, owner = np.bincount(record)[record] > 1, at[reached][record]
+    shared = np.flatnonzero(np.bincount(record)[record] > 1)
     new = np.flatnonzero(np.append(True, np.diff(start) != 0))
-    rows = []
-    for a, b in zip(new, np.append(new[1:], len(at))):
-        n = np.flatnonzero(shared[a:b])
-        rows.append({"file": file, "range": int(start[a]), "first": int(begin[a]), "shared": n, "owners": owner[a:b][n]})
-    return pa.Table.from_pylist(rows, _ARROW_RANGE)
+    columns = [np.append(start[new], start[shared]), np.append(np.full(len(new), -1), links["n"].to_numpy()[shared]),
+               np.append(np.where(begin[new] > 0, begin[new] - len(MAGIC), 0), at[reached][record[shared]])]
+    return pa.table([pa.array([links["file"][0].as_py()] * len(columns[0]), pa.string()), *map(pa.array, columns)], schema=_ARROW_PLACE)
 
 
 def reached_records(at: np.ndarray, successor: np.ndarray, size: int) -> np.ndarray:
@@ -166,20 +166,6 @@ def reached_records(at: np.ndarray, successor: np.ndarray, size: int) -> np.ndar
     return reached[:n]
 
 
-def _placed(batches: Iterator[pa.RecordBatch], shared: bool) -> Iterator[tuple[str, int, int | None, bytes]]:
-    """File, offset, owner and bytes of the parts that are shared, or of those that are a record."""
-    begin, owners = 0, {}
-    for batch, i, n in _numbered(batches):
-        if n == 0:
-            begin = batch["first"][i].as_py()
-            owners = dict(zip(batch["shared"][i].as_py(), batch["owners"][i].as_py()))
-        part = batch["part"][i].as_py()
-        if (n in owners) == shared:
-            whole = begin == 0
-            yield batch["file"][i].as_py(), 0 if whole else begin - len(MAGIC), owners.get(n), part if whole else MAGIC + part
-        begin += len(part) + len(CUT)
-
-
 def _batches(rows: Iterator[dict], content: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     some, size = [], 0
     for row in rows:
@@ -192,16 +178,10 @@ def _batches(rows: Iterator[dict], content: str, schema: pa.Schema) -> Iterator[
 
 
 def _whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # The cut behind a part took the last byte of its record.
-    rows = ({"file": file, "offset": at, **_record(part + CUT[:1])} for file, at, _, part in _placed(batches, False))
+    rows = ({"file": row["file"], "offset": row["at"], **_record(row["part"] + CUT[:1])} for batch in batches for row in batch.to_pylist())
     return _batches(rows, "payload", _ARROW_RECORD)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ({"file": file, "owner": owner, "at": at, "part": part} for file, at, owner, part in _placed(batches, True))
-    return _batches(rows, "part", _ARROW_PIECE)
-
-
 def _joined_record(pieces: pa.Table) -> pa.Table:
     pieces = pieces.sort_by("at")
     data = CUT[:1].join(pieces["part"].to_pylist()) + CUT[:1]

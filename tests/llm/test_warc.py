@@ -59,3 +59,23 @@ def test_damaged_archive_is_an_error(spark, scratch):
         file.write_bytes(damaged)
         with pytest.raises(Exception, match="an archive is damaged"):
             read_archives(spark, str(file)).collect()
+
+
+def test_files_cut_elsewhere_between_building_and_reading_the_result(spark, scratch):
+    rows = [(i, f"http://example.com/{i}", f"{i} " + FAKE * (i % 3) + "y" * (i * 37 % 400)) for i in range(300)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2), f"{scratch}/warc")
+    cuts = [{"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.leafNodeDefaultParallelism": "6"},
+            {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.leafNodeDefaultParallelism": "2"}]
+    before = {name: spark.conf.get(name, None) for name in cuts[0]}
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        for name, value in cuts[0].items():
+            spark.conf.set(name, value)
+        records = read_archives(spark, f"{scratch}/warc")
+        for name, value in cuts[1].items():
+            spark.conf.set(name, value)
+        assert sorted(int(r.record_id.split(":")[-1]) for r in records.collect()) == list(range(300))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
