@@ -38,8 +38,8 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
     """Each text's distinct shingles of `words` words as sorted 64-bit hashes. A text with fewer
     words has one shingle, the whole sequence; one without words or null has none."""
     hashes, first = word_hashes(texts)
-    whole = sum((hashes[k:len(hashes) - words + 1 + k] * _RANDOM[256 + k] for k in range(words)), np.zeros(max(0, len(hashes) - words + 1), np.uint64))
-    whole = mix(whole)
+    count = max(0, len(hashes) - words + 1)
+    whole = mix(sum((hashes[k:count + k] * _RANDOM[256 + k] for k in range(words)), np.zeros(count, np.uint64)))
     sets = []
     for a, b in zip(first.tolist(), first[1:].tolist()):
         if b - a >= words:

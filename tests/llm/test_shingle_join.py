@@ -57,3 +57,9 @@ def test_empty_table_and_repeated_rows(spark):
     df = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, None)], "doc_id long, text string")
     assert near_duplicates(df.limit(0)).collect() == []
     assert sorted(map(tuple, near_duplicates(df).collect())) == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 0, 3)]
+
+
+@pytest.mark.parametrize("text", ["one two three", "one", "one two three four five"])
+def test_a_table_of_one_short_text(spark, text):
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 1, 1), (2, 0, 2)]
