@@ -26,9 +26,8 @@ from cardsight.llm.unit_encoder import slices
 #: Longer words are read in pieces of so many bytes.
 WORD_BYTES = 20
 STATES = 24
-#: At most so many documents are used for training, and so many different words of them.
-MAX_TRAINING_ROWS = 3000
-MAX_TRAINING_WORDS = 60_000
+#: At most so many documents are used for training, with all their words.
+MAX_TRAINING_ROWS = 1000
 
 #: Letters in lower case; everything else in ASCII separates words.
 _LETTERS = np.array([c if 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256)], np.uint8)
@@ -142,13 +141,12 @@ class LanguageModel:
 
 
 def fit(texts: list[str | None], languages: list[str], states: int = STATES, epochs: int = 4, batch: int = 256,
-        rate: float = 4e-3, seed: int = 7, max_words: int = MAX_TRAINING_WORDS) -> LanguageModel:
+        rate: float = 4e-3, seed: int = 7) -> LanguageModel:
     """Train on the texts' words, each labelled with its document's language, by Adam steps."""
     names, label = np.unique(np.array(languages, object).astype(str), return_inverse=True)
     rng = np.random.default_rng(seed)
     words, word, owner = words_of(texts)
     pairs = np.unique(np.column_stack([word, label[owner]]), axis=0)
-    pairs = pairs[rng.permutation(len(pairs))[:max_words]]
     # Every language counts the same, however many documents it has.
     weight = (len(pairs) / len(names) / np.maximum(np.bincount(pairs[:, 1], minlength=len(names)), 1)).astype(np.float32)
     spread = lambda *shape: rng.normal(0, shape[0] ** -0.5 if shape[0] != 256 else 0.3, shape).astype(np.float32)
@@ -180,19 +178,22 @@ def fit(texts: list[str | None], languages: list[str], states: int = STATES, epo
     return model
 
 
-def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
+def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel | None:
     """A model of `lang` trained on at most `max_rows` documents with a text and a language,
-    those with the smallest hashed keys."""
+    those with the smallest hashed keys; None if there is no such document."""
     chosen = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(key).orderBy(F.xxhash64(key), key).limit(max_rows)
     rows = docs.join(F.broadcast(chosen), key).select(key, F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null").toArrow().sort_by(key)
     if not rows.num_rows:
-        raise ValueError("no document has both a text and a language to learn from")
+        return None
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 
-def language(model: LanguageModel, text: str = "text") -> Column:
+def language(model: LanguageModel | None, text: str = "text") -> Column:
     """struct<lang, score>: the likeliest language of a text and its probability; `und` and 0
-    if the text is null or has no letter."""
+    if the text is null or has no letter, or without a model."""
+    unknown = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
+    if model is None:
+        return unknown
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
     @F.arrow_udf("struct<lang:string,score:double>")
@@ -203,5 +204,4 @@ def language(model: LanguageModel, text: str = "text") -> Column:
             yield pa.StructArray.from_arrays([pa.array([model.languages[i] for i in p.argmax(axis=1)] if len(p) else [], pa.string()),
                                               pa.array(p.max(axis=1) if len(p) else [], pa.float64())], fields=list(kind))
 
-    unknown = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(F.col(text), F.lit("")).rlike(r"\p{L}"), predicted(F.col(text))).otherwise(unknown)

@@ -72,3 +72,21 @@ def test_odd_rows(spark, halves):
     scores = docs.select(quality.quality_score(quality.train(docs, no_labels)).alias("s")).collect()
     assert [r.s for r in scores] == [0.5] * 4
     assert docs.limit(0).select(language_id.language(model)).collect() == []
+    for unknown in (docs.limit(0).withColumn("lang", F.lit("en")), docs.withColumn("lang", F.lit(None).cast("string"))):
+        nothing = language_id.train(unknown)
+        assert {r.found.lang for r in docs.select(language_id.language(nothing).alias("found")).collect()} == {"und"}
+
+
+def test_remembered_words_read_like_every_word_by_itself():
+    texts = ["the cat and the dog, the end", "der hund und die katze " * 3, "a" * 50 + " x"]
+    model = language_id.fit(texts, ["en", "de", "en"], states=4)
+    for text, row in zip(texts, model.predict(texts)):
+        total, count = np.zeros(2), 0
+        for word in text.replace(",", " ").encode().split():
+            for at in range(0, len(word), language_id.WORD_BYTES):
+                piece = word[at:at + language_id.WORD_BYTES]
+                one = np.frombuffer(piece.ljust(language_id.WORD_BYTES, b"\0"), np.uint8)[None]
+                total += model.positions(one, np.array([len(piece)]))[0][0, :len(piece)].sum(axis=0)
+                count += len(piece)
+        p = np.exp(total / count ** 0.5)
+        assert row == pytest.approx(p / p.sum(), rel=1e-4)
