@@ -116,7 +116,7 @@ def fit(texts: list[str | None], metadata: np.ndarray, labels: np.ndarray, epoch
         rate: float = 0.05, decay: float = 1e-4, seed: int = 11) -> FactorisationMachine:
     """Minimise the log loss by AdaGrad steps over shuffled batches."""
     rng = np.random.default_rng(seed)
-    parts = [features(texts[some], metadata[some]) for some in slices(texts, 1_000_000)]
+    parts = [features(texts[some], metadata[some]) for some in slices(texts)]
     every = Features(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("words", "counts", "dense")))
     n, width = 1 << WORD_BITS, every.dense.shape[1]
     model = FactorisationMachine(float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))), np.zeros(n + width, np.float32),

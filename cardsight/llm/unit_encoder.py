@@ -51,7 +51,7 @@ class UnitEncoder:
         return out
 
 
-def slices(texts: list[str | None], chars: int = 4_000_000) -> list[slice]:
+def slices(texts: list[str | None], chars: int = 1_000_000) -> list[slice]:
     """Consecutive slices of `texts` of about `chars` characters each, so memory stays bounded."""
     out, first, size = [], 0, 0
     for i, text in enumerate(texts):
