@@ -196,3 +196,16 @@ def test_positions_dense_on_a_larger_table(spark, data_root):
     stats = out.agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("lo"), F.max("position").alias("hi"),
                     F.count_distinct("position").alias("d")).first()
     assert stats.n == t.count() == stats.hi == stats.d and stats.lo == 1
+
+
+def test_frames_cost_the_same_however_full(spark):
+    # One card whose rows all lie in one frame: with equal amounts the deviation is exactly zero.
+    rows = spark.range(30_000).select(
+        F.lit(1).cast("long").alias("cc_num"), F.timestamp_seconds(F.lit(1_717_200_000) + F.col("id")).alias("datetime"),
+        F.col("id").cast("string").alias("tid"), F.when(F.col("id") < 29_000, F.when(F.col("id") % 7 > 0, 0.1)).otherwise(3e9 + F.col("id") % 2).alias("amount"),
+        F.lit(10.0).alias("latitude"), F.lit(20.0).alias("longitude"))
+    got = {int(r["tid"]): r for r in rolling.sequence_rolling(rows, {"": 28_000, "short_": 100}).collect()}
+    assert len(got) == 30_000 and got[0]["trans_volume_mavg"] is None and got[0]["trans_volume_mstd"] == 0.0
+    assert (got[28_999]["trans_volume_mavg"], got[28_999]["trans_volume_mstd"], got[28_999]["trans_freq"]) == (0.1, 0.0, 24_000)
+    assert got[29_999]["short_trans_volume_mavg"] == 3e9 + 0.5 and got[29_999]["loc_delta_mavg"] == 0.0
+    assert got[29_999]["short_trans_volume_mstd"] == pytest.approx((25 / 99) ** 0.5, rel=1e-12)
