@@ -68,17 +68,3 @@ def parse_card_expiry(text) -> Column:
     ok = (m != "") & (m.cast("int").between(1, 12))
     return F.when(ok, F.make_timestamp(
         F.lit(2000) + y.cast("int"), m.cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)")))
-
-
-def month_labels_between(lo_us: int, hi_us: int) -> list[str]:
-    """'yyyy-M' labels of every UTC calendar month from the instant lo_us to hi_us
-    (epoch microseconds), both included: a short list used for partition pruning."""
-    import datetime as _dt
-    epoch = _dt.datetime(1970, 1, 1)
-    lo = epoch + _dt.timedelta(microseconds=int(lo_us))
-    hi = epoch + _dt.timedelta(microseconds=int(hi_us))
-    y, m, out = lo.year, lo.month, []
-    while (y, m) <= (hi.year, hi.month):
-        out.append(f"{y}-{m}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out

@@ -60,16 +60,50 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/") if root else f"{checkpoint_dir(spark)}/cardsight-store"
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a storage error is raised, not taken for absence."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    files, p = _file_system(spark, path)
+    return files.exists(p)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    files, p = _file_system(spark, folder)
+    return [f.getPath().getName() for f in files.listStatus(p)] if files.exists(p) else []
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    files, p = _file_system(spark, path)
+    stream = files.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that others see whole or not at all; it must not exist yet."""
+    files, p = _file_system(spark, path)
+    _, draft = _file_system(spark, f"{path[:path.rindex('/')]}/_draft-{uuid.uuid4().hex[:12]}")
+    stream = files.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if files.exists(p) or not files.rename(draft, p):
+        raise RuntimeError(f"{path} was written by someone else at the same time")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made in this run under a name of its own."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    files, p = _file_system(spark, path)
+    files.delete(p, True)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

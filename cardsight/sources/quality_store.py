@@ -35,7 +35,7 @@ def validated_insert(store: FeatureStore, spec: TableSpec, batch: DataFrame, che
     if policy not in ("always", "strict"):
         raise ValueError("policy must be 'always' or 'strict'")
     spark = batch.sparkSession
-    staging = store._staging_path(spec.name)
+    staging = store.staging_path(spec.name)
     batch.write.parquet(staging)
     staged = spark.read.schema(batch.schema).parquet(staging)
     rows = validate(staged, checks).collect()  # one row per check

@@ -1,11 +1,12 @@
 """Feature tables: upsert, delete, partition handling and scans."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import types as T
 
-from cardsight.sources.feature_store import FeatureStore, TableNotFound, TableSpec
+from cardsight.sources.feature_store import MAX_CHANGE_FOLDERS, FeatureStore, TableNotFound, TableSpec
 
 SCHEMA = T.StructType([T.StructField("cc_num", T.LongType()), T.StructField("datetime", T.TimestampType()),
                        T.StructField("v", T.DoubleType()), T.StructField("part", T.StringType())])
@@ -104,17 +105,58 @@ def test_unpartitioned_upsert_keeps_spec_and_rows(spark, scratch):
     assert content(FeatureStore(spark, scratch)) == [(1, "x"), (2, "x"), (3, "x"), (4, "y")]
 
 
-def test_partition_emptied_by_a_later_run_has_no_rows(spark, scratch):
+def test_partition_emptied_by_a_later_run_leaves_the_list(spark, scratch):
     FeatureStore(spark, scratch).upsert(SPEC, rows(spark, [(1, ts(1), 1.0, "a"), (2, ts(1), 2.0, "b")]))
     later = FeatureStore(spark, scratch)
     later.delete(SPEC, spark.createDataFrame([(2, ts(1))], "cc_num long, datetime timestamp"))
     assert content(later) == [(1, ts(1), 1.0, "a")]
+    assert [p.partition for p in later.parts("t", 1)] == ["part=a"]
+    later.delete(SPEC, spark.createDataFrame([(1, ts(1))], "cc_num long, datetime timestamp"))
+    assert later.parts("t", 1) == [] and content(later) == []
+
+
+def test_broken_off_write_is_never_seen(spark, scratch):
+    store = FeatureStore(spark, scratch)
+    store.upsert(SPEC, rows(spark, [(1, ts(1), 1.0, "a")]))
+    # Files of a write that ended before its list was published.
+    rows(spark, [(9, ts(1), 9.0, "a")]).write.partitionBy("part").parquet(f"{scratch}/t/v1/write=2")
+    assert content(store) == [(1, ts(1), 1.0, "a")]
+    store.insert(SPEC, rows(spark, [(2, ts(1), 2.0, "a")]))
+    assert content(store) == [(1, ts(1), 1.0, "a"), (2, ts(1), 2.0, "a")]
+
+
+def test_partition_values_with_special_characters(spark, scratch):
+    store = FeatureStore(spark, scratch)
+    odd = ["a b", "x/y:z", "50%", "é", "", None, "[1]", "2024-06-03 00:00:00"]
+    store.upsert(SPEC, rows(spark, [(i, ts(1), 1.0, v) for i, v in enumerate(odd)]))
+    store.upsert(SPEC, rows(spark, [(i, ts(1), 2.0, v) for i, v in enumerate(odd)]))
+    assert [r[2] for r in content_by_key(store)] == [2.0] * len(odd)
+
+
+def content_by_key(store):
+    return sorted((tuple(r) for r in store.scan("t", 1).collect()), key=lambda r: r[0])
+
+
+def test_changes_write_only_their_rows_and_are_merged_in_time(spark, scratch):
+    spec = TableSpec(name="t", version=1, primary_key=("cc_num",), event_time="datetime", partition_key="part", partition_expr="'a'")
+    store = FeatureStore(spark, scratch)
+    store.add_changes(spec, rows(spark, [(i, ts(1), 0.0, "a") for i in range(50)]))
+    for n in range(1, MAX_CHANGE_FOLDERS + 3):
+        store.add_changes(spec, rows(spark, [(n, ts(1), float(n), "a")]))
+        if n <= MAX_CHANGE_FOLDERS:
+            assert spark.read.parquet(f"{scratch}/t/v1/write={n + 1}").count() == 1
+        assert [r[2] for r in content_by_key(store)] == [float(i) if 0 < i <= n else 0.0 for i in range(50)]
+    assert sum(p.changes for p in store.parts("t", 1)) == 1
+    store.upsert(spec, rows(spark, [(1, ts(1), -1.0, "a")]))
+    store.remove_replaced(spec)
+    assert content_by_key(store)[1][2] == -1.0 and len(store.parts("t", 1)) == 1
+    assert [p.name for p in Path(scratch, "t/v1").glob("write=*")] == [f"write={store.parts('t', 1)[0].write}"]
 
 
 def test_unreadable_table_is_an_error_not_an_empty_one(spark, scratch):
     store = FeatureStore(spark, scratch)
     store.upsert(SPEC, rows(spark, [(1, ts(1), 1.0, "a")]))
-    file = next(p for p in __import__("pathlib").Path(scratch).glob("t/v1/part=a/*.parquet"))
+    file = next(p for p in Path(scratch).glob("t/v1/write=1/part=a/*.parquet"))
     file.write_bytes(b"corrupted for the test")
     with pytest.raises(Exception):
         store.upsert(SPEC, rows(spark, [(2, ts(1), 1.0, "a")]))
