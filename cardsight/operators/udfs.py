@@ -2,15 +2,15 @@
 
 Built-in features never go through Python. These wrappers are for user code:
 Series -> Series functions run as Arrow-batched pandas UDFs; table -> table
-functions run per group with applyInPandas, or per pair of matching groups with
-cogroup. A group handed to a pandas function must fit in one Python worker's
-memory, so group keys should not be hot (e.g. card and month, not card alone for
-a fleet card).
+functions run per group, or per pair of matching groups. `apply_per_group` and
+`apply_per_cogroup` hand over whole groups, which must fit in one Python worker's
+memory. For keys that may be hot, such as a fleet card, `apply_per_group_in_batches`
+passes a group piece by piece in order, and `apply_with_matches` spreads it over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,6 +49,43 @@ def apply_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame],
     return df.groupBy(*keys).applyInPandas(run, schema)
 
 
+def apply_per_group_in_batches(df: DataFrame, keys: list[str], order: list[str],
+                               fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                               new_fields: list[T.StructField]) -> DataFrame:
+    """Like `apply_per_group` for groups of any size: `fn` gets a group's rows sorted by
+    `order` as an iterator of frames and yields frames, carrying over what later rows need."""
+    schema = extend_schema(df.schema, new_fields)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for out in fn(batches):
+            yield out[[f.name for f in schema.fields]]
+    # Sorted by the keys first, as grouping needs it, so the order within a group stays.
+    in_order = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return in_order.groupBy(*keys).applyInPandas(run, schema)
+
+
+def apply_with_matches(left: DataFrame, right: DataFrame, key: str,
+                       fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
+    """Apply a function to rows of `left` together with all rows of `right` of the same key.
+
+    `fn` may get a key's left rows in several frames, each time with the same right rows, which
+    must be few for each key. So a key that many left rows share is spread over tasks. Keys
+    found only on the right give no call."""
+    matches = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_list(F.struct(*right.columns)).alias("_matches"))
+    names, kinds = right.columns, right.schema
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, rows in batch.groupby(key, dropna=False, sort=False):
+                found = rows["_matches"].iloc[0]
+                frame = pd.DataFrame([tuple(r[c] for c in names) for r in (found if found is not None else [])], columns=names)
+                for field in kinds.fields:
+                    if isinstance(field.dataType, (T.TimestampType, T.DateType)):
+                        frame[field.name] = pd.to_datetime(frame[field.name])
+                yield fn(rows.drop(columns="_matches"), frame)[[f.name for f in schema.fields]]
+    return left.join(matches, key, "left").mapInPandas(run, schema)
+
+
 def apply_per_cogroup(left: DataFrame, right: DataFrame, key: str,
                       fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
     """Apply a function to the matching groups of two tables grouped by the same key."""

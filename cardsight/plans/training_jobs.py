@@ -15,7 +15,9 @@ from cardsight.operators.model import FRAUD_VIEW
 from cardsight.plans.common import dedup_labels, features, raw, stage, staged_features
 from cardsight.session import path_exists, run_folder, small_frame, store_root
 from cardsight.sources.csv_export import read_exact_csv, write_exact_csv
+from cardsight.sources.tables import tables_fingerprint
 
+TRAINING_TABLES = ["card_txns", "fraud_labels", "card_profiles"]
 TRAINING_COLUMNS = ["cc_num", "datetime", "fraud_label", *FRAUD_VIEW.columns]
 
 # Half-open UTC event-time ranges for the time-range split.
@@ -138,9 +140,9 @@ def split_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_model_path(spark: SparkSession, base_dir: str) -> str:
     """Where the fraud model trained on the tables in `base_dir` is saved, for every job that
-    scores with it."""
+    scores with it. Once a file of these tables changes, it is another place."""
     tables = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{store_root(spark)}/models/fraud/{tables}"
+    return f"{store_root(spark)}/models/fraud/{tables}-{tables_fingerprint(spark, base_dir, TRAINING_TABLES)}"
 
 
 def saved_model(spark: SparkSession, base_dir: str, folder: str, model_path: str | None = None,

@@ -3,6 +3,8 @@ own code and show the three ways such code runs on Spark."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,20 +30,20 @@ def _haversine(lat1, lon1, lat2, lon2):
     return 2 * np.arcsin(np.sqrt(np.clip(h, 0.0, 1.0)))
 
 
-def group_deltas(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Example frame -> frame function: per group, ordered by (datetime, tid),
-    location and time deltas to the previous row (0 for the first row or a null
-    coordinate)."""
-    g = pdf.sort_values(["datetime", "tid"]).reset_index(drop=True)
-    loc = _haversine(g["latitude"], g["longitude"], g["latitude"].shift(1), g["longitude"].shift(1))
-    g["loc_delta_t_minus_1"] = np.nan_to_num(loc, nan=0.0)
-    dt = (g["datetime"] - g["datetime"].shift(1)).dt.total_seconds() / DAY_SECONDS
-    g["time_delta_t_minus_1"] = dt.fillna(0.0)
-    return g
+def group_deltas(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Example function over a group's frames in order of (datetime, tid): location and time
+    deltas to the previous row (0 for the first row or a null coordinate)."""
+    before = None
+    for g in batches:
+        last = pd.concat([before, g]).shift(1).iloc[-len(g):]
+        loc = _haversine(g["latitude"], g["longitude"], last["latitude"], last["longitude"])
+        gap = (g["datetime"] - last["datetime"]).dt.total_seconds() / DAY_SECONDS
+        before = g.iloc[-1:]
+        yield g.assign(loc_delta_t_minus_1=np.nan_to_num(loc, nan=0.0), time_delta_t_minus_1=gap.fillna(0.0))
 
 
 def card_age_expiry(txns: pd.DataFrame, profiles: pd.DataFrame) -> pd.DataFrame:
-    """Example cogroup function: a card's rows with holder age (years of 365.2425
+    """Example function of two tables: a card's rows with holder age (years of 365.2425
     days) and days to expiry from its profile rows; nulls without a profile."""
     out = txns[["tid", "cc_num", "datetime"]].copy()
     if len(profiles):
@@ -71,18 +73,18 @@ def grouped_feature_udf(spark: SparkSession, base_dir: str) -> DataFrame:
     """A user's frame function per (card, month): deltas restart each month."""
     rows = _deduped(spark, base_dir).select("tid", "cc_num", "datetime", "latitude", "longitude") \
         .withColumn("month", year_month("datetime"))
-    out = udfs.apply_per_group(rows, ["cc_num", "month"], group_deltas, [
+    out = udfs.apply_per_group_in_batches(rows, ["cc_num", "month"], ["datetime", "tid"], group_deltas, [
         T.StructField("loc_delta_t_minus_1", T.DoubleType()), T.StructField("time_delta_t_minus_1", T.DoubleType()),
         T.StructField("MONTH", T.StringType())])
     return out.select("tid", "cc_num", "datetime", "month", "loc_delta_t_minus_1", "time_delta_t_minus_1")
 
 
 def cogrouped_feature_udf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A user's function on the matching groups of transactions and profiles."""
+    """A user's function on a card's transactions and its profile rows."""
     rows = _deduped(spark, base_dir).select("tid", "cc_num", "datetime")
     profiles = raw(spark, base_dir, "card_profiles").select("cc_num", "birthdate", "cc_expiration_date")
     schema = T.StructType([T.StructField("tid", T.StringType()), T.StructField("cc_num", T.LongType()),
                            T.StructField("datetime", T.TimestampType()),
                            T.StructField("age_at_transaction", T.DoubleType()),
                            T.StructField("days_until_card_expires", T.DoubleType())])
-    return udfs.apply_per_cogroup(rows, profiles, "cc_num", card_age_expiry, schema)
+    return udfs.apply_with_matches(rows, profiles, "cc_num", card_age_expiry, schema)

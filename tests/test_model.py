@@ -69,3 +69,24 @@ def test_walk_forward_months_add_up(spark, data_root):
     got = training_jobs.walk_forward_backtest(spark, d).collect()
     assert [(r.month, r.row_count, r.fraud_count) for r in got] == [(m.month, m.n, m.frauds) for m in months[1:]]
     assert all(0 <= r.true_positives <= r.fraud_count and 0 <= r.macro_f1 <= 1 for r in got)
+
+
+def test_changed_tables_get_a_model_of_their_own(spark, data_root, scratch):
+    from cardsight.plans.common import raw
+    for name in training_jobs.TRAINING_TABLES:
+        raw(spark, f"{data_root}/sf0.001", name).write.parquet(f"{scratch}/{name}.parquet")
+    before = training_jobs.fraud_model_path(spark, scratch)
+    assert before == training_jobs.fraud_model_path(spark, scratch)
+    raw(spark, scratch, "fraud_labels").limit(1).write.mode("append").parquet(f"{scratch}/fraud_labels.parquet")
+    assert before != training_jobs.fraud_model_path(spark, scratch)
+
+
+def test_every_row_is_predicted_with_the_saved_model(spark, data_root, scratch):
+    from cardsight.plans.common import features
+    d = f"{data_root}/sf0.001"
+    fitted, _ = training_jobs.fit_and_save(spark, d, scratch, model_path=f"{scratch}/fraud_model")
+    got = training_jobs.batch_predict(spark, d, model_path=f"{scratch}/fraud_model")
+    assert got.columns == ["tid", "cc_num", "datetime", "prediction", "probability"]
+    rows = got.collect()
+    assert sorted(r.tid for r in rows) == sorted(r.tid for r in features(spark, d).select("tid").collect())
+    assert all((r.prediction == 1) == (r.probability > 0.5) for r in rows)
