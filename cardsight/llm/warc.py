@@ -97,7 +97,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     folder = f"{run_folder(spark, 'warc_parts')}/parts"
     (spark.read.option("lineSep", CUT.decode()).text(path)
      .select(meta("file_path").alias("file"), meta("file_size").alias("size"), meta("file_block_start").alias("range"), F.col("value").cast("binary").alias("part"))
-     .mapInArrow(_measured_parts, _PART_TYPE).write.parquet(folder))
+     .mapInArrow(_measured_parts, _PART_TYPE).write.option("compression", "zstd").parquet(folder))
     parts = spark.read.schema(_PART_TYPE).parquet(folder)
     places = parts.drop("part").groupBy("file").applyInArrow(_follow, _PLACE_TYPE).checkpoint()
     first = places.where("n < 0").select("file", "range", F.col("offset").alias("first"))
