@@ -14,7 +14,8 @@ import argparse
 import importlib
 
 JOB_MODULES = ["cardsight.plans.feature_jobs", "cardsight.plans.quality_jobs", "cardsight.plans.raw_jobs",
-               "cardsight.plans.store_jobs", "cardsight.plans.training_jobs", "cardsight.plans.udf_jobs",
+               "cardsight.plans.pattern_jobs", "cardsight.plans.store_jobs", "cardsight.plans.training_jobs",
+               "cardsight.plans.udf_jobs",
                "cardsight.plans.end_to_end", "cardsight.streaming.jobs"]
 
 

@@ -440,7 +440,40 @@ COGROUPED_FEATURE_UDF_SQL = f"""SELECT t.tid, t.cc_num, t.datetime,
 FROM {PREPARED} t LEFT JOIN {PROFILES} p ON t.cc_num = p.cc_num"""
 
 # Query name -> reference SQL, for every job whose result SQL can state.
+FLAGGED = f"""(SELECT t.*, f.tid IS NOT NULL AS is_fraud, upper(trim(t.country)) = 'US' AS at_home FROM {PREPARED} t
+  LEFT JOIN (SELECT DISTINCT tid FROM fraud_labels WHERE fraud_label = 1) f ON t.tid = f.tid)"""
+
+FRAUD_PATTERN_ALERTS_SQL = f"""WITH runs AS (
+  SELECT *, sum(CASE WHEN datetime <= before + INTERVAL 120 SECOND THEN 0 ELSE 1 END) OVER (PARTITION BY cc_num ORDER BY datetime) AS run
+  FROM (SELECT *, lag(datetime) OVER (PARTITION BY cc_num ORDER BY datetime) AS before FROM {FLAGGED})),
+pairs AS (
+  SELECT *, last_value(CASE WHEN at_home THEN {{'t': datetime, 'a': amount, 'f': is_fraud}} END IGNORE NULLS)
+    OVER (PARTITION BY cc_num ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS home
+  FROM {FLAGGED} WHERE category = 'cash_withdrawal')
+SELECT 'burst' AS kind, cc_num, min(datetime) AS start_time, max(datetime) AS end_time, count(*) AS txn_count, sum(amount) AS amount,
+  count(*) FILTER (is_fraud) AS fraud_count FROM runs GROUP BY cc_num, run HAVING count(*) >= 3
+UNION ALL
+SELECT 'withdrawal_abroad', cc_num, home.t, datetime, 2, coalesce(amount + home.a, amount, home.a), is_fraud::INT + home.f::INT
+FROM pairs WHERE NOT at_home AND datetime <= home.t + INTERVAL 5 HOUR"""
+
+# Of updates at one time only the greatest id is ever in force.
+PROFILE_HISTORY_FEATURES_SQL = f"""WITH updates AS (
+  SELECT DISTINCT * REPLACE (updated_at AT TIME ZONE 'UTC' AS updated_at, birthdate AT TIME ZONE 'UTC' AS birthdate,
+    cc_expiration_date AT TIME ZONE 'UTC' AS cc_expiration_date) FROM profile_updates
+  QUALIFY update_id = max(update_id) OVER (PARTITION BY cc_num, updated_at)),
+found AS (
+  SELECT t.tid, t.cc_num, t.datetime, u.update_id, {", ".join(f"CASE WHEN u.update_id IS NULL THEN p.{c} ELSE u.{c} END AS {c}"
+    for c in ("cc_provider", "cc_type", "country_of_residence", "birthdate", "cc_expiration_date"))}
+  FROM {PREPARED} t ASOF LEFT JOIN updates u ON t.cc_num = u.cc_num AND t.datetime >= u.updated_at
+  LEFT JOIN {PROFILES} p ON t.cc_num = p.cc_num)
+SELECT tid, cc_num, datetime, update_id, cc_provider, cc_type, country_of_residence,
+  (epoch_us(datetime) - epoch_us(birthdate)) / 31556952e6 AS age_at_transaction,
+  (epoch_us(cc_expiration_date) - epoch_us(datetime)) / 86400e6 AS days_until_card_expires FROM found"""
+
+
 BY_QUERY = {
+    "fraud_pattern_alerts": FRAUD_PATTERN_ALERTS_SQL,
+    "profile_history_features": PROFILE_HISTORY_FEATURES_SQL,
     "batch_transaction_features": TRANSACTION_FEATURES_SQL,
     "batch_label_features": LABEL_FEATURES_SQL,
     "batch_profile_features": PROFILE_FEATURES_SQL,
