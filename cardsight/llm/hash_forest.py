@@ -74,18 +74,25 @@ class HashForest:
             yield np.flatnonzero(near)
 
 
+def _once(rows: pa.Table) -> pa.Table:
+    """The rows in order of id, one for each id."""
+    rows = rows.sort_by("id")
+    return rows.filter(pa.array(np.append(True, np.diff(rows["id"].to_numpy()) != 0)[:rows.num_rows]))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding",
             seed: int = 3, shard_rows: int = SHARD_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The k nearest found for each query: query_id, rank from 1, vec_id, score.
 
     The score is the inner product in double precision; ties go to the smaller id, and a row is
-    never its own neighbour. Both tables hold `key` (unique) and `vector`. Vectors that are
+never its own neighbour. Both tables hold `key` and `vector`; a row delivered twice counts
+    once, and one without a key takes no part. Vectors that are
     null, zero, have a null or non-finite component, or not the table's most frequent length
     take no part. An empty table, or one without usable vectors, gives an empty result."""
     lengths = (vectors.where(usable(F.col(vector))).groupBy(F.size(vector).alias("n")).count()
                .orderBy(F.desc("count"), "n").limit(1).collect())
     length, rows = lengths[0] if lengths else (0, 0)
-    picked = lambda df: (df.where(usable(F.col(vector)) & (F.size(vector) == length))
+    picked = lambda df: (df.where(usable(F.col(vector)) & (F.size(vector) == length) & F.col(key).isNotNull())
                          .select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")))
     base, asked = picked(vectors), picked(queries)
     shards, blocks = max(1, ceil(rows / shard_rows)), max(1, ceil(asked.count() / block_rows))
@@ -97,7 +104,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     def search(cell: tuple, own: pa.Table, asking: pa.Table) -> pa.Table:
         if not own.num_rows or not asking.num_rows:
             return _FOUND.empty_table()
-        own = own.sort_by("id")
+        own, asking = _once(own), _once(asking)
         ids, v = own["id"].to_numpy(), own["v"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         queries = asking["v"].combine_chunks().flatten().to_numpy().reshape(-1, length)
         forest, found = HashForest(v.astype(np.float32), seed + cell[0].as_py()), []

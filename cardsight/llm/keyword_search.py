@@ -41,13 +41,15 @@ _FOUND = pa.schema([("query_id", pa.int64()), ("doc_id", pa.int64()), ("score",
 def write_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", shard_chars: int = SHARD_CHARS) -> None:
     """Index column `text` into a new table at `path`, in shards of about `shard_chars` characters.
 
-    Keys are integers and unique. Texts without words, null ones included, count as documents
+    Keys are integers; a row delivered twice counts once, and one without a key is left out.
+    Texts without words, null ones included, count as documents
     of length 0."""
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     shards = max(1, ceil((docs.agg(F.sum(F.length("text"))).first()[0] or 0) / shard_chars))
 
     def index(group: tuple, part: pa.Table) -> pa.Table:
         part = part.sort_by("id")
+        part = part.filter(pa.array(np.append(True, np.diff(part["id"].to_numpy()) != 0)))
         ids, texts = part["id"].to_numpy(), part["text"].to_pylist()
         terms, owners, lengths = [], [], []
         for some in slices(texts):
@@ -69,7 +71,7 @@ def write_index(docs: DataFrame, path: str, key: str = "doc_id", text: str = "te
 
 
 def word_counts(queries: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(query_id, term, count) for every distinct word of every query text."""
+    """(query_id, term, count) for every distinct word of every query text, one for each key."""
     def count(batches):
         for batch in batches:
             ids, texts = batch["id"].to_numpy(), batch["text"].to_pylist()
@@ -79,7 +81,7 @@ def word_counts(queries: DataFrame, key: str = "doc_id", text: str = "text") ->
                 pairs, n = np.unique(np.rec.fromarrays([owner, hashes.view(np.int64)]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs["f0"]), pa.array(pairs["f1"]), pa.array(n)], ["query_id", "term", "count"])
 
-    return (queries.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    return (queries.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null").dropDuplicates(["id"])
             .mapInArrow(count, "query_id long, term long, count long"))
 
 

@@ -38,3 +38,5 @@ def test_odd_vectors_take_no_part(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert sorted(tuple(r) for r in nearest(df, df.where("vec_id <= 6")).collect()) == [(0, 1, 7, 2.0), (0, 2, 8, -1.0)]
     assert nearest(df.limit(0), df.limit(0)).collect() == []
+    again = df.union(df).union(spark.createDataFrame([(None, [3.0, 3.0])], df.schema))
+    assert sorted(tuple(r) for r in nearest(again, again.where("vec_id <= 6")).collect()) == [(0, 1, 7, 2.0), (0, 2, 8, -1.0)]

@@ -63,3 +63,13 @@ def test_empty_table(spark, scratch):
     ks.write_index(docs, f"{scratch}/index")
     index = ks.Index.open(spark, f"{scratch}/index")
     assert index.search(index.weigh(ks.word_counts(docs))).collect() == []
+
+
+def test_repeated_rows_and_missing_ids(spark, scratch):
+    docs = spark.createDataFrame([(1, "red green"), (2, "red blue"), (3, "green")], "doc_id long, text string")
+    found = []
+    for name, rows in (("once", docs), ("again", docs.union(docs).union(spark.createDataFrame([(None, "red")], docs.schema)))):
+        ks.write_index(rows, f"{scratch}/{name}")
+        index = ks.Index.open(spark, f"{scratch}/{name}")
+        found.append(sorted(tuple(r) for r in index.search(index.weigh(ks.word_counts(rows))).collect()))
+    assert found[0] == found[1] and len(found[0]) == 7
