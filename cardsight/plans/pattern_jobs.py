@@ -1,4 +1,5 @@
-"""Jobs over a card's history: alerts on suspicious patterns, and features from the profile in force."""
+"""Jobs over cards' histories: alerts on suspicious patterns, places where card data was stolen, and
+features from the profile in force."""
 
 from __future__ import annotations
 
@@ -6,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsight.operators import asof, enrich, prepare, sequence
-from cardsight.plans.common import raw
+from cardsight.plans.common import raw, stage
 from cardsight.session import run_folder
 from cardsight.sources.feature_store import FeatureStore, TableSpec
 
 BURST_GAP_SECONDS = 120
 BURST_ROWS = 3
 WITHDRAWAL_GAP_HOURS = 5
+#: How long before a card's first fraud its data may have been stolen.
+EXPOSURE_DAYS = 30
 
 PROFILE_HISTORY_TABLE = TableSpec(
     name="profile_history", version=1, primary_key=("cc_num", "update_id"),
@@ -28,6 +31,12 @@ def _sequence_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return sequence.keyed_sequence(prepare.prepare_transactions(raw(spark, base_dir, "card_txns")), lambda w: {}, before=0)
 
 
+def _flagged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared transactions with `is_fraud`, true if a label confirms it."""
+    frauds = raw(spark, base_dir, "fraud_labels").where("fraud_label = 1").select("tid", F.lit(True).alias("is_fraud")).distinct()
+    return _sequence_rows(spark, base_dir).join(frauds, "tid", "left").fillna(False, ["is_fraud"])
+
+
 def purchase_bursts(rows: DataFrame) -> DataFrame:
     """Longest runs of a card's rows that follow each other within BURST_GAP_SECONDS. Spark merges
     sessions from partial ones, so a busy card's rows do not come together in one task."""
@@ -56,12 +65,39 @@ def withdrawals_abroad(rows: DataFrame) -> DataFrame:
 def fraud_pattern_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """An alert for each rapid burst of purchases on a card and each cash withdrawal abroad soon
     after one at home, with the number of confirmed frauds in it."""
-    frauds = raw(spark, base_dir, "fraud_labels").where("fraud_label = 1").select("tid", F.lit(True).alias("is_fraud")).distinct()
-    rows = _sequence_rows(spark, base_dir).join(frauds, "tid", "left").fillna(False, ["is_fraud"])
+    rows = _flagged_rows(spark, base_dir)
     return (purchase_bursts(rows).select(F.lit("burst").alias("kind"), "*")
             .unionByName(withdrawals_abroad(rows).select(F.lit("withdrawal_abroad").alias("kind"), "*")))
 
 
+def card_visits(rows: DataFrame, exposure_days: int = EXPOSURE_DAYS) -> DataFrame:
+    """Each card's regular purchases by place, one row for a card and a place: when the first and
+    the last of them were that came before the card's first fraud by at most `exposure_days`."""
+    first_frauds = rows.where("is_fraud").groupBy("cc_num").agg(F.min("datetime").alias("fraud_time"))
+    ahead = F.unix_micros("fraud_time") - F.unix_micros("datetime")
+    exposed = F.when((ahead > 0) & (ahead <= exposure_days * 86_400_000_000), F.col("datetime"))
+    return (rows.where("not is_fraud and city is not null").join(first_frauds, "cc_num", "left")
+            .groupBy("city", F.upper(F.trim("country")).alias("country"), "cc_num")
+            .agg(F.min(exposed).alias("first_exposure"), F.max(exposed).alias("last_exposure")))
+
+
+def common_point_of_purchase(spark: SparkSession, base_dir: str, exposure_days: int = EXPOSURE_DAYS) -> DataFrame:
+    """Where card data was probably stolen: for every place, the share of its cards that bought
+    there shortly before their first fraud, and how that compares with all cards (`lift`)."""
+    folder = run_folder(spark, "common_point_of_purchase")
+    rows = stage(_flagged_rows(spark, base_dir).select("cc_num", "datetime", "city", "country", "is_fraud"), f"{folder}/rows")
+    visits = stage(card_visits(rows, exposure_days), f"{folder}/visits")
+    cards, exposed = (visits.groupBy("cc_num").agg(F.max("last_exposure").alias("exposure"))
+                      .agg(F.count(F.lit(1)), F.count("exposure")).first())
+    places = visits.groupBy("city", "country").agg(
+        F.count(F.lit(1)).alias("card_count"), F.count("first_exposure").alias("exposed_card_count"),
+        F.min("first_exposure").alias("first_exposure"), F.max("last_exposure").alias("last_exposure"))
+    share = F.col("exposed_card_count") / F.col("card_count")
+    lift = share / F.lit(exposed / cards) if exposed else F.lit(None).cast("double")
+    return places.select("city", "country", "card_count", "exposed_card_count", share.alias("share"), lift.alias("lift"),
+                         "first_exposure", "last_exposure")
+
+
 def profile_history(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     """Every profile version with the half-open period it was in force. Of updates that came at
     one time the greatest id counts; the others were in force for no time."""

@@ -404,13 +404,13 @@ FROM (SELECT msg_offset, obj, CASE WHEN obj THEN s ELSE '{{}}' END AS s FROM (
 JSON_MESSAGE_DECODE_SQL = (f"SELECT msg_offset, {RAW9}, NOT ok AS malformed FROM {DECODED_MESSAGES}")
 
 # Stream rules: rejects out; late when more than 24 h before the greatest event time of
-# accepted messages with smaller offsets; first offset per (cc_num, datetime).
+# any message with a smaller offset; first offset per (cc_num, datetime).
 KEPT_MESSAGES = f"""(SELECT tid, datetime, cc_num, category, amount, latitude, longitude, city,
   coalesce(country, 'US') AS country FROM (
   SELECT *, row_number() OVER (PARTITION BY cc_num, datetime ORDER BY msg_offset) AS rn FROM (
     SELECT *, max(epoch_us(datetime)) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
-    FROM {DECODED_MESSAGES} WHERE ok AND cc_num IS NOT NULL AND datetime IS NOT NULL)
-  WHERE pm IS NULL OR epoch_us(datetime) >= pm - 86400000000) WHERE rn = 1)"""
+    FROM {DECODED_MESSAGES} WHERE datetime IS NOT NULL)
+  WHERE cc_num IS NOT NULL AND (pm IS NULL OR epoch_us(datetime) >= pm - 86400000000)) WHERE rn = 1)"""
 
 STREAM_FEATURES = features_from(KEPT_MESSAGES)
 
@@ -470,8 +470,54 @@ SELECT tid, cc_num, datetime, update_id, cc_provider, cc_type, country_of_reside
   (epoch_us(datetime) - epoch_us(birthdate)) / 31556952e6 AS age_at_transaction,
   (epoch_us(cc_expiration_date) - epoch_us(datetime)) / 86400e6 AS days_until_card_expires FROM found"""
 
+COMMON_POINT_OF_PURCHASE_SQL = f"""WITH rows AS (
+  SELECT *, upper(trim(country)) AS land, min(CASE WHEN is_fraud THEN datetime END) OVER (PARTITION BY cc_num) AS fraud_time FROM {FLAGGED}),
+regular AS (
+  SELECT city, land, cc_num, CASE WHEN datetime < fraud_time AND datetime >= fraud_time - INTERVAL 30 DAY THEN datetime END AS exposure
+  FROM rows WHERE NOT is_fraud AND city IS NOT NULL),
+overall AS (SELECT count(DISTINCT CASE WHEN exposure IS NOT NULL THEN cc_num END) / count(DISTINCT cc_num) AS share FROM regular)
+SELECT city, land AS country, count(DISTINCT cc_num) AS card_count,
+  count(DISTINCT CASE WHEN exposure IS NOT NULL THEN cc_num END) AS exposed_card_count, exposed_card_count / card_count AS share,
+  exposed_card_count / card_count / nullif((SELECT share FROM overall), 0) AS lift,
+  min(exposure) AS first_exposure, max(exposure) AS last_exposure
+FROM regular GROUP BY city, land"""
+
+LATE_MESSAGES = f"""(SELECT tid, datetime, cc_num, category, amount, latitude, longitude, city, coalesce(country, 'US') AS country FROM (
+  SELECT *, max(epoch_us(datetime)) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+  FROM {DECODED_MESSAGES} WHERE datetime IS NOT NULL)
+  WHERE cc_num IS NOT NULL AND epoch_us(datetime) < pm - 86400000000 AND (cc_num, datetime) NOT IN (SELECT (cc_num, datetime) FROM {KEPT_MESSAGES})
+  QUALIFY row_number() OVER (PARTITION BY cc_num, datetime ORDER BY msg_offset) = 1)"""
+
+LATE_MESSAGE_BACKFILL_SQL = f"""WITH late AS (SELECT * FROM {LATE_MESSAGES}),
+everything AS (SELECT *, false AS is_new FROM {KEPT_MESSAGES} UNION ALL SELECT *, true FROM late),
+marked AS (SELECT cc_num, datetime, is_new, lag(is_new) OVER (PARTITION BY cc_num ORDER BY datetime) AS follows FROM everything)
+SELECT n.tid, n.cc_num, n.datetime, CASE WHEN is_new THEN 'inserted' ELSE 'corrected' END AS change,
+  n.loc_delta_t_minus_1, n.time_delta_t_minus_1, o.loc_delta_t_minus_1 AS old_loc_delta_t_minus_1, o.time_delta_t_minus_1 AS old_time_delta_t_minus_1
+FROM {features_from('(SELECT * EXCLUDE (is_new) FROM everything)')} n JOIN marked m ON n.cc_num = m.cc_num AND n.datetime = m.datetime
+LEFT JOIN {STREAM_FEATURES} o ON n.cc_num = o.cc_num AND n.datetime = o.datetime WHERE is_new OR follows"""
+
+
+def _skew(feature: str, numeric: bool) -> str:
+    distance = """max(abs(a_to / nullif(a_all, 0) - b_to / nullif(b_all, 0)))""" if numeric else "sum(abs(a / nullif(a_all, 0) - b / nullif(b_all, 0))) / 2"
+    return f"""SELECT '{feature}' AS feature, coalesce(sum(a), 0)::BIGINT AS training_count, coalesce(sum(b), 0)::BIGINT AS serving_count,
+  (SELECT avg(({feature} IS NULL)::INT) FROM trained) AS training_null_share, (SELECT avg(({feature} IS NULL)::INT) FROM served) AS serving_null_share,
+  {distance} AS distance
+FROM (SELECT *, sum(a) OVER () AS a_all, sum(b) OVER () AS b_all, sum(a) OVER (ORDER BY v) AS a_to, sum(b) OVER (ORDER BY v) AS b_to
+  FROM (SELECT v, sum(a) AS a, sum(b) AS b FROM (SELECT {feature} AS v, 1 AS a, 0 AS b FROM trained UNION ALL SELECT {feature}, 0, 1 FROM served)
+        WHERE v IS NOT NULL GROUP BY v))"""
+
+
+TRAINING_SERVING_SKEW_SQL = f"""WITH trained AS MATERIALIZED (SELECT * FROM {TRAINING_ROWS} WHERE split = 'train'),
+served AS MATERIALIZED (SELECT f.*, p.cc_type FROM score_requests r LEFT JOIN ({LATEST_PER_KEY_SQL}) f ON r.cc_num = f.cc_num
+  LEFT JOIN {PROFILES} p ON f.cc_num = p.cc_num)
+""" + " UNION ALL ".join(_skew(c, c not in ("country", "cc_type"))
+                         for c in ("amount", "loc_delta_t_minus_1", "time_delta_t_minus_1", "country", "cc_type"))
+
 
 BY_QUERY = {
+    "common_point_of_purchase": COMMON_POINT_OF_PURCHASE_SQL,
+    "late_message_backfill": LATE_MESSAGE_BACKFILL_SQL,
+    "training_serving_skew": TRAINING_SERVING_SKEW_SQL,
     "fraud_pattern_alerts": FRAUD_PATTERN_ALERTS_SQL,
     "profile_history_features": PROFILE_HISTORY_FEATURES_SQL,
     "batch_transaction_features": TRANSACTION_FEATURES_SQL,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsight.functions.timecols import year_month
-from cardsight.operators import asof, enrich, metrics, model, splits, transforms
+from cardsight.operators import asof, drift, enrich, metrics, model, splits, transforms
 from cardsight.operators.model import FRAUD_VIEW
 from cardsight.plans.common import dedup_labels, features, raw, stage, staged_features
 from cardsight.session import path_exists, run_folder, small_frame, store_root
@@ -263,3 +263,12 @@ def walk_forward_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     true_negatives = F.col("row_count") - F.col("true_positives") - wrong
     f1 = lambda hits: F.when(2 * hits + wrong == 0, F.lit(0.0)).otherwise(2 * hits / (2 * hits + wrong))
     return report.withColumn("macro_f1", (f1(F.col("true_positives")) + f1(true_negatives)) / 2)
+
+
+def training_serving_skew(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the feature values served to scoring requests are from those the fraud model was
+    trained on, to see when it needs retraining. One row per feature."""
+    feats = staged_features(spark, base_dir, "training_serving_skew")
+    trained = training_rows(spark, base_dir, feats).where(F.col("split") == "train")
+    served = raw(spark, base_dir, "score_requests").select("cc_num").join(latest_card_features(spark, base_dir, feats), "cc_num", "left")
+    return drift.distribution_distances(trained, served, model.NUMERIC_INPUTS, model.CATEGORICAL_INPUTS)

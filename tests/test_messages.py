@@ -118,3 +118,35 @@ def test_field_kinds_of_made_up_payloads(spark):
         "tid": ("text", True), "cc_num": ("text", False), "amount": ("number", True), "city": ("null", True), "country": ("object", False),
         "category": ("list", False), "latitude": ("boolean", False), "longitude": ("missing", True), "datetime": ("missing", True)}
     assert got[1, None] == got[2, None] == ("unreadable", False) and got[3, "tid"] == ("number", False)
+
+
+def test_mended_fields_of_made_up_payloads(spark):
+    from cardsight.sources.messages import mend_messages
+    payloads = ['{"tid": 77, "datetime": 1717200000000000, "cc_num": " 4100000000000001 ", "category": ["fuel"], "amount": "1.5e1", "latitude": 3,'
+                ' "longitude": true, "city": {"name": "Bonn"}, "country": 5}',
+                '{"tid": "a", "datetime": "2024-06-01 00:00:00", "cc_num": 4.100000000000001e15, "category": ["a", "b"], "amount": "0x1", "city": {"name": 3}}',
+                '{"tid": "a", "datetime": "2024-06-01", "cc_num": 1.5, "category": [null], "amount": "1e999", "latitude": "01", "city": []}',
+                '{"tid": "a", "tid": "b", "cc_num": 1}']
+    df = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "message_id long, value binary")
+    got = [tuple(r)[2:] for r in mend_messages(df).orderBy("message_id").collect()]
+    day = dt.datetime(2024, 6, 1)
+    assert got == [("77", day, 4100000000000001, "fuel", 15.0, 3.0, None, "Bonn", None, 6),
+                   ("a", day, 4100000000000001, None, None, None, None, None, None, 0),
+                   ("a", None, None, None, None, None, None, None, None, 0), (None,) * 9 + (0,)]
+
+
+def test_every_distinct_payload_is_kept_or_quarantined(spark, data_root, scratch):
+    from cardsight.plans import raw_jobs
+    from cardsight.session import STORE_ROOT_CONF
+    spark.conf.set(STORE_ROOT_CONF, scratch)
+    try:
+        for tables in ("sf0.01", "odd"):
+            sent = spark.read.parquet(f"{data_root}/{tables}/producer_messages.parquet")
+            rows = raw_jobs.producer_transaction_ingest(spark, f"{data_root}/{tables}")
+            assert rows.where("cc_num is null or datetime is null").isEmpty() and not rows.where("mended_count > 0").isEmpty()
+            [folder] = rows.select(F.regexp_extract(F.input_file_name(), "^(.*)/transactions/", 1)).distinct().collect()
+            quarantine = spark.read.parquet(f"{folder[0]}/quarantine")
+            assert rows.count() + quarantine.count() == sent.select("value").distinct().count()
+            assert quarantine.join(sent, ["message_id", "value"], "left_semi").count() >= quarantine.where("value is not null").count()
+    finally:
+        spark.conf.unset(STORE_ROOT_CONF)
