@@ -9,6 +9,8 @@ its encoders and scoring applies exactly the training transforms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
@@ -37,15 +39,17 @@ def model_input(df: DataFrame, with_label: bool = True, extra: list[str] | None
     return df.select(*cols)
 
 
-def build_pipeline(train: DataFrame, seed: int = 42) -> Pipeline:
+def build_pipeline(train: DataFrame, seed: int = 42, more_numbers: Sequence[str] = ()) -> Pipeline:
     """The stages, with the encoders fitted on `train` first: the trees need a bin for each
-    category, however many there are, and one for those not seen in training."""
+    category, however many there are, and one for those not seen in training. `more_numbers`
+    are further numeric columns to learn from."""
+    numbers = [*NUMERIC_INPUTS, *more_numbers]
     fill = SQLTransformer(statement="SELECT *, " + ", ".join(
-        f"coalesce(CAST({c} AS DOUBLE), 0D) AS _f_{c}" for c in NUMERIC_INPUTS) + " FROM __THIS__")
+        f"coalesce(CAST({c} AS DOUBLE), 0D) AS _f_{c}" for c in numbers) + " FROM __THIS__")
     codes = StringIndexer(inputCols=CATEGORICAL_INPUTS, outputCols=[f"_c_{c}" for c in CATEGORICAL_INPUTS],
                           stringOrderType="alphabetAsc", handleInvalid="keep").fit(train)
     bins = max(64, *(len(labels) + 1 for labels in codes.labelsArray))
-    assemble = VectorAssembler(inputCols=[f"_f_{c}" for c in NUMERIC_INPUTS] + [f"_c_{c}" for c in CATEGORICAL_INPUTS],
+    assemble = VectorAssembler(inputCols=[f"_f_{c}" for c in numbers] + [f"_c_{c}" for c in CATEGORICAL_INPUTS],
                                outputCol="_features")
     gbt = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight",
                         predictionCol="_prediction", seed=seed, maxBins=bins)
@@ -53,7 +57,7 @@ def build_pipeline(train: DataFrame, seed: int = 42) -> Pipeline:
     return Pipeline(stages=[fill, codes, assemble, gbt])
 
 
-def fit(train: DataFrame, seed: int = 42) -> PipelineModel:
+def fit(train: DataFrame, seed: int = 42, more_numbers: Sequence[str] = ()) -> PipelineModel:
     """Fit encoders and boosted trees on training rows only. Classes are weighted
     inversely to their frequency (tiny per-class table, broadcast) so the rare
     fraud class counts as much as the common one."""
@@ -61,7 +65,7 @@ def fit(train: DataFrame, seed: int = 42) -> PipelineModel:
     weights = class_weights(rows, LABEL).select(LABEL, F.col("weight").alias("_weight"))
     data = (rows.join(F.broadcast(weights), LABEL)
             .withColumn("_label", F.col(LABEL).cast("double")))
-    return build_pipeline(data, seed).fit(data)
+    return build_pipeline(data, seed, more_numbers).fit(data)
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:

@@ -180,17 +180,16 @@ def suggest_checks(df: DataFrame, suite: str = "suggested") -> DataFrame:
                 F.lit(kind).alias("expectation"), F.lit(c).alias("column_name"),
                 F.col(m).alias("min_value"), F.col(m).alias("max_value"))))
     fused = stats.select(F.explode(F.array(*rows)).alias("s")).where(F.col("s").isNotNull()).select("s.*")
-    uniques = []
-    for c in df.columns:
-        rep = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("_c"))
-               .agg(F.coalesce(F.max("_c"), F.lit(0)).alias("_mx")))
-        uniques.append(rep.where(F.col("_mx") <= 1).select(
-            F.lit("values_unique").alias("expectation"), F.lit(c).alias("column_name"),
-            _lit_double(None).alias("min_value"), _lit_double(None).alias("max_value")))
-    out = fused
-    for u in uniques:
-        out = out.unionByName(u)
-    return out
+    # One aggregate by column and value for all columns: the table is read and shuffled once. Adding
+    # 0 makes one text of both zeros of a double.
+    text = lambda c: (F.col(c) + F.lit(0.0) if c in doubles else F.col(c)).cast("string")
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in df.columns])).alias("_v"))
+    repeated = (values.where("_v.value is not null").groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("_c"))
+                .where("_c > 1").select("column_name").distinct())
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
+    unique = names.join(repeated, "column_name", "left_anti").select(
+        F.lit("values_unique").alias("expectation"), "column_name", _lit_double(None).alias("min_value"), _lit_double(None).alias("max_value"))
+    return fused.unionByName(unique)
 
 
 def checks_from_suggestions(suggestions: DataFrame, suite: str = "suggested") -> list[Check]:

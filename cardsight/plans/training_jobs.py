@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import json
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardsight.functions.timecols import year_month
-from cardsight.operators import asof, drift, enrich, metrics, model, splits, transforms
+from cardsight.operators import asof, drift, enrich, metrics, model, prepare, rolling, splits, transforms
 from cardsight.operators.model import FRAUD_VIEW
 from cardsight.plans.common import dedup_labels, features, raw, stage, staged_features
-from cardsight.session import path_exists, run_folder, small_frame, store_root
+from cardsight.session import path_exists, run_folder, small_frame, store_root, write_note
 from cardsight.sources.csv_export import read_exact_csv, write_exact_csv
 from cardsight.sources.tables import tables_fingerprint
 
@@ -272,3 +274,43 @@ def training_serving_skew(spark: SparkSession, base_dir: str) -> DataFrame:
     trained = training_rows(spark, base_dir, feats).where(F.col("split") == "train")
     served = raw(spark, base_dir, "score_requests").select("cc_num").join(latest_card_features(spark, base_dir, feats), "cc_num", "left")
     return drift.distribution_distances(trained, served, model.NUMERIC_INPUTS, model.CATEGORICAL_INPUTS)
+
+
+def _fit_and_predict(known: DataFrame, rows: DataFrame, numbers: list[str]) -> tuple[DataFrame, PipelineModel | None]:
+    """`rows` with a prediction learned from `known`, and the model. A single class is predicted
+    everywhere without a model, and no fraud if nothing is known."""
+    classes = [r[0] for r in known.select("fraud_label").distinct().collect()]
+    if len(classes) < 2:
+        return rows.withColumn("prediction", F.lit(classes[0] if classes else 0).cast("long")), None
+    fitted = model.fit(known, more_numbers=numbers)
+    return model.predict(fitted, rows), fitted
+
+
+def window_length_selection(spark: SparkSession, base_dir: str, hours: tuple[int, ...] = (1, 24, 168)) -> DataFrame:
+    """Which window length of the rolling activity features helps the fraud model most.
+
+    One model per length, and one without these features (0 hours), is fitted on the earlier
+    train rows and compared by macro F1 on the later ones. The best, the shorter length on ties, is
+    fitted again on all train rows, tested on the test rows, which had no part in the choice, and
+    saved with its encoders, length and metrics. The features of all lengths come from one pass."""
+    folder = run_folder(spark, "window_length_selection")
+    columns = {0: [], **{h: [f"w{h}h_{c}" for c in rolling.ROLLING_COLUMNS] for h in hours}}
+    activity = rolling.sequence_rolling(prepare.prepare_transactions(raw(spark, base_dir, "card_txns")), {f"w{h}h_": h * 3600 for h in hours})
+    view = replace(FRAUD_VIEW, features=(*FRAUD_VIEW.features, *[c for h in hours for c in columns[h]]))
+    labels = training_labels(spark, base_dir)
+    rows = view.training_rows(labels, stage(activity, f"{folder}/activity"), raw(spark, base_dir, "card_profiles"))
+    rows = stage(splits.rank_split(rows, splits.split_boundaries(labels).first()["test_start"]), f"{folder}/training_rows")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    parts = splits.rank_split(train, splits.split_boundaries(train).first()["test_start"], before="fitting", after="validation")
+    fitting, validation = parts.where("split = 'fitting'"), parts.where("split = 'validation'")
+    count, frauds = validation.agg(F.count(F.lit(1)), F.count_if(F.col("fraud_label") == 1)).first()
+    quality = lambda predicted: metrics.f1_scores(predicted).first()["macro_f1"]
+    scores = {h: quality(_fit_and_predict(fitting, validation, columns[h])[0]) for h in sorted(columns)}
+    best = max(sorted(scores), key=scores.get)
+    predicted, fitted = _fit_and_predict(train, test, columns[best])
+    test_f1 = quality(predicted)
+    if fitted is not None:
+        fitted.write().save(f"{folder}/model")
+    write_note(spark, f"{folder}/selection.json", json.dumps({"window_hours": best, "validation_f1": scores[best], "test_f1": test_f1}))
+    return small_frame(spark, [(h, count, frauds, f1, h == best, test_f1 if h == best else None) for h, f1 in scores.items()],
+                       "window_hours long, validation_count long, validation_fraud_count long, validation_f1 double, chosen boolean, test_f1 double")

@@ -1,10 +1,13 @@
 """The fraud model: quality bar on held-out rows, and save/load equality."""
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cardsight.operators import metrics, model
 from cardsight.plans import training_jobs
+from cardsight.schemas import CARD_PROFILE, RAW_TRANSACTION
 
 
 def test_model_beats_majority_and_reloads_identically(spark, data_root, scratch):
@@ -90,3 +93,24 @@ def test_every_row_is_predicted_with_the_saved_model(spark, data_root, scratch):
     rows = got.collect()
     assert sorted(r.tid for r in rows) == sorted(r.tid for r in features(spark, d).select("tid").collect())
     assert all((r.prediction == 1) == (r.probability > 0.5) for r in rows)
+
+
+def test_window_length_is_chosen_without_test_rows(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = {r.window_hours: r for r in training_jobs.window_length_selection(spark, d, hours=(24,)).collect()}
+    assert set(rows) == {0, 24} and len({(r.validation_count, r.validation_fraud_count) for r in rows.values()}) == 1
+    [best] = [r for r in rows.values() if r.chosen]
+    assert best.validation_f1 == max(r.validation_f1 for r in rows.values()) and [r.test_f1 is None for r in rows.values()].count(True) == 1
+    # Predicting no fraud at all gives a macro F1 of at most a half.
+    assert best.test_f1 > 0.6
+
+
+def test_window_length_with_a_single_class(spark, scratch):
+    # Made-up purchases of one card, none of them a fraud.
+    times = [dt.datetime(2024, 6, 1 + i) for i in range(10)]
+    txns = spark.createDataFrame([(f"t{i}", t, 1, "food", 1.0, 1.0, 1.0, "x", "US") for i, t in enumerate(times)], RAW_TRANSACTION)
+    txns.write.parquet(f"{scratch}/card_txns.parquet")
+    txns.selectExpr("tid", "cc_num", "0L as fraud_label", "datetime").write.parquet(f"{scratch}/fraud_labels.parquet")
+    spark.createDataFrame([], CARD_PROFILE).write.parquet(f"{scratch}/card_profiles.parquet")
+    rows = [tuple(r) for r in training_jobs.window_length_selection(spark, scratch, hours=(1,)).orderBy("window_hours").collect()]
+    assert rows == [(0, 2, 0, 0.5, True, 0.5), (1, 2, 0, 0.5, False, None)]
