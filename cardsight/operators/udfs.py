@@ -10,10 +10,15 @@ passes a group piece by piece in order, and `apply_with_matches` spreads it over
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,12 +54,21 @@ def apply_per_group(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame],
     return df.groupBy(*keys).applyInPandas(run, schema)
 
 
+Columns = dict[str, np.ndarray]
+
+
 def apply_per_group_in_batches(df: DataFrame, keys: list[str], order: list[str],
-                               fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
-                               new_fields: list[T.StructField]) -> DataFrame:
+                               fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]] | Callable[[Iterator[Columns]], Iterator[Columns]],
+                               new_fields: list[T.StructField], inputs: list[str] | None = None) -> DataFrame:
     """Like `apply_per_group` for groups of any size: `fn` gets a group's rows sorted by
-    `order` as an iterator of frames and yields frames, carrying over what later rows need."""
+    `order` as an iterator of frames and yields frames, carrying over what later rows need.
+
+    Each group costs milliseconds as pandas frames. For many small groups name the `inputs`: `fn`
+    then takes these columns as NumPy arrays and yields the new columns, a value for each row."""
     schema = extend_schema(df.schema, new_fields)
+    if inputs:
+        first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+        return df.withColumn("_first", first).mapInArrow(_new_columns(fn, inputs, df.columns, schema.names[len(df.columns):]), schema)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for out in fn(batches):
@@ -64,6 +78,38 @@ def apply_per_group_in_batches(df: DataFrame, keys: list[str], order: list[str],
     return in_order.groupBy(*keys).applyInPandas(run, schema)
 
 
+def _new_columns(fn: Callable[[Iterator[Columns]], Iterator[Columns]], inputs: list[str], kept: list[str],
+                 added: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Calls `fn` for each group of sorted rows, whose first has `_first`, and adds what it yields."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = deque()
+
+        def pieces() -> Iterator[tuple[int, Columns]]:
+            group = 0
+            for batch in filter(len, batches):
+                waiting.append(batch)
+                values = [(c, batch[c].to_numpy(zero_copy_only=False)) for c in inputs]
+                starts = np.flatnonzero(batch["_first"].to_numpy(zero_copy_only=False)).tolist()
+                for start, end in zip([0, *starts], [*starts, len(batch)]):
+                    if start < end:
+                        yield group, {c: x[start:end] for c, x in values}
+                    group += end < len(batch)
+
+        found, rows = [], 0
+        for _, group in groupby(pieces(), key=itemgetter(0)):
+            for new in fn(columns for _, columns in group):
+                found.append(new)
+                rows += len(new[added[0]])
+                if rows == len(waiting[0]):
+                    batch = waiting.popleft()
+                    new = [pa.array(np.concatenate([x[c] for x in found]), from_pandas=True) for c in added]
+                    yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *new], [*kept, *added])
+                    found, rows = [], 0
+        if waiting:
+            raise ValueError("the function must yield as many values as it gets rows, in pieces of the same lengths")
+    return run
+
+
 def apply_with_matches(left: DataFrame, right: DataFrame, key: str,
                        fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: T.StructType) -> DataFrame:
     """Apply a function to rows of `left` together with all rows of `right` of the same key.

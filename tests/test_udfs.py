@@ -1,5 +1,6 @@
 """User functions over groups of any size, and on a stream."""
 
+import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,20 @@ def test_group_arrives_in_order_and_in_pieces(spark):
         assert [p for p, _ in found] == list(range(size)) and [a for _, a in found] == sorted(a for _, a in found)
 
 
+def test_small_groups_reach_python_together(spark):
+    """Each group is still handed over alone, also one without a key, and wherever a batch ends."""
+    def place(pieces):
+        seen = 0
+        for p in pieces:
+            yield {"place": np.arange(seen, seen + len(p["id"]))}
+            seen += len(p["id"])
+    big = 2 ** 62 + 1
+    rows = spark.range(30_000).select(F.when(F.col("id") >= 3, F.col("id") - F.col("id") % 3 + big).alias("card"), "id")
+    out = udfs.apply_per_group_in_batches(rows.repartition(2), ["card"], ["id"], place, [T.StructField("place", T.LongType())], inputs=["id"])
+    assert "FlatMapGroups" not in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.id, r.card, r.place) for r in out.collect()) == [(i, i - i % 3 + big if i >= 3 else None, i % 3) for i in range(30_000)]
+
+
 def test_rows_with_their_matches(spark):
     left = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
     right = spark.createDataFrame([(1, 10), (1, 20), (3, 30), (None, 40)], "k long, w long")
