@@ -169,3 +169,17 @@ def test_csv_export_reads_back_unchanged(spark, scratch):
     df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "i int, t string, split string")
     write_exact_csv(df, f"{scratch}/csv", partition_by="split")
     assert [r.t for r in read_exact_csv(spark, f"{scratch}/csv", df.schema).orderBy("i").collect()] == texts
+
+
+@pytest.mark.parametrize("spec", [SPEC, TableSpec(name="t", version=1, primary_key=("cc_num",), event_time="datetime"),
+                                  TableSpec(name="t", version=1, primary_key=("cc_num",), event_time="datetime", partition_key="part",
+                                            partition_expr="if(hour(datetime) < 3, 'a', 'b')")])
+def test_delete_without_a_match_writes_nothing(spark, scratch, spec):
+    store = FeatureStore(spark, scratch)
+    store.upsert(spec, rows(spark, [(1, ts(1), 1.0, "a"), (1, ts(5), 1.0, "b"), (2, ts(1), 2.0, "a")]))
+    ids = spark.createDataFrame([(2, ts(1)), (3, ts(5))], "cc_num long, datetime timestamp")
+    store.delete(spec, ids)
+    once = store.parts("t", 1)
+    store.delete(spec, ids)
+    assert store.parts("t", 1) == once
+    assert content(store) == [(1, ts(1), 1.0, "a"), (1, ts(5), 1.0, "b")]
