@@ -28,6 +28,10 @@ REPORT_COLUMNS = ["check_id", "suite", "expectation", "column_name", "success",
                   "observed_value", "element_count", "unexpected_count"]
 
 
+#: Rows in which repeated values are looked for before all rows are.
+FIRST_LOOK_ROWS = 1_000
+
+
 @dataclass(frozen=True)
 class Check:
     check_id: int
@@ -180,14 +184,21 @@ def suggest_checks(df: DataFrame, suite: str = "suggested") -> DataFrame:
                 F.lit(kind).alias("expectation"), F.lit(c).alias("column_name"),
                 F.col(m).alias("min_value"), F.col(m).alias("max_value"))))
     fused = stats.select(F.explode(F.array(*rows)).alias("s")).where(F.col("s").isNotNull()).select("s.*")
-    # One aggregate by column and value for all columns: the table is read and shuffled once. Adding
-    # 0 makes one text of both zeros of a double.
+    # Adding 0 makes one text of both zeros of a double.
     text = lambda c: (F.col(c) + F.lit(0.0) if c in doubles else F.col(c)).cast("string")
-    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in df.columns])).alias("_v"))
-    repeated = (values.where("_v.value is not null").groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("_c"))
+
+    def repeated(rows: DataFrame, columns: list[str]) -> DataFrame:
+        # One aggregate by column and value for all columns: the rows are read and shuffled once.
+        values = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in columns])).alias("_v"))
+        return (values.where("_v.value is not null").groupBy("_v.column_name", "_v.value").agg(F.count(F.lit(1)).alias("_c"))
                 .where("_c > 1").select("column_name").distinct())
-    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
-    unique = names.join(repeated, "column_name", "left_anti").select(
+    # A value found twice among a few rows settles its column; the others are counted over all rows.
+    settled = {r[0] for r in repeated(df.limit(FIRST_LOOK_ROWS), df.columns).collect()}
+    open_columns = [c for c in df.columns if c not in settled]
+    if not open_columns:
+        return fused
+    names = small_frame(df.sparkSession, [(c,) for c in open_columns], "column_name string")
+    unique = names.join(repeated(df, open_columns), "column_name", "left_anti").select(
         F.lit("values_unique").alias("expectation"), "column_name", _lit_double(None).alias("min_value"), _lit_double(None).alias("max_value"))
     return fused.unionByName(unique)
 

@@ -31,6 +31,14 @@ def test_suggested_suite_passes_on_its_table(spark):
     assert ("values_unique", "k") in kinds and ("values_not_null", "c") not in kinds
 
 
+def test_only_columns_without_an_early_repetition_are_counted_whole(spark):
+    df = spark.range(5_000).select("id", F.lit("x").alias("same"), F.least("id", F.lit(4_998)).alias("late"))
+    suggested = validation.suggest_checks(df)
+    plan = suggested._jdf.queryExecution().analyzed().toString()
+    assert "struct(column_name, id," in plan and "struct(column_name, same," not in plan
+    assert {r.column_name for r in suggested.where("expectation = 'values_unique'").collect()} == {"id"}
+
+
 def test_histogram_edges_and_constant_column(spark):
     df = spark.createDataFrame([(0.0, 1.0), (10.0, 1.0), (5.0, None)], "x double, y double")
     h = {(r.column_name, r.bin): r.row_count for r in profiling.histograms(df, ["x", "y"], [], 2).collect()}
