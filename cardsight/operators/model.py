@@ -10,6 +10,7 @@ its encoders and scoring applies exactly the training transforms.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -30,6 +31,8 @@ NUMERIC_INPUTS = ["amount", "loc_delta_t_minus_1", "time_delta_t_minus_1"]
 CATEGORICAL_INPUTS = ["country", "cc_type"]
 MODEL_INPUTS = FRAUD_VIEW.columns
 LABEL = FRAUD_VIEW.label
+#: Training rows that one task reads in each pass.
+ROWS_PER_TASK = 250_000
 
 
 def model_input(df: DataFrame, with_label: bool = True, extra: list[str] | None = None) -> DataFrame:
@@ -65,6 +68,10 @@ def fit(train: DataFrame, seed: int = 42, more_numbers: Sequence[str] = ()) -> P
     weights = class_weights(rows, LABEL).select(LABEL, F.col("weight").alias("_weight"))
     data = (rows.join(F.broadcast(weights), LABEL)
             .withColumn("_label", F.col(LABEL).cast("double")))
+    count = rows.count()
+    if count > ROWS_PER_TASK:
+        # Compressed files hold many more rows than a task should keep in memory for all the trees.
+        data = data.repartition(max(ceil(count / ROWS_PER_TASK), train.sparkSession.sparkContext.defaultParallelism))
     return build_pipeline(data, seed, more_numbers).fit(data)
 
 

@@ -114,3 +114,13 @@ def test_window_length_with_a_single_class(spark, scratch):
     spark.createDataFrame([], CARD_PROFILE).write.parquet(f"{scratch}/card_profiles.parquet")
     rows = [tuple(r) for r in training_jobs.window_length_selection(spark, scratch, hours=(1,)).orderBy("window_hours").collect()]
     assert rows == [(0, 2, 0, 0.5, True, 0.5), (1, 2, 0, 0.5, False, None)]
+
+
+def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
+    class Fitted:
+        def fit(self, data):
+            return data
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(model, "build_pipeline", lambda *_: Fitted())
+    rows = spark.range(1_000).select((F.col("id") % 2).alias("fraud_label")).coalesce(1)
+    assert model.fit(rows).rdd.getNumPartitions() == 10
