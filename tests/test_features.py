@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsight.operators import enrich, rolling, sequence
-from cardsight.operators.hotkeys import MAX_ROWS_CONF
+from cardsight.operators.hotkeys import MAX_ROWS_CONF, PART, max_rows_per_key, split_by_time_with_history
 from cardsight.operators.prepare import prepare_transactions
 from cardsight.plans import feature_jobs, training_jobs
 from cardsight.plans.features import transaction_features
@@ -209,3 +209,12 @@ def test_frames_cost_the_same_however_full(spark):
     assert (got[28_999]["trans_volume_mavg"], got[28_999]["trans_volume_mstd"], got[28_999]["trans_freq"]) == (0.1, 0.0, 24_000)
     assert got[29_999]["short_trans_volume_mavg"] == 3e9 + 0.5 and got[29_999]["loc_delta_mavg"] == 0.0
     assert got[29_999]["short_trans_volume_mstd"] == pytest.approx((25 / 99) ** 0.5, rel=1e-12)
+
+
+def test_busy_card_is_cut_into_pieces_of_bounded_size(spark):
+    """600,000 made-up purchases on one card, a minute apart."""
+    at = F.timestamp_seconds(F.col("id") * 60 + 1_700_000_000)
+    rows = spark.range(600_000).select(F.lit(7).alias("cc_num"), at.alias("datetime"), F.col("id").cast("string").alias("tid"))
+    pieces = split_by_time_with_history(rows, "cc_num", "datetime", "tid", 24 * 3600 * 1_000_000, max_rows_per_key(spark))
+    largest = pieces.groupBy("cc_num", PART).count().agg(F.max("count")).first()[0]
+    assert largest <= 500_001
