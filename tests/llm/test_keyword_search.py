@@ -47,6 +47,17 @@ def test_search_equals_scoring_every_document(spark, scratch, monkeypatch):
     assert_best(got, rows, [i for i, _ in rows if i % 10 == 0 or i in (7, 13)], 5)
 
 
+def test_candidates_do_not_grow_with_the_shards(spark, scratch):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=20))) for i in range(900)], "doc_id long, text string")
+    ks.write_index(docs, f"{scratch}/index", shard_chars=300)
+    index = ks.Index.open(spark, f"{scratch}/index")
+    parts = 3 * spark.sparkContext.defaultParallelism
+    assert index.table.count() > 1.5 * parts
+    found = index.candidates(index.weigh(ks.word_counts(docs.where("doc_id < 10"))), k=5)
+    assert found.count() <= 10 * 5 * parts
+
+
 def test_job_asks_by_every_word_of_a_document(spark, scratch):
     rng = random.Random(4)
     words = [f"w{int(rng.paretovariate(0.5)) % 500}" for _ in range(3000)]
