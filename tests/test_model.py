@@ -1,6 +1,8 @@
 """The fraud model: quality bar on held-out rows, and save/load equality."""
 
 import datetime as dt
+from functools import partial
+from threading import Barrier
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -124,3 +126,12 @@ def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(model, "build_pipeline", lambda *_: Fitted())
     rows = spark.range(1_000).select((F.col("id") % 2).alias("fraud_label")).coalesce(1)
     assert model.fit(rows).rdd.getNumPartitions() == 10
+
+
+def test_trials_run_side_by_side_and_keep_their_order(spark):
+    together = Barrier(2, timeout=30)  # passed only if two trials run at once
+
+    def trial(i: int) -> int:
+        together.wait()
+        return spark.range(i).count()
+    assert model.in_parallel(spark, [partial(trial, i) for i in (5, 3)]) == [5, 3]
