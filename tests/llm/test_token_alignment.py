@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardsight.llm.corpus_jobs import aligned_tokens
-from cardsight.llm.token_alignment import default_tokenizers, shared_ends
+from cardsight.llm.token_alignment import Aligner, default_tokenizers, shared_ends
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -66,3 +66,13 @@ def test_same_as_walking_over_the_tokens(spark, scratch):
         assert r["groups_sha256"] == (hashlib.sha256(text.encode()).hexdigest() if some else ""), r
         assert (r["n_a"], r["n_b"], r["n_groups"], r["n_links"]) == (sum(len(g[0]) for g in some), sum(len(g[1]) for g in some), len(some), len(linked))
         assert r["n_best"] == sum(count[x] == best[x[1]] for x in linked) and r["count_sum"] == sum(count[x] for x in linked)
+
+
+def test_each_word_is_aligned_once():
+    aligner, seen = Aligner(*default_tokenizers()), []
+    align_units = aligner.memory.find
+    aligner.memory.find = lambda units: seen.extend(units) or align_units(units)
+    once, _ = aligner(["some words, some more"])[3].to_pylist(), aligner(["more words, some"] * 3)
+    assert sorted(seen) == [" more", " some", " words,"]
+    aligner.by_word = False
+    assert aligner(["some words, some more"])[3].to_pylist() == once
