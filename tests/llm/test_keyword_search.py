@@ -47,6 +47,23 @@ def test_search_equals_scoring_every_document(spark, scratch, monkeypatch):
     assert_best(got, rows, [i for i, _ in rows if i % 10 == 0 or i in (7, 13)], 5)
 
 
+def test_rows_of_index_and_queries_are_small(spark, scratch, monkeypatch):
+    for name, value in (("POSTINGS", 9000), ("QUERY_WORDS", 1500), ("ROW_WORDS", 400)):
+        monkeypatch.setattr(ks, name, value)
+    rng = random.Random(6)
+    words = [f"w{int(rng.paretovariate(0.7)) % 900}" for _ in range(3000)]
+    rows = [(i, " ".join(rng.choices(words, k=rng.randrange(1000, 3000)))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    ks.write_index(docs, f"{scratch}/index")
+    index = ks.Index.open(spark, f"{scratch}/index")
+    assert index.table.selectExpr("max(octet_length(docs) + octet_length(terms))").first()[0] < 600_000
+    queries = docs.where("doc_id % 20 = 0")
+    got = {}
+    for r in index.search(index.weigh(ks.word_counts(queries)), k=5, with_self=False).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = (r["doc_id"], r["score"])
+    assert_best(got, rows, range(0, 300, 20), 5)
+
+
 def test_candidates_do_not_grow_with_the_shards(spark, scratch):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, " ".join(rng.choices("abcdefgh", k=20))) for i in range(900)], "doc_id long, text string")
