@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardsight.operators import enrich, rolling, sequence
+from cardsight.operators import asof, enrich, rolling, sequence
 from cardsight.operators.hotkeys import MAX_ROWS_CONF, PART, max_rows_per_key, split_by_time_with_history
 from cardsight.operators.prepare import prepare_transactions
 from cardsight.plans import feature_jobs, training_jobs
@@ -218,3 +218,15 @@ def test_busy_card_is_cut_into_pieces_of_bounded_size(spark):
     pieces = split_by_time_with_history(rows, "cc_num", "datetime", "tid", 24 * 3600 * 1_000_000, max_rows_per_key(spark))
     largest = pieces.groupBy("cc_num", PART).count().agg(F.max("count")).first()[0]
     assert largest <= 500_001
+
+
+def test_latest_row_needs_only_recent_rows_of_a_busy_card(spark):
+    # Made-up purchases: card 1 half an hour apart, card 2 with its last one after a gap, card 3 all at one hour.
+    at = F.when(F.col("cc_num") == 3, F.col("id") % 3600).otherwise(F.col("id") * 1800 + F.when((F.col("cc_num") == 2) & (F.col("id") == 3999), 10 ** 7).otherwise(0))
+    rows = (spark.range(4000).crossJoin(spark.createDataFrame([(1,), (2,), (3,), (4,)], "cc_num long")).where("cc_num < 4 or id < 9")
+            .select("cc_num", F.timestamp_seconds(at + 1_717_200_000).alias("datetime"), F.col("id").cast("string").alias("tid"),
+                    (F.col("id") % 97).cast("double").alias("amount"), (F.col("id") % 80).cast("double").alias("latitude"), F.lit(20.0).alias("longitude")))
+    recent = rolling.rows_near_latest(rows, 24 * 3600, busy_rows=1000)
+    assert {r["cc_num"]: r["count"] <= 96 for r in recent.groupBy("cc_num").count().collect()} == {1: True, 2: True, 3: False, 4: True}
+    latest = [sorted(map(tuple, asof.latest_per_key(rolling.sequence_rolling(x, {"": 24 * 3600}).drop("loc_delta_mavg")).collect())) for x in (rows, recent)]
+    assert latest[0] == latest[1] and len(latest[0]) == 4
