op5_shingle_join: blocks look up only their own shingles

Symptom: finding the shingles that occur more than once took most of the time, and more per shingle the larger the corpus.
Evidence: for every block of texts, all repeated shingles of a range were searched again. One range of 490,000 shingles took 0.64 CPU seconds; with twice as many blocks of half the size it took 1.09.
Fix: the shingles of a range are counted once, and each block looks up the counts of its own shingles.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 591 -> 441 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 14334 -> 7183 s, shuffle 42.43 -> 42.43 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.22 GB, longest task 84 -> 26 s, peak JVM execution memory of a task 1549 -> 1549 MB; with hot keys, at 0.6 GB of input CPU 1226 -> 1319 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 75 -> 82 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cardsight.llm.components import connected_components
 from cardsight.llm.joins import measured_side
 from cardsight.llm.shingle_trie import SimilarityTrie
-from cardsight.llm.shingles import mix, shingle_sets
+from cardsight.llm.shingles import distinct, mix, shingle_sets
 from cardsight.llm.unit_encoder import slices
 
 #: Characters of text in a block.
@@ -100,12 +100,9 @@ def _rare_and_shared(texts: DataFrame, words: int, percent: int) -> DataFrame:
                          pa.array([k.tobytes() for k in each], pa.binary()), pa.nulls(len(each), pa.binary())], schema=_SENT)
 
     def repeated(sent: pa.Table) -> pa.Table:
-        each = [np.frombuffer(k.as_buffer(), np.uint32) for k in sent["shingles"]]
-        keys, counts = np.unique(np.concatenate(each), return_counts=True)
-        keys, counts = keys[counts > 1], counts[counts > 1].astype(np.uint32)
-        kept = [np.flatnonzero(np.isin(keys, k)) for k in each]
-        return pa.table([sent["part"], sent["range"], pa.array([keys[i].tobytes() for i in kept], pa.binary()),
-                         pa.array([counts[i].tobytes() for i in kept], pa.binary())], schema=_SENT)
+        kept, counts = _repeated([np.frombuffer(k.as_buffer(), np.uint32) for k in sent["shingles"]])
+        return pa.table([sent["part"], sent["range"], pa.array([k.tobytes() for k in kept], pa.binary()),
+                         pa.array([c.tobytes() for c in counts], pa.binary())], schema=_SENT)
 
     def rarest(own: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("range")
@@ -129,6 +126,19 @@ def _rare_and_shared(texts: DataFrame, words: int, percent: int) -> DataFrame:
             .applyInArrow(rarest, "shingle long, hub long, member long"))
 
 
+def _repeated(each: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each block's ascending keys, those that occur more than once in all blocks together,
+    and how often. Every block looks up its own keys only, so the work grows with the keys, not
+    with the keys times the blocks."""
+    keys, counts = np.unique(np.concatenate(each), return_counts=True)
+    counts, kept, often = counts.astype(np.uint32), [], []
+    for own in map(distinct, each):
+        found = counts[np.searchsorted(keys, own)]
+        kept.append(own[found > 1])
+        often.append(found[found > 1])
+    return kept, often
+
+
 def _combined(shingle: np.ndarray, owner: np.ndarray) -> pa.Table:
     order = np.lexsort((owner, shingle))
     shingle, owner = shingle[order], owner[order]

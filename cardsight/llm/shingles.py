@@ -34,6 +34,11 @@ def word_hashes(texts: list[str | None], letters: bytes = _LOWER) -> tuple[np.nd
     return words, np.concatenate([[0], np.searchsorted(inside[first], ends)])
 
 
+def distinct(ordered: np.ndarray) -> np.ndarray:
+    """The different values of an ascending array."""
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]]
+
+
 def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
     """Each text's distinct shingles of `words` words as sorted 64-bit hashes. A text with fewer
     words has one shingle, the whole sequence; one without words or null has none."""

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from cardsight.llm import shingle_join
@@ -63,3 +64,12 @@ def test_empty_table_and_repeated_rows(spark):
 def test_a_table_of_one_short_text(spark, text):
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(docs).collect()) == [(1, 1, 1), (2, 0, 2)]
+
+
+def test_each_block_gets_its_own_repeated_keys_with_their_counts():
+    blocks = [np.array(k, np.uint32) for k in ([1, 4, 4, 9], [], [1, 2, 9, 9], [3])]
+    kept, counts = shingle_join._repeated(blocks)
+    assert [k.tolist() for k in kept] == [[1, 4, 9], [], [1, 9], []]
+    assert [c.tolist() for c in counts] == [[2, 2, 3], [], [2, 3], []]
+    assert {a.dtype for a in kept + counts} == {np.dtype(np.uint32)}
+    assert [k.tolist() for k in shingle_join._repeated([np.zeros(0, np.uint32)])[0]] == [[]]
