op5_shingle_join: sort the shingles of a text instead of hashing them

Symptom: most of the time went into Python tasks that build each text's set of shingles, which happens in four stages.
Evidence: in a profile over 60 MB of text, np.unique took 2.8 of 5.2 CPU seconds; numpy 2.3 puts integers into a hash table before it sorts them.
Fix: the shingles are sorted, and neighbours that are equal are dropped. The sets are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 591 -> 441 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 14334 -> 7183 s, shuffle 42.43 -> 42.43 GB, spill 0.00 -> 0.00 GB, read 30.22 -> 30.22 GB, longest task 84 -> 26 s, peak JVM execution memory of a task 1549 -> 1549 MB; with hot keys, at 0.6 GB of input CPU 1226 -> 1319 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 75 -> 82 s, peak JVM execution memory of a task 304 -> 304 MB.

@@ -35,7 +35,8 @@ def word_hashes(texts: list[str | None], letters: bytes = _LOWER) -> tuple[np.nd
 
 
 def distinct(ordered: np.ndarray) -> np.ndarray:
-    """The different values of an ascending array."""
+    """The different values of an ascending array. With np.sort this takes a third of the time of
+    np.unique, which first puts numbers into a hash table."""
     return ordered[np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)]]
 
 
@@ -48,7 +49,7 @@ def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
     sets = []
     for a, b in zip(first.tolist(), first[1:].tolist()):
         if b - a >= words:
-            sets.append(np.unique(whole[a:b - words + 1]))
+            sets.append(distinct(np.sort(whole[a:b - words + 1])))
         else:
             short = (hashes[a:b] * _RANDOM[256:256 + b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
             sets.append(mix(np.array([short][:b - a], np.uint64)))

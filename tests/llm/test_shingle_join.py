@@ -8,6 +8,7 @@ import pytest
 
 from cardsight.llm import shingle_join
 from cardsight.llm.shingle_join import near_duplicates
+from cardsight.llm.shingles import distinct, shingle_sets
 
 
 def expected(rows, percent=80):
@@ -73,3 +74,11 @@ def test_each_block_gets_its_own_repeated_keys_with_their_counts():
     assert [c.tolist() for c in counts] == [[2, 2, 3], [], [2, 3], []]
     assert {a.dtype for a in kept + counts} == {np.dtype(np.uint32)}
     assert [k.tolist() for k in shingle_join._repeated([np.zeros(0, np.uint32)])[0]] == [[]]
+
+
+def test_a_set_has_each_shingle_once_in_ascending_order():
+    assert distinct(np.array([2, 2, 3, 7, 7, 7], np.uint64)).tolist() == [2, 3, 7]
+    assert distinct(np.zeros(0, np.uint64)).tolist() == []
+    repeated, once, none, null = shingle_sets(["a b c a b c a b c", "a b c", " ", None], words=3)
+    assert repeated.tolist() == sorted(set(repeated.tolist())) and len(repeated) == 3
+    assert len(once) == 1 and len(none) == len(null) == 0
