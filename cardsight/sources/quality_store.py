@@ -52,7 +52,7 @@ def validated_insert(store: FeatureStore, spec: TableSpec, batch: DataFrame, che
         "table_name string, table_version int, insert_seq long, insert_label string, validated_at timestamp, "
         "check_id long, suite string, expectation string, column_name string, success boolean, "
         "observed_value double, element_count long, unexpected_count long, written boolean")
-    store.upsert(HISTORY_TABLE, report)
+    store.upsert(HISTORY_TABLE, report, staged=True)
     remove_own_folder(spark, staging)
     return report
 

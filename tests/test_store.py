@@ -183,3 +183,22 @@ def test_delete_without_a_match_writes_nothing(spark, scratch, spec):
     store.delete(spec, ids)
     assert store.parts("t", 1) == once
     assert content(store) == [(1, ts(1), 1.0, "a"), (1, ts(5), 1.0, "b")]
+
+
+def test_partitions_of_an_upsert_are_found_in_one_read(spark, scratch, monkeypatch):
+    spec = TableSpec(name="t", version=1, primary_key=("cc_num",), event_time="datetime", partition_key="part",
+                     partition_expr="date_format(datetime, 'yyyy-M')")
+    store, plans, names = FeatureStore(spark, scratch), [], FeatureStore._names
+
+    def recorded(self, partitions):
+        plans.append(partitions._jdf.queryExecution().optimizedPlan().toString())
+        return names(self, partitions)
+
+    monkeypatch.setattr(FeatureStore, "_names", recorded)
+    feb, path = dt.datetime(2024, 2, 1), f"{scratch}/incoming"
+    store.upsert(spec, rows(spark, [(1, ts(1), 1.0, "2024-1"), (1, feb, 1.0, "2024-2")]))
+    rows(spark, [(1, feb, 2.0, "2024-2"), (None, feb, 3.0, "2024-2"), (2, None, 4.0, None)]).write.parquet(path)
+    store.upsert(spec, spark.read.schema(SCHEMA).parquet(path), staged=True)
+    assert [(p.count("Relation"), "Aggregate" in p) for p in plans] == [(1, False)]
+    assert set(map(tuple, store.scan("t", 1).collect())) == {
+        (1, ts(1), 1.0, "2024-1"), (1, feb, 2.0, "2024-2"), (None, feb, 3.0, "2024-2"), (2, None, 4.0, None)}
