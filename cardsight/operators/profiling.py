feature_statistics: hold one column's sums per distinct value

Symptom: tasks that count distinct values hold much more memory than the values need, so they spill once tables are large.
Evidence: the plan copied each row once per column, and the entry of each distinct value had room for the sums of all columns. Over 0.06 GB a task held up to 378 MB, and up to 151 MB in the stage after the shuffle.
Fix: each column's values become rows of their own, grouped by column and value, with the sums of one column. The results are the same.
Effect: at 1 GB of input CPU 681 -> 394 s, shuffle 1.37 -> 1.39 GB, spill 1.16 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 1038 -> 675 MB; at 6 GB of input CPU 2520 -> 1129 s, shuffle 8.14 -> 8.25 GB, spill 6.58 -> 0.00 GB, read 8.39 -> 8.39 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 1820 -> 705 MB; with hot keys, at 1 GB of input CPU 682 -> 369 s, shuffle 1.64 -> 1.66 GB, spill 1.08 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 1229 -> 675 MB.

@@ -1,7 +1,6 @@
 """Descriptive statistics, histograms, correlations and label shares.
 
-Every statistic is one aggregate pass over the table, with columns reshaped into
-rows by `inline`/`stack` on the single result row, so the table is never moved to
+Every statistic is one aggregate pass over the table, so the table is never moved to
 the driver and never shuffled beyond map-side-combined partial aggregates.
 """
 
@@ -9,9 +8,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsight.session import small_frame
+
 
 def column_statistics(df: DataFrame, columns: list[str], group_by: list[str] | None = None,
                       distinct: bool = True) -> DataFrame:
@@ -20,28 +21,41 @@ def column_statistics(df: DataFrame, columns: list[str], group_by: list[str] | N
     fewer than two values; everything but the counts null for a column without
     values)."""
     group_by = group_by or []
+    if distinct:
+        return _statistics_by_value(df, columns, group_by)
     aggs = []
     for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count"), F.count_if(x.isNull()).alias(f"{c}__nulls"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std")]
-        if distinct:
-            aggs.append(F.count_distinct(x).alias(f"{c}__distinct"))
-    stats = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
-    rows = []
-    for c in columns:
-        fields = [F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count"),
-                  F.col(f"{c}__nulls").alias("null_count")]
-        if distinct:
-            fields.append(F.col(f"{c}__distinct").alias("distinct_count"))
-        fields += [F.col(f"{c}__min").alias("min"), F.col(f"{c}__max").alias("max"),
-                   F.col(f"{c}__mean").alias("mean"),
-                   F.when(F.col(f"{c}__count") >= 2, F.col(f"{c}__std")).alias("stddev")]
-        rows.append(F.struct(*fields))
+        aggs += [a.alias(f"{c}__{name}") for name, a in _statistics(F.col(c).cast("double")).items()]
+    stats = df.groupBy(*group_by).agg(*aggs)
+    rows = [F.struct(F.lit(c).alias("column_name"), *[F.col(f"{c}__{name}").alias(name) for name in _statistics(F.lit(0.0))])
+            for c in columns]
     return stats.select(*group_by, F.inline(F.array(*rows)))
 
 
+def _statistics(x: Column) -> dict[str, Column]:
+    return {"count": F.count(x), "null_count": F.count_if(x.isNull()), "min": F.min(x), "max": F.max(x), "mean": F.avg(x),
+            "stddev": F.when(F.count(x) >= 2, F.stddev_samp(x))}
+
+
+def _statistics_by_value(df: DataFrame, columns: list[str], group_by: list[str]) -> DataFrame:
+    """The statistics with exact distinct counts. Each column's values are rows of their own, so
+    an entry that a task holds per distinct value has the sums of one column only. Values come
+    twice, once to be summed and once to be told apart: the entries then move without sums."""
+    values = (df.select(*group_by, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("_column", "_x"))
+              .withColumn("_summed", F.explode(F.array(F.lit(True), F.lit(False)))))
+    x, summed = F.col("_x"), F.col("_summed")
+    parts = _statistics(F.when(summed, x)) | {"null_count": F.count_if(summed & x.isNull()),
+                                              "distinct_count": F.count_distinct(F.when(~summed, x))}
+    stats = values.groupBy(*group_by, "_column").agg(*[a.alias(name) for name, a in parts.items()])
+    names = small_frame(df.sparkSession, list(enumerate(columns)), "_column int, column_name string")
+    if group_by:
+        stats = stats.join(F.broadcast(names), "_column")
+    else:
+        # One row per column, which an empty table has too.
+        stats = names.join(F.broadcast(stats), "_column", "left").fillna(0, ["count", "null_count", "distinct_count"])
+    return stats.select(*group_by, "column_name", "count", "null_count", "distinct_count", "min", "max", "mean", "stddev")
+
+
 def approx_column_statistics(df: DataFrame, columns: list[str], lg_config_k: int = 12) -> DataFrame:
     """row_count, exact null_count and an estimate of distinct non-null values per
     column, all in one aggregate pass with no per-column shuffle.
@@ -100,7 +114,6 @@ def histograms(df: DataFrame, numeric: list[str], text: list[str], bins: int = 1
                            F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
                            "value", "row_count"))
     if not out:
-        from cardsight.session import small_frame
         return small_frame(spark, [], "column_name string, bin int, lower double, upper double, value string, "
                                       "row_count long")
     res = out[0]

@@ -122,3 +122,16 @@ def test_means_of_any_magnitude(spark):
     got = aggregate_with_means(df, [], {c: F.col(c) for c in columns}).first().asDict()
     want = {"huge": 5e29, "tiny": 2e-12, "usual": 0.15, "largest": 1.7e308, "least": 5e-324, "none": None, "zero": 0.0, "odd": 2.0}
     assert all(got[c] == want[c] or abs(got[c] - want[c]) <= 1e-15 * abs(want[c]) for c in columns), got
+
+
+def test_statistics_with_distinct_counts(spark):
+    from cardsight.operators.profiling import column_statistics
+    df = spark.createDataFrame([("a", 1.0, None), ("a", 1.0, None), ("b", 4.0, None), ("b", None, None)], "g string, x double, y double")
+    stats = column_statistics(df, ["x", "y"])
+    # No row is copied with the sums of all columns.
+    assert "Expand" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in stats.collect()] == [("x", 3, 1, 2, 1.0, 4.0, 2.0, 3 ** 0.5), ("y", 0, 4, 0, None, None, None, None)]
+    assert [tuple(r) for r in column_statistics(df.limit(0), ["x", "y"]).collect()] == [(c, 0, 0, 0, None, None, None, None) for c in "xy"]
+    assert {tuple(r) for r in column_statistics(df, ["x", "y"], ["g"]).collect()} == {
+        ("a", "x", 2, 0, 1, 1.0, 1.0, 1.0, 0.0), ("b", "x", 1, 1, 1, 4.0, 4.0, 4.0, None),
+        ("a", "y", 0, 2, 0, None, None, None, None), ("b", "y", 0, 2, 0, None, None, None, None)}
